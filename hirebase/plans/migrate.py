@@ -256,3 +256,12 @@ def tables_after_load(tables: dict[str, DataFrame], plan: MigrationPlan) -> dict
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored.fields])
         out[name] = df.select(*stored.fieldNames()).unionByName(appended)
     return out
+
+
+def committed_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The committed content of a migration target's tables, with stored column types."""
+    out = {}
+    for name, spec in HIRING_TABLES.items():
+        rows = loaded_rows(spark, target, name)
+        out[name] = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.stored.fields])
+    return out
