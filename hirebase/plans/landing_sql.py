@@ -259,3 +259,38 @@ SELECT id, CAST(version_no AS INTEGER) AS version_no, name, datetime, department
        lead(valid_from) OVER (PARTITION BY id ORDER BY version_no) IS NULL AS is_current
 FROM versions
 """
+
+STREAM_QUARTERLY_HIRES = f"WITH {CLASSIFIED_LINES}, {_LOADED}" + """
+SELECT d.department AS department, j.job AS job,
+       count(*) FILTER (WHERE quarter(e.datetime) = 1) AS "Q1",
+       count(*) FILTER (WHERE quarter(e.datetime) = 2) AS "Q2",
+       count(*) FILTER (WHERE quarter(e.datetime) = 3) AS "Q3",
+       count(*) FILTER (WHERE quarter(e.datetime) = 4) AS "Q4"
+FROM loaded_e e JOIN all_d d ON e.department_id = d.id JOIN all_j j ON e.job_id = j.id
+WHERE year(e.datetime) = 2021
+GROUP BY 1, 2
+"""
+
+STREAM_REJECT_MONITOR = _with("""
+SELECT object_name, date_trunc('hour', landed_at) AS hour, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE status = 'malformed') AS malformed
+FROM classified GROUP BY 1, 2
+""")
+
+STREAM_DAILY_HIRES_WITH_LATENESS = f"WITH {CLASSIFIED_LINES}, {_LOADED}" + """
+SELECT CAST(datetime AS DATE) AS day, department_id,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(datetime) <= 30 * CAST(86400000000 AS BIGINT)) AS hires,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(datetime) > 30 * CAST(86400000000 AS BIGINT)) AS late
+FROM loaded_e GROUP BY 1, 2
+"""
+
+STREAM_FIRST_LANDING_PER_ID = f"WITH {CLASSIFIED_LINES}, {_LOADED}" + """
+SELECT id, arg_min(batch_id, (landed_at, batch_id, line_no)) AS batch_id,
+       arg_min(line_no, (landed_at, batch_id, line_no)) AS line_no,
+       arg_min(name, (landed_at, batch_id, line_no)) AS name,
+       arg_min(datetime, (landed_at, batch_id, line_no)) AS datetime,
+       arg_min(department_id, (landed_at, batch_id, line_no)) AS department_id,
+       arg_min(job_id, (landed_at, batch_id, line_no)) AS job_id
+FROM loaded_e GROUP BY id
+"""

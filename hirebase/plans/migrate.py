@@ -15,8 +15,8 @@ Storage layout under a target folder ``T``::
     T/employees/load_run=<run>/...    appended rows plus their batch_id and line_no
     T/departments/load_run=<run>/...
     T/jobs/load_run=<run>/...
-    T/_rejects/load_run=<run>/...     set-aside lines
-    T/_loads/load_run=<run>/...       ledger: one row per batch and file, written last
+    T/load_rejects/load_run=<run>/... set-aside lines
+    T/load_ledger/load_run=<run>/...  ledger: one row per batch and file, written last
 
 Every run appends under its own ``load_run`` partition and the ledger is
 written only after all data of the run has been committed.  Readers see a row
@@ -156,7 +156,7 @@ def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 def ledger(spark: SparkSession, target: str) -> DataFrame:
     """All ledger rows of a target: batch, file, counts, status, run and commit time."""
-    return _read_partitioned(spark, f"{target}/_loads", LEDGER_SCHEMA)
+    return _read_partitioned(spark, f"{target}/load_ledger", LEDGER_SCHEMA)
 
 
 def _committed(spark: SparkSession, target: str, rows: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def loaded_rows(spark: SparkSession, target: str, table: str) -> DataFrame:
 
 def stored_rejects(spark: SparkSession, target: str) -> DataFrame:
     """Set-aside lines of all committed batches."""
-    rows = _read_partitioned(spark, f"{target}/_rejects", REJECTS_SCHEMA)
+    rows = _read_partitioned(spark, f"{target}/load_rejects", REJECTS_SCHEMA)
     return _committed(spark, target, rows).drop(RUN_COLUMN)
 
 
@@ -192,17 +192,35 @@ def _append(df: DataFrame, path: str, run_id: str) -> None:
        .write.mode("append").partitionBy(RUN_COLUMN).parquet(path))
 
 
+# Derived outputs a run may write next to its rows: name -> function of the
+# plan's appended employee rows (with landed_at) giving rows keyed by batch_id.
+# They become visible with the run's batches, so views kept from them count
+# every committed batch exactly once.
+DerivedOutputs = dict
+
+
 def write_run_data(plan: MigrationPlan, target: str, run_id: str,
-                   tables: tuple[str, ...] = ("departments", "jobs", "employees")) -> None:
+                   tables: tuple[str, ...] = ("departments", "jobs", "employees"),
+                   derived: DerivedOutputs | None = None) -> None:
     """Append the rows and set-aside lines of a plan under ``run_id`` (invisible until committed)."""
     for name in tables:
         _append(plan.rows(HIRING_TABLES[name]), f"{target}/{name}", run_id)
-    _append(plan.rejects(), f"{target}/_rejects", run_id)
+    _append(plan.rejects(), f"{target}/load_rejects", run_id)
+    if derived:
+        hires = plan.rows(HIRING_TABLES["employees"], keep=["batch_id", "line_no", "landed_at"])
+        for name, build in derived.items():
+            _append(build(hires), f"{target}/load_views/{name}", run_id)
+
+
+def derived_rows(spark: SparkSession, target: str, name: str, schema: T.StructType) -> DataFrame:
+    """Committed rows of one derived output (see ``write_run_data``)."""
+    rows = _read_partitioned(spark, f"{target}/load_views/{name}", schema)
+    return _committed(spark, target, rows).drop(RUN_COLUMN)
 
 
 def commit_run(plan: MigrationPlan, target: str, run_id: str) -> None:
     """Record the plan's batches in the ledger, making their rows visible."""
-    _append(plan.summary().withColumn("committed_at", F.current_timestamp()), f"{target}/_loads", run_id)
+    _append(plan.summary().withColumn("committed_at", F.current_timestamp()), f"{target}/load_ledger", run_id)
 
 
 def pending_lines(spark: SparkSession, landing: DataFrame, target: str) -> DataFrame:
@@ -211,12 +229,13 @@ def pending_lines(spark: SparkSession, landing: DataFrame, target: str) -> DataF
     return landing.join(checked_broadcast(done), "batch_id", "left_anti")
 
 
-def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None) -> DataFrame:
+def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None,
+            derived: DerivedOutputs | None = None) -> DataFrame:
     """Load landed batches into the tables under ``target``, each batch all or nothing.
 
     ``landing`` has the landing-line columns (batch_id, object_name, line_no,
     line, landed_at).  ``batches`` optionally restricts the run to some batch
-    ids.  Batches already in the ledger are skipped, so running again, or
+    ids; ``derived`` names extra outputs written with the run's rows.  Batches already in the ledger are skipped, so running again, or
     after a stop, appends nothing twice.  Returns the committed summary rows
     of the landing's batches: batch_id, table_name, loaded, rejected, status.
     """
@@ -228,7 +247,7 @@ def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None)
         plan = MigrationPlan(classified=classified, verdicts=batch_verdicts(classified))
         if not classified.isEmpty():
             run_id = _run_id()
-            write_run_data(plan, target, run_id)
+            write_run_data(plan, target, run_id, derived=derived)
             commit_run(plan, target, run_id)
     finally:
         classified.unpersist()
