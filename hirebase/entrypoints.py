@@ -298,3 +298,26 @@ def upsert_employees_from_landing(spark: SparkSession, tables: TableLocation,
     upsert_plan.replace_table(spark, merged, target)
     return spark.read.parquet(target)
 
+
+
+# --------------------------------------------------------------------------- sketches, identity, forecast
+
+def approx_distinct_names_per_department(spark: SparkSession, tables: TableLocation) -> DataFrame:
+    from hirebase.plans.sketches import approx_distinct_names_per_department as run
+    return run(read_table(spark, tables, "employees"))
+
+
+def approx_median_hire_time(spark: SparkSession, tables: TableLocation) -> DataFrame:
+    from hirebase.plans.sketches import approx_median_hire_time as run
+    return run(read_table(spark, tables, "employees"))
+
+
+def employee_identity_clusters(spark: SparkSession, tables: TableLocation) -> DataFrame:
+    from hirebase.plans.identity import employee_identity_clusters as run
+    return run(read_table(spark, tables, "employees"))
+
+
+def hires_forecast_next_quarter(spark: SparkSession, tables: TableLocation, window: int = 8) -> DataFrame:
+    from hirebase.plans.forecast import hires_forecast_next_quarter as run
+    t = _tables(spark, tables)
+    return run(t["employees"], t["departments"], window)
