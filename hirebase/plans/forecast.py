@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from hirebase.operators.joins import checked_broadcast
 
 DEFAULT_WINDOW = 8
+# A quarter counts as part of the history when it holds at least this share of
+# the busiest quarter's hires; sparser trailing quarters are stray rows.
+DEFAULT_MIN_SHARE = 0.01
 
 
 def quarter_index(ts) -> F.Column:
@@ -23,10 +26,13 @@ def quarter_index(ts) -> F.Column:
 
 
 def hires_forecast_next_quarter(employees: DataFrame, departments: DataFrame, window: int = DEFAULT_WINDOW,
-                                last_quarter: int | None = None) -> DataFrame:
+                                last_quarter: int | None = None, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
     """Per known department: forecast hires in the quarter after the last one in the data.
 
-    ``last_quarter`` (year * 4 + quarter - 1) overrides the last quarter.
+    The last quarter is the latest one holding at least ``min_share`` of the
+    busiest quarter's hires, so a handful of stray future-dated rows does not
+    move the forecast years ahead; ``last_quarter`` (year * 4 + quarter - 1)
+    sets it explicitly.
     Columns: department_id, department, year, quarter, forecast_hires,
     last_quarter_hires, history_quarters.
     """
@@ -36,8 +42,13 @@ def hires_forecast_next_quarter(employees: DataFrame, departments: DataFrame, wi
     counts = (hires.join(checked_broadcast(known.select("department_id")), "department_id", "left_semi")
               .groupBy("department_id", quarter_index(F.col("datetime")).alias("q"))
               .agg(F.count(F.lit(1)).alias("hires")))
-    last = F.lit(last_quarter) if last_quarter is not None else \
-        hires.agg(F.max(quarter_index(F.col("datetime")))).scalar()
+    if last_quarter is not None:
+        last = F.lit(last_quarter)
+    else:
+        per_quarter = hires.groupBy(quarter_index(F.col("datetime")).alias("q")).agg(F.count(F.lit(1)).alias("n"))
+        busiest = per_quarter.agg(F.max("n")).scalar()
+        last = per_quarter.where(F.col("n") >= busiest * F.lit(min_share)).agg(F.max("q")).scalar()
+    counts = counts.where(F.col("q") <= last)
     first = counts.groupBy("department_id").agg(F.min("q").alias("first_q"))
     grid = (known.select("department_id", "department")
             .withColumn("q", F.explode(F.sequence(last - (window - 1), last)))
