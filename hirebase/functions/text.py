@@ -42,10 +42,27 @@ def _unquote(token: Column) -> Column:
 
 
 def csv_fields(line: Column | str) -> Column:
-    """The parsed fields of a CSV line as ``array<string>``; empty for an empty line."""
+    """The parsed fields of a CSV line as ``array<string>``; empty for an empty line.
+
+    A line without any double quote is split on commas directly (the common
+    case, evaluated in generated code); only quoted lines go through the
+    tokenizing expression.
+    """
     line = F.col(line) if isinstance(line, str) else line
     tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_TOKEN), 1)
-    return F.when(line == "", F.array().cast("array<string>")).otherwise(F.transform(tokens, _unquote))
+    return (F.when(line == "", F.array().cast("array<string>"))
+            .when(~line.contains('"'), F.split(line, ",", -1))
+            .otherwise(F.transform(tokens, _unquote)))
+
+
+# A line without quotes has a blank field when some stretch between commas (or
+# the line's ends) holds only whitespace.
+_BLANK_IN_PLAIN_LINE = f"(?:^|,)[{WS_CLASS}]*(?:,|$)"
+
+
+def may_have_blank_field(line: Column) -> Column:
+    """False only when no field of the line can be blank; exact for lines without quotes."""
+    return line.contains('"') | line.rlike(_BLANK_IN_PLAIN_LINE)
 
 
 def is_blank(value: Column) -> Column:

@@ -22,13 +22,12 @@ def parse_hire_time(text: Column) -> Column:
     The date must exist (no 30 February), the year be at least 1, the hour
     below 24 and minute and second below 60.
     """
-    year, month, day, hour, minute, second = (
-        F.regexp_extract(text, HIRE_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)
-    )
+    parts = F.split(text, "[-T:Z]", -1)
+    year, month, day, hour, minute, second = (F.get(parts, i).try_cast("int") for i in range(6))
     in_range = (year >= 1) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(
-        text.rlike(HIRE_TIME_PATTERN) & in_range,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
+        text.rlike(HIRE_TIME_PATTERN),
+        F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second)),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirebase.functions import blank_field_position, csv_fields, parse_hire_time, parse_int32
+from hirebase.functions.text import may_have_blank_field
 from hirebase.schemas import LANDING_FILES, TableSpec
 
 VALID, REJECTED, MALFORMED = "valid", "rejected", "malformed"
@@ -43,15 +44,37 @@ def _ids_ok(spec: TableSpec) -> Column:
     return ok
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    The values pass through a one-element generator, which the optimizer does
+    not inline into later filters or projections; without it a filter on a
+    derived column would evaluate the whole derivation again.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def spread_for_cpu(lines: DataFrame) -> DataFrame:
+    """Give CPU-bound per-line work at least one partition per core.
+
+    Inputs read from a few large files arrive in fewer partitions than the
+    cluster has cores; those are dealt round-robin across the cores.  Inputs
+    that are already split finer are left as they are (no shuffle).
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, ``field_count``, ``blank_field``, ``hire_time``, ``table_name`` and ``status``.
 
     ``lines`` has at least ``object_name`` and ``line``.  Lines of files that are
     not hiring files are malformed.
     """
-    parsed = lines.withColumn("fields", csv_fields(F.col("line")))
-    parsed = parsed.withColumn("field_count", F.size("fields").cast("int"))
-    parsed = parsed.withColumn("blank_field", blank_field_position(F.col("fields")))
+    line = F.col("line")
+    parsed = _once(spread_for_cpu(lines), fields=csv_fields(line))
 
     specs = LANDING_FILES
     arity = _case_by_file({f: F.lit(s.arity) for f, s in specs.items()})
@@ -59,19 +82,28 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     time_specs = {f: s for f, s in specs.items() if s.time_field}
     hire_time = _case_by_file({f: parse_hire_time(_field(s.time_field)) for f, s in time_specs.items()})
     needs_time = F.col("object_name").isin(list(time_specs))
-
-    shape_ok = F.coalesce(F.col("field_count") == arity, F.lit(False))
-    parsed = parsed.withColumn("_time", F.when(shape_ok, hire_time))
-    well_formed = (shape_ok & F.coalesce(F.when(shape_ok, ids_ok), F.lit(False))
-                   & (~needs_time | F.col("_time").isNotNull()) & F.is_valid_utf8(F.col("line")))
+    field_count = F.size("fields").cast("int")
+    shape_ok = F.coalesce(field_count == arity, F.lit(False))
+
+    checked = _once(
+        parsed,
+        field_count=field_count,
+        blank_field=F.when(may_have_blank_field(line), blank_field_position(F.col("fields"))),
+        _shape_ok=shape_ok,
+        _ids_ok=F.coalesce(F.when(shape_ok, ids_ok), F.lit(False)),
+        _time=F.when(shape_ok & needs_time, hire_time),
+        _needs_time=needs_time,
+        _utf8=F.is_valid_utf8(line),
+        table_name=_case_by_file({f: F.lit(s.name) for f, s in specs.items()}),
+    )
+    well_formed = (F.col("_shape_ok") & F.col("_ids_ok")
+                   & (~F.col("_needs_time") | F.col("_time").isNotNull()) & F.col("_utf8"))
     status = (F.when(F.col("blank_field").isNotNull(), F.lit(REJECTED))
               .when(well_formed, F.lit(VALID))
               .otherwise(F.lit(MALFORMED)))
-    table_name = _case_by_file({f: F.lit(s.name) for f, s in specs.items()})
-    return (parsed.withColumn("status", status)
+    return (checked.withColumn("status", status)
             .withColumn("hire_time", F.when(F.col("status") == VALID, F.col("_time")))
-            .withColumn("table_name", table_name)
-            .drop("_time"))
+            .drop("_shape_ok", "_ids_ok", "_time", "_needs_time", "_utf8"))
 
 
 def bind_rows(classified: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> DataFrame:

@@ -30,7 +30,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -102,12 +101,23 @@ def rejects_plain_text(classified: DataFrame) -> DataFrame:
             .select("batch_id", "table_name", "line_no", join_fields(F.col("fields")).alias("text")))
 
 
-@dataclass
 class MigrationPlan:
-    """Everything a migration of some landed lines would write, as lazy DataFrames."""
+    """Everything a migration of some landed lines would write, as lazy DataFrames.
 
-    classified: DataFrame
-    verdicts: DataFrame
+    The per-batch verdicts (one row per batch) are computed once, on first use,
+    and checkpointed to the shared checkpoint folder: every output of the plan
+    joins against them, and their size decides whether that join broadcasts.
+    """
+
+    def __init__(self, classified: DataFrame):
+        self.classified = classified
+        self._verdicts: DataFrame | None = None
+
+    @property
+    def verdicts(self) -> DataFrame:
+        if self._verdicts is None:
+            self._verdicts = batch_verdicts(self.classified).checkpoint()
+        return self._verdicts
 
     def accepted_lines(self) -> DataFrame:
         refused = self.verdicts.where(F.col("malformed_lines") > 0).select("batch_id")
@@ -136,8 +146,7 @@ class MigrationPlan:
 
 def plan_migration(landing: DataFrame) -> MigrationPlan:
     """Classify landed lines and judge their batches, without writing anything."""
-    classified = classify_lines(landing)
-    return MigrationPlan(classified=classified, verdicts=batch_verdicts(classified))
+    return MigrationPlan(classify_lines(landing))
 
 
 # --------------------------------------------------------------------------- storage
@@ -244,7 +253,7 @@ def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None,
     todo = pending_lines(spark, landing, target)
     classified = classify_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        plan = MigrationPlan(classified=classified, verdicts=batch_verdicts(classified))
+        plan = MigrationPlan(classified)
         if not classified.isEmpty():
             run_id = _run_id()
             write_run_data(plan, target, run_id, derived=derived)
