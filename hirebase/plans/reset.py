@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hirebase.schemas import spec
+from hirebase.sources import fs
 from hirebase.sources.tables import TableLocation, table_path
 
 RESET_ORDER = ("jobs", "departments", "employees")
@@ -22,21 +23,41 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+def _catalog_name(location: str, name: str) -> str:
+    database = location.split(":", 1)[1]
+    return f"{database}.{name}" if database else name
+
+
+def _data_entries(spark: SparkSession, path: str) -> list[str]:
+    """Entries of a table folder that hold data (not markers such as _SUCCESS)."""
+    return [c for c in fs.list_children(spark, path) if not c.startswith(("_", "."))]
+
+
 def _empty(spark: SparkSession, location: TableLocation, name: str) -> None:
     if isinstance(location, str) and location.startswith("catalog:"):
-        database = location.split(":", 1)[1]
-        spark.sql(f"TRUNCATE TABLE {database + '.' if database else ''}{name}")
+        spark.sql(f"TRUNCATE TABLE {_catalog_name(location, name)}")
         return
     path = table_path(spark, location, name)
+    entries = _data_entries(spark, path)
+    if not entries:
+        return
     schema = spark.read.parquet(path).schema
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    partitions = sorted({e.split("=", 1)[0] for e in entries if "=" in e})
+    writer = spark.createDataFrame([], schema).write.mode("overwrite")
+    if partitions:
+        # a partitioned table (such as a migration target) keeps its layout; its
+        # column types stay defined by the job that writes it
+        writer = writer.partitionBy(*partitions)
+    writer.parquet(path)
 
 
 def _count(spark: SparkSession, location: TableLocation, name: str) -> int:
     if isinstance(location, str) and location.startswith("catalog:"):
-        database = location.split(":", 1)[1]
-        return spark.table(f"{database + '.' if database else ''}{name}").count()
-    return spark.read.parquet(table_path(spark, location, name)).count()
+        return spark.table(_catalog_name(location, name)).count()
+    path = table_path(spark, location, name)
+    if not _data_entries(spark, path):
+        return 0
+    return spark.read.parquet(path).count()
 
 
 def reset(spark: SparkSession, location: TableLocation, names: tuple[str, ...] = RESET_ORDER) -> DataFrame:
