@@ -25,7 +25,6 @@ WHITESPACE_CODEPOINTS = (
 # The same set as a regular-expression class; both Java and RE2 read \x{...}.
 WS_CLASS = "".join(f"\\x{{{cp:04X}}}" for cp in WHITESPACE_CODEPOINTS)
 _NON_WS = f"[^{WS_CLASS}]"
-_EDGE_WS = f"^[{WS_CLASS}]+|[{WS_CLASS}]+$"
 
 # One CSV field, preceded by the comma that starts it (the line gets a leading
 # comma so that every field has one).  A quoted field takes its quoted body
@@ -81,9 +80,13 @@ def blank_field_position(fields: Column) -> Column:
     return F.when(pos > 0, pos.cast("int"))
 
 
+# The whitespace characters themselves, for trimming without a regular expression.
+WS_CHARS = "".join(chr(cp) for cp in WHITESPACE_CODEPOINTS)
+
+
 def trim_whitespace(value: Column) -> Column:
     """Strip leading and trailing whitespace (the full Unicode set above)."""
-    return F.regexp_replace(value, _EDGE_WS, "")
+    return F.btrim(value, F.lit(WS_CHARS))
 
 
 def fold_name(value: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hirebase.functions import blank_field_position, csv_fields, parse_hire_time, parse_int32
 from hirebase.functions.text import may_have_blank_field
+from hirebase.operators.partitioning import spread_for_cpu
 from hirebase.schemas import LANDING_FILES, TableSpec
 
 VALID, REJECTED, MALFORMED = "valid", "rejected", "malformed"
@@ -54,19 +55,6 @@ def _once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def spread_for_cpu(lines: DataFrame) -> DataFrame:
-    """Give CPU-bound per-line work at least one partition per core.
-
-    Inputs read from a few large files arrive in fewer partitions than the
-    cluster has cores; those are dealt round-robin across the cores.  Inputs
-    that are already split finer are left as they are (no shuffle).
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, ``field_count``, ``blank_field``, ``hire_time``, ``table_name`` and ``status``.
 

@@ -21,12 +21,19 @@ def min_label_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
 
     ``nodes`` has column ``node`` (distinct, orderable); ``links`` has ``node``
     and ``key``: nodes sharing a key are connected.  Returns ``node, label``.
+
+    Only keys held by two or more distinct nodes connect anything, so the
+    rounds run on that (usually small) part of the graph; every other node is
+    a component of its own.
     """
     links = links.select("node", "key").distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    shared = links.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key")
+    links = links.join(shared, "key", "left_semi").checkpoint()
+    start = links.groupBy("key").agg(F.min("node").alias("key_label"))
+    labels = links.join(start, "key").groupBy("node").agg(F.min("key_label").alias("label")).checkpoint()
     for _ in range(max_rounds):
         key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = (links.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offer")))
+        offered = links.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
         updated = (labels.join(offered, "node", "left")
                    .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
                            (F.col("offer") < F.col("label")).alias("_changed")))
@@ -34,5 +41,6 @@ def min_label_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         changed = updated.where("_changed").count()
         labels = updated.drop("_changed")
         if changed == 0:
-            return labels
+            return (nodes.select("node").join(labels, "node", "left")
+                    .select("node", F.coalesce("label", "node").alias("label")))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hirebase.functions import epoch_micros, parse_hire_time
 from hirebase.operators.classify import MALFORMED, REJECTED, VALID, classify_lines
+from hirebase.operators.joins import checked_broadcast
 from hirebase.schemas import EMPLOYEES
 
 HIRE_FILE = EMPLOYEES.landing_file
@@ -57,7 +58,7 @@ def landing_repeated_lines(landing: DataFrame) -> DataFrame:
             .groupBy("line").agg(F.count(F.lit(1)).alias("occurrences"),
                                  F.count_distinct("batch_id").alias("batches"),
                                  first.alias("first_batch_id"))
-            .where(F.col("occurrences") >= 2).orderBy("line"))
+            .where(F.col("occurrences") >= 2))
 
 
 def redelivered_batches(landing: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def redelivered_batches(landing: DataFrame) -> DataFrame:
                      F.count(F.lit(1)).alias("members"))
                 .where(F.col("members") >= 2).drop("members"))
     candidates = files.join(earliest, group).where(F.col("batch_id") != F.col("copy_of"))
-    member_lines = hire.join(candidates.select("batch_id", "copy_of", "lines"), "batch_id")
+    member_lines = hire.join(checked_broadcast(candidates.select("batch_id", "copy_of", "lines")), "batch_id")
     original = hire.select(F.col("batch_id").alias("copy_of"), "line_no", F.col("line").alias("orig_line"))
     matched = (member_lines.join(original, ["copy_of", "line_no"])
                .where(F.col("line") == F.col("orig_line"))
@@ -98,8 +99,7 @@ def late_landing_hires(landing: DataFrame, days: int = 30) -> DataFrame:
     lag = F.unix_micros(F.col("landed_at")) - epoch_micros(F.col("hire_time"))
     return (valid.where(lag > F.lit(days * MICROS_PER_DAY))
             .select("batch_id", "line_no", F.get(F.col("fields"), 0).try_cast("int").alias("id"), "hire_time",
-                    "landed_at", F.floor(lag / F.lit(MICROS_PER_DAY)).cast("int").alias("lag_days"))
-            .orderBy("batch_id", "line_no"))
+                    "landed_at", F.floor(lag / F.lit(MICROS_PER_DAY)).cast("int").alias("lag_days")))
 
 
 __all__ = [

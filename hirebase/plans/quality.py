@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hirebase.functions import fold_name, is_blank, trim_whitespace
 from hirebase.operators.joins import checked_broadcast
+from hirebase.operators.partitioning import spread_for_cpu
 
 EMPLOYEE_COLUMNS = ["id", "name", "datetime", "department_id", "job_id"]
 
@@ -46,13 +47,13 @@ def repeated_employee_ids(employees: DataFrame) -> DataFrame:
     """
     versions = employees.groupBy(*EMPLOYEE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return (versions.groupBy("id").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
-            .where(F.col("rows") >= 2).orderBy("id"))
+            .where(F.col("rows") >= 2))
 
 
 def repeated_employee_rows(employees: DataFrame) -> DataFrame:
     """Distinct employee rows stored at least twice, with their number of copies."""
     return (employees.groupBy(*EMPLOYEE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2).orderBy("id"))
+            .where(F.col("copies") >= 2))
 
 
 def _collisions(dim: DataFrame, label: str, key_name: str) -> DataFrame:
@@ -97,6 +98,6 @@ def name_quality_issues(employees: DataFrame) -> DataFrame:
         F.when(F.upper(trim_whitespace(name)) == "NULL", F.lit("null_text")),
         F.when(F.char_length(name) > LONG_NAME_CHARS, F.lit("long")),
     ))
-    return (employees.select("id", "name", issues.alias("issues"))
+    return (spread_for_cpu(employees).select("id", "name", issues.alias("issues"))
             .where(F.size("issues") > 0)
             .select("id", "name", F.explode("issues").alias("issue")))

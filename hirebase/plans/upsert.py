@@ -50,7 +50,7 @@ def upsert_change_counts(employees: DataFrame, landed: DataFrame) -> DataFrame:
     action = (F.when(F.col("_rows").isNull(), F.lit("insert"))
               .when((F.col("_rows") == 1) & same, F.lit("unchanged"))
               .otherwise(F.lit("update")))
-    return joined.select("id", action.alias("action"), "landed_versions").orderBy("id")
+    return joined.select("id", action.alias("action"), "landed_versions")
 
 
 def employee_change_history(landed: DataFrame) -> DataFrame:
@@ -72,8 +72,7 @@ def employee_change_history(landed: DataFrame) -> DataFrame:
         "id", F.col("version_no").cast("int").alias("version_no"),
         *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
         "valid_from", next_from.alias("valid_to"))
-        .withColumn("is_current", F.col("valid_to").isNull())
-        .orderBy("id", "version_no"))
+        .withColumn("is_current", F.col("valid_to").isNull()))
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:

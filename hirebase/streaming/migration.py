@@ -7,7 +7,8 @@ micro-batch
    same epoch after a failure replaces that folder, so staging is idempotent);
 2. finds the batches that are complete: every batch whose landing instant is
    earlier than the latest instant seen, since files stream in landing order
-   and all lines of a file share its instant;
+   and all lines of a file share its instant (a one-row-per-batch index of
+   the staged epochs answers this without reading staged lines);
 3. migrates those batches with ``plans.migrate.migrate``, whose ledger skips
    batches already committed, so re-running an epoch appends nothing twice.
 
@@ -25,13 +26,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from hirebase.operators.joins import checked_broadcast
 from hirebase.plans import migrate as migrate_plan
 from hirebase.schemas import LANDING_LINES
 from hirebase.sources import fs
 
 STAGED = "staged_lines"
+STAGED_INDEX = "staged_index"
+
+INDEX_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("landed", T.TimestampType()),
+    T.StructField("epoch", T.LongType()),
+])
 
 
 def read_landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
@@ -45,27 +55,49 @@ def read_landing_stream(spark: SparkSession, folder: str, files_per_trigger: int
     return reader.parquet(folder)
 
 
-def staged_lines(spark: SparkSession, target: str) -> DataFrame:
-    path = f"{target}/{STAGED}"
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], LANDING_LINES)
-    return spark.read.schema(LANDING_LINES).parquet(path)
+def stage(lines: DataFrame, target: str, epoch_id: int) -> None:
+    """Keep one micro-batch's lines, and a one-row-per-batch index of them, under its epoch.
 
+    Re-running the same epoch replaces both folders, so staging is idempotent.
+    """
+    spark = lines.sparkSession
+    folder = f"{target}/{STAGED}/epoch={epoch_id}"
+    lines.write.mode("overwrite").parquet(folder)
+    (spark.read.schema(LANDING_LINES).parquet(folder)
+     .groupBy("batch_id").agg(F.max("landed_at").alias("landed"))
+     .withColumn("epoch", F.lit(epoch_id).cast("long"))
+     .write.mode("overwrite").parquet(f"{target}/{STAGED_INDEX}/epoch={epoch_id}"))
 
-def _pending(spark: SparkSession, target: str) -> DataFrame:
-    done = migrate_plan.ledger(spark, target).select("batch_id").distinct()
-    return staged_lines(spark, target).join(done, "batch_id", "left_anti")
+
+def staged_index(spark: SparkSession, target: str) -> DataFrame:
+    """(batch_id, landed, epoch) of every staged batch and the epochs that hold its lines."""
+    path = f"{target}/{STAGED_INDEX}"
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], INDEX_SCHEMA)
+    return spark.read.schema(INDEX_SCHEMA).parquet(path)
 
 
 def judge_complete_batches(spark: SparkSession, target: str, derived=None, everything: bool = False) -> None:
-    """Migrate the staged batches that are complete (all of them when ``everything``)."""
-    pending = _pending(spark, target)
+    """Migrate the staged batches that are complete (all of them when ``everything``).
+
+    Only the index (one row per batch and epoch) is scanned to find them, and
+    only the epochs holding their lines are read.
+    """
+    index = staged_index(spark, target)
+    done = migrate_plan.ledger(spark, target).select("batch_id").distinct()
+    pending = index.join(checked_broadcast(done), "batch_id", "left_anti")
+    batches = pending.groupBy("batch_id").agg(F.max("landed").alias("landed"))
     if not everything:
-        latest = staged_lines(spark, target).agg(F.max("landed_at").alias("latest"))
-        complete = (pending.groupBy("batch_id").agg(F.max("landed_at").alias("landed"))
-                    .join(latest, F.col("landed") < F.col("latest")).select("batch_id"))
-        pending = pending.join(complete, "batch_id", "left_semi")
-    migrate_plan.migrate(spark, pending, target, derived=derived)
+        latest = index.agg(F.max("landed").alias("latest"))
+        batches = batches.join(latest, F.col("landed") < F.col("latest"))
+    complete = batches.select("batch_id")
+    epochs = sorted(r.epoch for r in pending.join(complete, "batch_id", "left_semi")
+                    .select("epoch").distinct().collect())
+    if not epochs:
+        return
+    lines = (spark.read.schema(LANDING_LINES).parquet(*[f"{target}/{STAGED}/epoch={e}" for e in epochs])
+             .join(checked_broadcast(complete), "batch_id", "left_semi"))
+    migrate_plan.migrate(spark, lines, target, derived=derived)
 
 
 def start(landing_stream: DataFrame, target: str, checkpoint: str, derived=None,
@@ -73,9 +105,8 @@ def start(landing_stream: DataFrame, target: str, checkpoint: str, derived=None,
     """Start the streaming migration of ``landing_stream`` into ``target``."""
 
     def each_batch(lines: DataFrame, epoch_id: int) -> None:
-        spark = lines.sparkSession
-        lines.write.mode("overwrite").parquet(f"{target}/{STAGED}/epoch={epoch_id}")
-        judge_complete_batches(spark, target, derived)
+        stage(lines, target, epoch_id)
+        judge_complete_batches(lines.sparkSession, target, derived)
 
     writer = landing_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if processing_time:
