@@ -10,7 +10,7 @@ A department with a single quarter of history gets that quarter's count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirebase.operators.joins import checked_broadcast
@@ -45,9 +45,12 @@ def hires_forecast_next_quarter(employees: DataFrame, departments: DataFrame, wi
     if last_quarter is not None:
         last = F.lit(last_quarter)
     else:
+        # one small job: hires per quarter, reduced to the cut-off quarter on the Spark driver
         per_quarter = hires.groupBy(quarter_index(F.col("datetime")).alias("q")).agg(F.count(F.lit(1)).alias("n"))
-        busiest = per_quarter.agg(F.max("n")).scalar()
-        last = per_quarter.where(F.col("n") >= busiest * F.lit(min_share)).agg(F.max("q")).scalar()
+        # per_quarter has one row per calendar quarter, so one window over all of it is small
+        busiest_quarters = per_quarter.withColumn("_max", F.max("n").over(Window.partitionBy()))
+        cut = busiest_quarters.where(F.col("n") >= F.col("_max") * F.lit(min_share)).agg(F.max("q")).first()[0]
+        last = F.lit(cut)
     counts = counts.where(F.col("q") <= last)
     first = counts.groupBy("department_id").agg(F.min("q").alias("first_q"))
     grid = (known.select("department_id", "department")

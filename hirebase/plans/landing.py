@@ -3,7 +3,7 @@ repeated lines, re-delivered files and late arrivals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirebase.functions import epoch_micros, parse_hire_time
@@ -65,9 +65,12 @@ def redelivered_batches(landing: DataFrame) -> DataFrame:
     """Batches whose hire file is a line-for-line copy of a file that landed earlier.
 
     Files are grouped by a fingerprint (line count and two order-independent
-    128-bit sums of per-line hashes of line number and text), so no pair of
-    files is ever formed; each file is then checked line by line against the
-    earliest file of its group, which removes any fingerprint collision.
+    sums of per-line hashes of line number and text), so no pair of files is
+    ever formed.  The lines of files in groups of two or more are then tagged
+    with their group in one pass; a window over each (group, line number)
+    carries the earliest file's text to the others, and a file is a copy when
+    every one of its lines equals it.  This exact check removes any
+    fingerprint collision.
     """
     hire = landing.where(F.col("object_name") == HIRE_FILE).select("batch_id", "line_no", "line", "landed_at")
     h1 = F.xxhash64("line_no", "line")
@@ -78,17 +81,17 @@ def redelivered_batches(landing: DataFrame) -> DataFrame:
         F.bit_xor(h1).alias("fp1"),
         F.sum(h2.cast("decimal(38,0)")).alias("fp2"),
     )
-    group = ["lines", "fp1", "fp2"]
-    earliest = (files.groupBy(*group)
-                .agg(F.min_by("batch_id", F.struct("landed_at", "batch_id")).alias("copy_of"),
-                     F.count(F.lit(1)).alias("members"))
-                .where(F.col("members") >= 2).drop("members"))
-    candidates = files.join(earliest, group).where(F.col("batch_id") != F.col("copy_of"))
-    member_lines = hire.join(checked_broadcast(candidates.select("batch_id", "copy_of", "lines")), "batch_id")
-    original = hire.select(F.col("batch_id").alias("copy_of"), "line_no", F.col("line").alias("orig_line"))
-    matched = (member_lines.join(original, ["copy_of", "line_no"])
-               .where(F.col("line") == F.col("orig_line"))
-               .groupBy("batch_id", "copy_of", "lines").agg(F.count(F.lit(1)).alias("equal_lines")))
+    same_print = Window.partitionBy("lines", "fp1", "fp2")
+    grouped = (files.select("batch_id", "lines",
+                            F.min_by("batch_id", F.struct("landed_at", "batch_id")).over(same_print).alias("copy_of"),
+                            F.count(F.lit(1)).over(same_print).alias("members"))
+               .where(F.col("members") >= 2).drop("members"))
+    tagged = hire.join(checked_broadcast(grouped), "batch_id")
+    per_line = Window.partitionBy("copy_of", "line_no")
+    original = F.max(F.when(F.col("batch_id") == F.col("copy_of"), F.col("line"))).over(per_line)
+    compared = tagged.withColumn("_original", original).where(F.col("batch_id") != F.col("copy_of"))
+    matched = (compared.groupBy("batch_id", "copy_of", "lines")
+               .agg(F.count_if(F.col("line") == F.col("_original")).alias("equal_lines")))
     return (matched.where(F.col("equal_lines") == F.col("lines"))
             .select("batch_id", "copy_of", "lines").orderBy("batch_id"))
 

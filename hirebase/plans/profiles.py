@@ -45,9 +45,11 @@ def _department_year_counts(employees: DataFrame) -> DataFrame:
 def hiring_yoy_growth(employees: DataFrame) -> DataFrame:
     """Per department id and year: hires, the previous calendar year's hires and the growth."""
     counts = _department_year_counts(employees)
-    prev = counts.select("department_id", (F.col("year") + 1).alias("year"), F.col("hires").alias("prev_hires"))
-    joined = counts.join(prev, ["department_id", "year"], "left")
-    prev_hires = F.coalesce(F.col("prev_hires"), F.lit(0).cast("long"))
+    by_department = Window.partitionBy("department_id").orderBy("year")
+    before = F.lag(F.struct("year", "hires")).over(by_department)
+    joined = counts.withColumn("_before", before)
+    prev_hires = F.when(F.col("_before.year") == F.col("year") - 1, F.col("_before.hires")).otherwise(
+        F.lit(0).cast("long"))
     return (joined.select(
         "department_id", F.col("year").cast("int").alias("year"), "hires", prev_hires.alias("prev_hires"),
         F.when(prev_hires != 0, (F.col("hires") - prev_hires) / prev_hires).alias("growth"))

@@ -20,7 +20,7 @@ Semantics kept from the hiring database's SQL:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,15 +154,17 @@ def mean_department_hires(employees: DataFrame) -> DataFrame:
 
 
 def _above_average(employees: DataFrame, departments: DataFrame, year: int | None) -> DataFrame:
+    # One scan of the fact: counts per (year, raw department id), then the mean
+    # of those counts as a window over them (a few rows per year), before any join.
     counts = (year_hires(employees, year)
-              .groupBy("year", "department_id").agg(F.count("id").alias("n")))
-    means = counts.groupBy("year").agg(F.avg("n").alias("mean"))
+              .groupBy("year", "department_id").agg(F.count("id").alias("n"))
+              .withColumn("mean", F.avg("n").over(Window.partitionBy("year"))))
     dims = checked_broadcast(departments.select(F.col("id").alias("department_id"),
                                                 F.col("department").alias("department_name")))
     joined = (counts.join(dims, "department_id")
-              .groupBy("year", "department_id", "department_name")
+              .groupBy("year", "department_id", "department_name", "mean")
               .agg(F.sum("n").alias("employees_hired")))
-    return (joined.join(means, "year")
+    return (joined
             .where(F.col("employees_hired") > F.col("mean"))
             .select(F.col("year").cast("int").alias("year"), "department_id", "department_name",
                     "employees_hired"))

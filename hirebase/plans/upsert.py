@@ -37,13 +37,14 @@ def upsert_employees(employees: DataFrame, landed: DataFrame) -> DataFrame:
 
 def upsert_change_counts(employees: DataFrame, landed: DataFrame) -> DataFrame:
     """Per landed id: whether the merge inserts, updates or leaves it unchanged."""
-    as_long = F.col("id").cast("long").alias("id")
-    latest = _latest_per_id(landed).select(as_long, *VALUE_COLUMNS)
-    versions = (landed.select(as_long, *VALUE_COLUMNS).distinct()
-                .groupBy("id").agg(F.count(F.lit(1)).alias("landed_versions")))
+    per_version = landed.groupBy("id", *VALUE_COLUMNS).agg(F.max(F.struct(*ORDER)).alias("_last"))
+    per_id = per_version.groupBy(F.col("id").cast("long").alias("id")).agg(
+        F.count(F.lit(1)).alias("landed_versions"),
+        F.max_by(F.struct(*VALUE_COLUMNS), "_last").alias("_latest"))
+    latest = per_id.select("id", "landed_versions", *[F.col(f"_latest.{c}").alias(c) for c in VALUE_COLUMNS])
     stored = (employees.groupBy("id")
               .agg(F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*VALUE_COLUMNS)).alias("_row")))
-    joined = latest.join(versions, "id").join(stored, "id", "left")
+    joined = latest.join(stored, "id", "left")
     same = F.lit(True)
     for c in VALUE_COLUMNS:
         same = same & F.col(c).cast("string").eqNullSafe(F.col(f"_row.{c}").cast("string"))

@@ -111,3 +111,19 @@ def test_forecast_follows_a_linear_history_and_holds_out_well(spark):
     held = {r.department_id: r.forecast_hires for r in hires_forecast_next_quarter(
         employees.where("datetime < TIMESTAMP_NTZ'2020-10-01'"), departments).collect()}
     assert held[1] == pytest.approx(80.0) and held[2] == pytest.approx(5.0)
+
+
+def test_redelivered_batches_exact(spark):
+    from hirebase.plans.landing import redelivered_batches
+    base = ["1,A,2021-01-01T00:00:00Z,1,1", "2,B,2021-01-02T00:00:00Z,1,1", "3,C,2021-01-03T00:00:00Z,1,1"]
+    # Made-up deliveries: 2 and 5 copy 1; 3 differs in one line; 4 has the lines in
+    # another order; 6 and 7 land at the same instant with equal files.
+    files = {1: ("2021-01-01", base), 2: ("2021-02-01", base), 3: ("2021-03-01", base[:2] + ["3,C,x,1,1"]),
+             4: ("2021-04-01", [base[1], base[0], base[2]]), 5: ("2021-05-01", base),
+             6: ("2021-06-01", ["9,Z,2021-01-01T00:00:00Z,1,1"]), 7: ("2021-06-01", ["9,Z,2021-01-01T00:00:00Z,1,1"])}
+    rows = [(b, "hired_employees.csv", i + 1, line, ts) for b, (ts, lines) in files.items()
+            for i, line in enumerate(lines)]
+    landing = spark.createDataFrame(rows, "batch_id long, object_name string, line_no long, line string, ts string") \
+        .selectExpr("batch_id", "object_name", "line_no", "line", "CAST(ts AS TIMESTAMP) AS landed_at")
+    got = {(r.batch_id, r.copy_of, r.lines) for r in redelivered_batches(landing).collect()}
+    assert got == {(2, 1, 3), (5, 1, 3), (7, 6, 1)}
