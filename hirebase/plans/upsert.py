@@ -60,20 +60,42 @@ def employee_change_history(landed: DataFrame) -> DataFrame:
     Consecutive lines (by landing instant, batch, line number) with equal
     values form one version; a value that returns after a change starts a new
     one.
+
+    Lines are ordered per (id, batch) first: runs of equal values inside a
+    batch are found there.  Only one summary row per (id, batch) -- its first
+    and last values and its number of runs -- is then ordered per id, to tell
+    whether a batch continues the previous version and how many versions came
+    before it.  ``valid_to`` comes from a join on the next version number, not
+    from a window over all of an id's versions.
     """
-    by_id = Window.partitionBy("id").orderBy(*ORDER)
     values = F.struct(*VALUE_COLUMNS)
-    changed = ~F.coalesce(F.lag(values).over(by_id).eqNullSafe(values), F.lit(False))
-    marked = landed.withColumn("_starts", changed.cast("int"))
-    marked = marked.withColumn("version_no", F.sum("_starts").over(by_id.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = (marked.groupBy("id", "version_no")
-                .agg(F.min_by(values, F.struct(*ORDER)).alias("v"), F.min("landed_at").alias("valid_from")))
-    next_from = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version_no"))
-    return (versions.select(
-        "id", F.col("version_no").cast("int").alias("version_no"),
-        *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
-        "valid_from", next_from.alias("valid_to"))
-        .withColumn("is_current", F.col("valid_to").isNull()))
+    in_batch = Window.partitionBy("id", "batch_id").orderBy("landed_at", "line_no")
+    changed = F.coalesce(F.lag(values).over(in_batch) != values, F.lit(False))
+    runs = (landed.withColumn("_change", changed.cast("int"))
+            .withColumn("run", F.sum("_change").over(in_batch.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("id", "batch_id", "run")
+            .agg(F.min_by(values, F.struct("landed_at", "line_no")).alias("v"), F.min("landed_at").alias("from")))
+
+    batches = runs.groupBy("id", "batch_id").agg(
+        F.min_by("v", "run").alias("first_v"), F.max_by("v", "run").alias("last_v"),
+        F.max("run").alias("inner_runs"), F.min("from").alias("landed"))
+    across = Window.partitionBy("id").orderBy("landed", "batch_id")
+    prev_last = F.lag("last_v").over(across)
+    opens = F.when(prev_last.isNull() | ~prev_last.eqNullSafe(F.col("first_v")), 1).otherwise(0)
+    batches = (batches.withColumn("_opens", opens)
+               .withColumn("_new", F.col("_opens") + F.col("inner_runs"))
+               .withColumn("_before", F.sum("_new").over(across.rowsBetween(Window.unboundedPreceding, 0))
+                           - F.col("_new")))
+    numbered = runs.join(batches.select("id", "batch_id", "_before", "_opens"), ["id", "batch_id"]).withColumn(
+        "version_no", (F.col("_before") + F.col("_opens") + F.col("run")).cast("int"))
+
+    versions = (numbered.groupBy("id", "version_no")
+                .agg(F.min_by("v", "from").alias("v"), F.min("from").alias("valid_from")))
+    following = versions.select("id", (F.col("version_no") - 1).alias("version_no"),
+                                F.col("valid_from").alias("valid_to"))
+    return (versions.join(following, ["id", "version_no"], "left")
+            .select("id", "version_no", *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
+                    "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:
