@@ -64,13 +64,20 @@ def sum_quarters(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(*[F.sum(q).alias(q) for q in QUARTERS])
 
 
-def department_names(departments: DataFrame, fold: bool = False) -> DataFrame:
-    name = fold_name(F.col("department")) if fold else F.col("department")
+def _label(col: str, fold: bool, collation: str | None) -> Column:
+    c = fold_name(F.col(col)) if fold else F.col(col)
+    return F.collate(c, collation) if collation else c
+
+
+def department_names(departments: DataFrame, fold: bool = False, collation: str | None = None) -> DataFrame:
+    """Department id and name, ready to join; ``collation`` makes names compare under it."""
+    name = _label("department", fold, collation)
     return checked_broadcast(departments.select(F.col("id").alias("department_id"), name.alias("department")))
 
 
-def job_titles(jobs: DataFrame, fold: bool = False) -> DataFrame:
-    title = fold_name(F.col("job")) if fold else F.col("job")
+def job_titles(jobs: DataFrame, fold: bool = False, collation: str | None = None) -> DataFrame:
+    """Job id and title, ready to join; ``collation`` makes titles compare under it."""
+    title = _label("job", fold, collation)
     return checked_broadcast(jobs.select(F.col("id").alias("job_id"), title.alias("job")))
 
 
@@ -87,15 +94,19 @@ def _pre_counts(employees: DataFrame, year: int | None, by_year: bool) -> DataFr
 
 # --------------------------------------------------------------------------- quarterly reports
 
-def quarterly_hires(employees: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = 2021) -> DataFrame:
+def quarterly_hires(employees: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = 2021,
+                    collation: str | None = None) -> DataFrame:
     """Hires per department name and job title in each quarter of ``year``.
 
     Columns: department, job, Q1..Q4.  Sorted by department, then job, by code
-    point with NULL first.
+    point with NULL first.  Names group and sort exactly as stored unless a
+    Spark collation is named (for example ``UNICODE_CI_AI``, close to a
+    case- and accent-insensitive database default), in which case names equal
+    under it form one group.
     """
     joined = (_pre_counts(employees, year, by_year=False)
-              .join(department_names(departments), "department_id")
-              .join(job_titles(jobs), "job_id"))
+              .join(department_names(departments, collation=collation), "department_id")
+              .join(job_titles(jobs, collation=collation), "job_id"))
     return sum_quarters(joined, ["department", "job"]).orderBy(*_name_order("department", "job"))
 
 

@@ -35,7 +35,13 @@ def _data_entries(spark: SparkSession, path: str) -> list[str]:
 
 def _empty(spark: SparkSession, location: TableLocation, name: str) -> None:
     if isinstance(location, str) and location.startswith("catalog:"):
-        spark.sql(f"TRUNCATE TABLE {_catalog_name(location, name)}")
+        table = _catalog_name(location, name)
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            spark.sql(f"TRUNCATE TABLE {table}")
+        else:
+            # external tables refuse TRUNCATE; overwriting with no rows empties them
+            empty = spark.createDataFrame([], spark.table(table).schema)
+            empty.write.insertInto(table, overwrite=True)
         return
     path = table_path(spark, location, name)
     entries = _data_entries(spark, path)
