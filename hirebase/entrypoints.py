@@ -121,6 +121,22 @@ def departments_above_average_report(spark: SparkSession, tables: TableLocation,
     return reports.departments_above_average_job(spark, tables, output, year)
 
 
+def quarterly_hires_collated(spark: SparkSession, tables: TableLocation, year: int = 2021,
+                             collation: str = "UNICODE_CI_AI") -> DataFrame:
+    """Quarterly report with names compared case- and accent-insensitively, as a
+    database with such a default collation groups them."""
+    t = _tables(spark, tables)
+    return reports.quarterly_hires(t["employees"], t["departments"], t["jobs"], year, collation=collation)
+
+
+def migration_ledger(spark: SparkSession, tables: TableLocation, target: str | None = None) -> DataFrame:
+    """Run the migration of the landed batches and return its ledger: one row per
+    batch and file with counts, status, the run that committed it and when."""
+    target = target or config.workspace(spark, "migration")
+    migrate_plan.migrate(spark, read_landing_lines(spark, tables), target)
+    return migrate_plan.ledger(spark, target)
+
+
 def quarterly_hires_all_years(spark: SparkSession, tables: TableLocation) -> DataFrame:
     t = _tables(spark, tables)
     return reports.quarterly_hires_all_years(t["employees"], t["departments"], t["jobs"])

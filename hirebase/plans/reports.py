@@ -64,20 +64,15 @@ def sum_quarters(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(*[F.sum(q).alias(q) for q in QUARTERS])
 
 
-def _label(col: str, fold: bool, collation: str | None) -> Column:
-    c = fold_name(F.col(col)) if fold else F.col(col)
-    return F.collate(c, collation) if collation else c
-
-
-def department_names(departments: DataFrame, fold: bool = False, collation: str | None = None) -> DataFrame:
-    """Department id and name, ready to join; ``collation`` makes names compare under it."""
-    name = _label("department", fold, collation)
+def department_names(departments: DataFrame, fold: bool = False) -> DataFrame:
+    """Department id and name (folded when ``fold``), ready to join."""
+    name = fold_name(F.col("department")) if fold else F.col("department")
     return checked_broadcast(departments.select(F.col("id").alias("department_id"), name.alias("department")))
 
 
-def job_titles(jobs: DataFrame, fold: bool = False, collation: str | None = None) -> DataFrame:
-    """Job id and title, ready to join; ``collation`` makes titles compare under it."""
-    title = _label("job", fold, collation)
+def job_titles(jobs: DataFrame, fold: bool = False) -> DataFrame:
+    """Job id and title (folded when ``fold``), ready to join."""
+    title = fold_name(F.col("job")) if fold else F.col("job")
     return checked_broadcast(jobs.select(F.col("id").alias("job_id"), title.alias("job")))
 
 
@@ -104,12 +99,29 @@ def quarterly_hires(employees: DataFrame, departments: DataFrame, jobs: DataFram
     case- and accent-insensitive database default), in which case names equal
     under it form one group.
     """
+    if collation:
+        return _quarterly_collated(employees, departments, jobs, year, collation)
     joined = (_pre_counts(employees, year, by_year=False)
-              .join(department_names(departments, collation=collation), "department_id")
-              .join(job_titles(jobs, collation=collation), "job_id"))
+              .join(department_names(departments), "department_id")
+              .join(job_titles(jobs), "job_id"))
     return sum_quarters(joined, ["department", "job"]).orderBy(*_name_order("department", "job"))
 
 
+def _quarterly_collated(employees: DataFrame, departments: DataFrame, jobs: DataFrame, year: int,
+                        collation: str) -> DataFrame:
+    """Quarterly report grouped by names equal under ``collation``; each group is
+    labelled with its smallest stored spelling (by code point), so output is stable."""
+    d = checked_broadcast(departments.select(
+        F.col("id").alias("department_id"), F.collate(F.col("department"), collation).alias("_d"),
+        F.col("department").alias("_d_label")))
+    j = checked_broadcast(jobs.select(
+        F.col("id").alias("job_id"), F.collate(F.col("job"), collation).alias("_j"), F.col("job").alias("_j_label")))
+    joined = _pre_counts(employees, year, by_year=False).join(d, "department_id").join(j, "job_id")
+    report = joined.groupBy("_d", "_j").agg(F.min("_d_label").alias("department"), F.min("_j_label").alias("job"),
+                                            *[F.sum(q).alias(q) for q in QUARTERS])
+    return report.select("department", "job", *QUARTERS).orderBy(*_name_order("department", "job"))
+
+
 def quarterly_hires_all_years(employees: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """The quarterly report for every hire year at once, with the year as a column."""
     joined = (_pre_counts(employees, None, by_year=True)

@@ -42,6 +42,12 @@ def read_table(spark: SparkSession, location: TableLocation, name: str) -> DataF
     return df
 
 
+def scan_hiring_table(spark: SparkSession, location: TableLocation, name: str) -> DataFrame:
+    """Every row and column of one hiring table; any other table name is refused."""
+    spec(name)
+    return read_table(spark, location, name)
+
+
 def read_hiring_tables(spark: SparkSession, location: TableLocation) -> dict[str, DataFrame]:
     """The three hiring tables of a location, by name."""
-    return {name: read_table(spark, location, name) for name in HIRING_TABLES}
+    return {name: scan_hiring_table(spark, location, name) for name in HIRING_TABLES}

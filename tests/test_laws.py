@@ -73,3 +73,31 @@ def test_reset_of_external_catalog_tables(spark, scratch):
     assert spark.table("jobs").columns == ["id", "job"]
     for name in ("jobs", "departments", "employees"):
         spark.sql(f"DROP TABLE {name}")
+
+
+def test_collated_report_keeps_totals_and_merges_accents(spark, data_dir):
+    t = read_hiring_tables(spark, f"{data_dir}/odd")
+    exact = reports.quarterly_hires(t["employees"], t["departments"], t["jobs"])
+    collated = reports.quarterly_hires(t["employees"], t["departments"], t["jobs"], collation="UNICODE_CI_AI")
+    total = F.sum(F.col("Q1") + F.col("Q2") + F.col("Q3") + F.col("Q4"))
+    assert exact.agg(total).first()[0] == collated.agg(total).first()[0]
+    assert collated.count() <= exact.count()
+    # Made-up rows: two spellings of one department differing in case and accents.
+    employees = spark.createDataFrame(
+        [(1, "a", dt.datetime(2021, 2, 1), 21, 1), (2, "b", dt.datetime(2021, 8, 1), 50, 1)],
+        "id long, name string, datetime timestamp_ntz, department_id long, job_id long")
+    departments = spark.createDataFrame([(21, "Recherche & Développement"), (50, "recherche & developpement")],
+                                        "id long, department string")
+    jobs = spark.createDataFrame([(1, "Analyst")], "id long, job string")
+    rows = reports.quarterly_hires(employees, departments, jobs, collation="UNICODE_CI_AI").collect()
+    assert [tuple(r) for r in rows] == [("Recherche & Développement", "Analyst", 1, 0, 1, 0)]
+
+
+def test_migration_ledger_records_each_batch_once(spark, data_dir, scratch):
+    from hirebase import entrypoints
+    target = os.path.join(scratch, "t")
+    first = entrypoints.migration_ledger(spark, f"{data_dir}/sf0.001", target)
+    again = entrypoints.migration_ledger(spark, f"{data_dir}/sf0.001", target)
+    keys = [(r.batch_id, r.table_name) for r in again.collect()]
+    assert len(keys) == len(set(keys)) == first.count()
+    assert again.select("load_run").distinct().count() == 1
