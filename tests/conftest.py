@@ -1,15 +1,12 @@
 import datetime as dt
 import decimal
 import os
-import sys
 import tempfile
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from hirebase.config import build_session  # noqa: E402
+from hirebase.config import build_session
 
 
 @pytest.fixture(scope="session")
