@@ -54,48 +54,69 @@ def upsert_change_counts(employees: DataFrame, landed: DataFrame) -> DataFrame:
     return joined.select("id", action.alias("action"), "landed_versions")
 
 
-def employee_change_history(landed: DataFrame) -> DataFrame:
+# Lines of one id ordered in one window partition at most; longer stretches of
+# an id inside one file are split into chunks of this many line numbers.
+CHUNK_LINES = 1_000_000
+
+
+def employee_change_history(landed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Versions of each landed id with validity intervals by landing instant.
 
     Consecutive lines (by landing instant, batch, line number) with equal
     values form one version; a value that returns after a change starts a new
     one.
 
-    Lines are ordered per (id, batch) first: runs of equal values inside a
-    batch are found there.  Only one summary row per (id, batch) -- its first
-    and last values and its number of runs -- is then ordered per id, to tell
-    whether a batch continues the previous version and how many versions came
-    before it.  ``valid_to`` comes from a join on the next version number, not
-    from a window over all of an id's versions.
+    Lines are ordered per *unit* first: an id's lines of one file (landing
+    instant and batch) within one chunk of ``chunk_lines`` line numbers, so no
+    window partition holds more than that many lines, however many lines an
+    id has.  Runs of equal values inside a unit are found there.  Only one
+    summary row per unit -- its first and last values and its number of runs
+    -- is then ordered per id, to tell whether a unit continues the previous
+    version and how many versions came before it.  The runs are checkpointed
+    to the shared checkpoint folder, so the lines are parsed and ordered once
+    although both levels read them.  Each run then offers its landing instant
+    twice -- as its own version's start and as the previous version's end --
+    and one aggregation per (id, version) yields ``valid_from`` and
+    ``valid_to``, with no window over all of an id's versions.
     """
     values = F.struct(*VALUE_COLUMNS)
-    in_batch = Window.partitionBy("id", "batch_id").orderBy("landed_at", "line_no")
-    changed = F.coalesce(F.lag(values).over(in_batch) != values, F.lit(False))
-    runs = (landed.withColumn("_change", changed.cast("int"))
-            .withColumn("run", F.sum("_change").over(in_batch.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("id", "batch_id", "run")
-            .agg(F.min_by(values, F.struct("landed_at", "line_no")).alias("v"), F.min("landed_at").alias("from")))
-
-    batches = runs.groupBy("id", "batch_id").agg(
+    unit = ["id", "landed_at", "batch_id", "chunk"]
+    lines = landed.withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+    in_unit = Window.partitionBy(*unit).orderBy("line_no")
+    changed = F.coalesce(F.lag(values).over(in_unit) != values, F.lit(False))
+    runs = (lines.withColumn("_change", changed.cast("int"))
+            .withColumn("run", F.sum("_change").over(in_unit.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*unit, "run")
+            .agg(F.min_by(values, "line_no").alias("v"))
+            .checkpoint())
+
+    units = runs.groupBy(*unit).agg(
         F.min_by("v", "run").alias("first_v"), F.max_by("v", "run").alias("last_v"),
-        F.max("run").alias("inner_runs"), F.min("from").alias("landed"))
-    across = Window.partitionBy("id").orderBy("landed", "batch_id")
+        F.max("run").alias("inner_runs"))
+    across = Window.partitionBy("id").orderBy("landed_at", "batch_id", "chunk")
     prev_last = F.lag("last_v").over(across)
     opens = F.when(prev_last.isNull() | ~prev_last.eqNullSafe(F.col("first_v")), 1).otherwise(0)
-    batches = (batches.withColumn("_opens", opens)
-               .withColumn("_new", F.col("_opens") + F.col("inner_runs"))
-               .withColumn("_before", F.sum("_new").over(across.rowsBetween(Window.unboundedPreceding, 0))
-                           - F.col("_new")))
-    numbered = runs.join(batches.select("id", "batch_id", "_before", "_opens"), ["id", "batch_id"]).withColumn(
+    units = (units.withColumn("_opens", opens)
+             .withColumn("_new", F.col("_opens") + F.col("inner_runs"))
+             .withColumn("_before", F.sum("_new").over(across.rowsBetween(Window.unboundedPreceding, 0))
+                         - F.col("_new")))
+    numbered = runs.join(units.select(*unit, "_before", "_opens"), unit).withColumn(
         "version_no", (F.col("_before") + F.col("_opens") + F.col("run")).cast("int"))
 
-    versions = (numbered.groupBy("id", "version_no")
-                .agg(F.min_by("v", "from").alias("v"), F.min("from").alias("valid_from")))
-    following = versions.select("id", (F.col("version_no") - 1).alias("version_no"),
-                                F.col("valid_from").alias("valid_to"))
-    return (versions.join(following, ["id", "version_no"], "left")
-            .select("id", "version_no", *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
-                    "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))
+    order = F.struct("landed_at", "batch_id", "chunk")
+    offers = numbered.select(
+        "id", "v", "landed_at", order.alias("_order"),
+        F.explode(F.array(F.struct(F.col("version_no").alias("version_no"), F.lit(True).alias("own")),
+                          F.struct((F.col("version_no") - 1).alias("version_no"), F.lit(False).alias("own"))))
+        .alias("_offer"))
+    own = F.col("_offer.own")
+    versions = (offers.groupBy("id", F.col("_offer.version_no").alias("version_no"))
+                .agg(F.min_by(F.when(own, F.col("v")), F.when(own, F.col("_order"))).alias("v"),
+                     F.min(F.when(own, F.col("landed_at"))).alias("valid_from"),
+                     F.min(F.when(~own, F.col("landed_at"))).alias("valid_to"))
+                .where(F.col("valid_from").isNotNull()))
+    return versions.select("id", "version_no", *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
+                           "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:

@@ -129,24 +129,26 @@ def test_redelivered_batches_exact(spark):
     assert got == {(2, 1, 3), (5, 1, 3), (7, 6, 1)}
 
 
-def test_change_history_across_batches_matches_brute_force(spark):
+@pytest.mark.parametrize("chunk_lines", [1_000_000, 3, 1])
+def test_change_history_across_batches_matches_brute_force(spark, chunk_lines):
     from hirebase.plans.upsert import employee_change_history
     import random
     rnd = random.Random(7)
     base = dt.datetime(2022, 1, 1)
-    # Made-up landed lines: a few ids, values flipping between two versions and back,
-    # spread over batches that land in an order different from their ids.
+    # Made-up landed lines: a few ids, values flipping between versions (a NULL
+    # name among them) and back, spread over batches that land in an order
+    # different from their ids; small chunk sizes split an id's lines of one file.
     rows = []
     landed_at = {b: dt.datetime(2022, 1, 1) + dt.timedelta(days=(b * 7) % 11) for b in range(1, 9)}
     for b in range(1, 9):
         for line_no in range(1, 13):
             i = rnd.choice([1, 2, 3])
-            name = rnd.choice(["Ann", "Bea"])
+            name = rnd.choice(["Ann", "Bea", None])
             rows.append((i, name, base, 1, rnd.choice([1, 2]), landed_at[b], b, line_no))
     schema = ("id int, name string, datetime timestamp_ntz, department_id int, job_id int, landed_at timestamp, "
               "batch_id long, line_no long")
     df = spark.createDataFrame(rows, schema)
-    got = sorted((r.id, r.version_no, r.name, r.job_id, r.is_current) for r in employee_change_history(df).collect())
+    got = sorted((r.id, r.version_no, r.name, r.job_id, r.is_current) for r in employee_change_history(df, chunk_lines).collect())
     expected = []
     for i in (1, 2, 3):
         lines = sorted((r for r in rows if r[0] == i), key=lambda r: (r[5], r[6], r[7]))
