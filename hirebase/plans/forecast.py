@@ -38,15 +38,19 @@ def hires_forecast_next_quarter(employees: DataFrame, departments: DataFrame, wi
     """
     known = (departments.groupBy(F.col("id").alias("department_id"))
              .agg(F.min("department").alias("department")))
-    hires = employees.where(F.col("datetime").isNotNull())
-    counts = (hires.join(checked_broadcast(known.select("department_id")), "department_id", "left_semi")
-              .groupBy("department_id", quarter_index(F.col("datetime")).alias("q"))
-              .agg(F.count(F.lit(1)).alias("hires")))
+    # The employee table is read once: hires per raw department id and quarter
+    # (one row per department and quarter) are checkpointed, and both the
+    # cut-off quarter and the per-department series come from them.
+    per_department = (employees.where(F.col("datetime").isNotNull())
+                      .groupBy("department_id", quarter_index(F.col("datetime")).alias("q"))
+                      .agg(F.count(F.lit(1)).alias("hires"))
+                      .checkpoint())
+    counts = per_department.join(checked_broadcast(known.select("department_id")), "department_id", "left_semi")
     if last_quarter is not None:
         last = F.lit(last_quarter)
     else:
         # one small job: hires per quarter, reduced to the cut-off quarter on the Spark driver
-        per_quarter = hires.groupBy(quarter_index(F.col("datetime")).alias("q")).agg(F.count(F.lit(1)).alias("n"))
+        per_quarter = per_department.groupBy("q").agg(F.sum("hires").alias("n"))
         # per_quarter has one row per calendar quarter, so one window over all of it is small
         busiest_quarters = per_quarter.withColumn("_max", F.max("n").over(Window.partitionBy()))
         cut = busiest_quarters.where(F.col("n") >= F.col("_max") * F.lit(min_share)).agg(F.max("q")).first()[0]
