@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirebase import config
+from hirebase.operators.partitioning import spread_for_cpu
 from hirebase.plans import backup as backup_plan
 from hirebase.plans import landing as landing_plan
 from hirebase.plans import migrate as migrate_plan
@@ -94,11 +95,11 @@ def rejects_by_blank_field(spark: SparkSession, tables: TableLocation) -> DataFr
 
 
 def landing_repeated_lines(spark: SparkSession, tables: TableLocation) -> DataFrame:
-    return landing_plan.landing_repeated_lines(read_landing_lines(spark, tables))
+    return landing_plan.landing_repeated_lines(read_landing_lines(spark, tables, spread=False))
 
 
 def redelivered_batches(spark: SparkSession, tables: TableLocation) -> DataFrame:
-    return landing_plan.redelivered_batches(read_landing_lines(spark, tables))
+    return landing_plan.redelivered_batches(read_landing_lines(spark, tables, spread=False))
 
 
 def late_landing_hires(spark: SparkSession, tables: TableLocation, days: int = 30) -> DataFrame:
@@ -272,7 +273,7 @@ def null_field_profile(spark: SparkSession, tables: TableLocation) -> DataFrame:
 
 
 def name_quality_issues(spark: SparkSession, tables: TableLocation) -> DataFrame:
-    return quality.name_quality_issues(read_table(spark, tables, "employees"))
+    return quality.name_quality_issues(spread_for_cpu(read_table(spark, tables, "employees")))
 
 
 # --------------------------------------------------------------------------- backup, reset, merge
@@ -330,7 +331,7 @@ def approx_median_hire_time(spark: SparkSession, tables: TableLocation) -> DataF
 
 def employee_identity_clusters(spark: SparkSession, tables: TableLocation) -> DataFrame:
     from hirebase.plans.identity import employee_identity_clusters as run
-    return run(read_table(spark, tables, "employees"))
+    return run(spread_for_cpu(read_table(spark, tables, "employees")))
 
 
 def hires_forecast_next_quarter(spark: SparkSession, tables: TableLocation, window: int = 8) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from hirebase.functions import blank_field_position, csv_fields, parse_hire_time, parse_int32
 from hirebase.functions.text import may_have_blank_field
-from hirebase.operators.partitioning import spread_for_cpu
 from hirebase.schemas import LANDING_FILES, TableSpec
 
 VALID, REJECTED, MALFORMED = "valid", "rejected", "malformed"
@@ -59,10 +58,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, ``field_count``, ``blank_field``, ``hire_time``, ``table_name`` and ``status``.
 
     ``lines`` has at least ``object_name`` and ``line``.  Lines of files that are
-    not hiring files are malformed.
+    not hiring files are malformed.  Parsing is CPU-bound; the landing readers
+    spread a scan that arrives in fewer partitions than there are cores.
     """
     line = F.col("line")
-    parsed = _once(spread_for_cpu(lines), fields=csv_fields(line))
+    parsed = _once(lines, fields=csv_fields(line))
 
     specs = LANDING_FILES
     arity = _case_by_file({f: F.lit(s.arity) for f, s in specs.items()})

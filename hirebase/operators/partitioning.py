@@ -12,6 +12,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     partitions than the cluster has cores; those are dealt round-robin across
     the cores.  Inputs already split finer are left as they are, so at scale
     this adds no shuffle.  Streams are left alone.
+
+    Call it on a file scan (optionally filtered or projected), as the table
+    readers do: finding the partition count of a plan that holds a shuffle or
+    broadcast would run that part of the plan once more.
     """
     if df.isStreaming:
         return df

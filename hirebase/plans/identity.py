@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from hirebase.functions import fold_name, is_blank
 from hirebase.operators.components import min_label_components
-from hirebase.operators.partitioning import spread_for_cpu
 
 
 def employee_identity_clusters(employees: DataFrame) -> DataFrame:
     """One row per distinct id: the smallest id of its cluster and the cluster's id count."""
     folded = fold_name(F.col("name"))
-    employees = spread_for_cpu(employees)
     links = (employees.where(F.col("name").isNotNull() & F.col("datetime").isNotNull() & ~is_blank(folded))
              .select(F.col("id").alias("node"), F.struct(folded.alias("n"), F.col("datetime")).alias("key")))
     nodes = employees.select(F.col("id").alias("node")).distinct()

@@ -20,13 +20,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirebase.operators.joins import checked_broadcast
+from hirebase.operators.partitioning import spread_for_cpu
 from hirebase.sources.tables import TableLocation, table_path
 
 
-def read_landing_lines(spark: SparkSession, location: TableLocation) -> DataFrame:
-    """The ``landing_lines`` table of a table location."""
-    return spark.read.parquet(table_path(spark, location, "landing_lines")).select(
+def read_landing_lines(spark: SparkSession, location: TableLocation, spread: bool = True) -> DataFrame:
+    """The ``landing_lines`` table of a table location.
+
+    With ``spread`` (for jobs that parse the lines), a scan arriving in fewer
+    partitions than there are cores is dealt across the cores.
+    """
+    lines = spark.read.parquet(table_path(spark, location, "landing_lines")).select(
         "batch_id", "object_name", "line_no", "line", "landed_at")
+    return spread_for_cpu(lines) if spread else lines
 
 
 def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hirebase.operators.joins import checked_broadcast
+from hirebase.operators.partitioning import spread_for_cpu
 from hirebase.plans import migrate as migrate_plan
 from hirebase.schemas import LANDING_LINES
 from hirebase.sources import fs
@@ -95,8 +96,8 @@ def judge_complete_batches(spark: SparkSession, target: str, derived=None, every
                     .select("epoch").distinct().collect())
     if not epochs:
         return
-    lines = (spark.read.schema(LANDING_LINES).parquet(*[f"{target}/{STAGED}/epoch={e}" for e in epochs])
-             .join(checked_broadcast(complete), "batch_id", "left_semi"))
+    staged = spark.read.schema(LANDING_LINES).parquet(*[f"{target}/{STAGED}/epoch={e}" for e in epochs])
+    lines = spread_for_cpu(staged).join(checked_broadcast(complete), "batch_id", "left_semi")
     migrate_plan.migrate(spark, lines, target, derived=derived)
 
 

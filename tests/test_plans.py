@@ -36,3 +36,12 @@ def test_checked_broadcast_refuses_large_sides(spark):
     big = spark.range(1000)
     assert fits_in_rows(small, 10) and not fits_in_rows(big, 999)
     assert "broadcast" not in checked_broadcast(big, 999)._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_parsing_is_spread_at_the_scan_and_classification_adds_no_shuffle(spark, data_dir):
+    from hirebase.operators.classify import classify_lines
+    from hirebase.sources.landing import read_landing_lines
+    spread = read_landing_lines(spark, f"{data_dir}/sf0.001")
+    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    shuffled = read_landing_lines(spark, f"{data_dir}/sf0.001", spread=False).repartition(3, "batch_id")
+    assert _plan(classify_lines(shuffled)).count("Exchange") == 1
