@@ -70,7 +70,9 @@ def redelivered_batches(landing: DataFrame) -> DataFrame:
     with their group in one pass; a window over each (group, line number)
     carries the earliest file's text to the others, and a file is a copy when
     every one of its lines equals it.  This exact check removes any
-    fingerprint collision.
+    fingerprint collision.  The groups (one row per candidate file) are
+    checkpointed, so the fingerprint pass runs once although the size check
+    of their broadcast and the join both read them.
     """
     hire = landing.where(F.col("object_name") == HIRE_FILE).select("batch_id", "line_no", "line", "landed_at")
     h1 = F.xxhash64("line_no", "line")
@@ -85,7 +87,8 @@ def redelivered_batches(landing: DataFrame) -> DataFrame:
     grouped = (files.select("batch_id", "lines",
                             F.min_by("batch_id", F.struct("landed_at", "batch_id")).over(same_print).alias("copy_of"),
                             F.count(F.lit(1)).over(same_print).alias("members"))
-               .where(F.col("members") >= 2).drop("members"))
+               .where(F.col("members") >= 2).drop("members")
+               .checkpoint())
     tagged = hire.join(checked_broadcast(grouped), "batch_id")
     per_line = Window.partitionBy("copy_of", "line_no")
     original = F.max(F.when(F.col("batch_id") == F.col("copy_of"), F.col("line"))).over(per_line)

@@ -260,7 +260,8 @@ def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None,
             commit_run(plan, target, run_id)
     finally:
         classified.unpersist()
-    wanted = landing.select("batch_id").distinct()
+    # one row per landed batch, checkpointed so its size check and the join share one pass
+    wanted = landing.select("batch_id").distinct().checkpoint()
     return migration_summary(spark, target).join(checked_broadcast(wanted), "batch_id", "left_semi")
 
 

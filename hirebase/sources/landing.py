@@ -11,7 +11,8 @@ line_no, line, landed_at):
 Line numbers of files are computed without sending a file to one task: each
 file split is read in order inside one partition, so a line's position in its
 split follows from a monotonically increasing id, and the split's offset in
-the file from the line counts of the earlier splits (a small aggregate).
+the file from the line counts of the earlier splits (a small aggregate,
+checkpointed so that its size check and the join share one pass).
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     blocks = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_file", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")).checkpoint()
     numbered = raw.join(checked_broadcast(offsets), ["_file", "_block"])
     return numbered.select(
         F.regexp_extract("_file", r"batch_id=(-?[0-9]+)/", 1).cast("long").alias("batch_id"),
