@@ -1,8 +1,9 @@
 """Next-quarter hires per department, learned from its quarterly history.
 
 Each known department's hires are counted per calendar quarter and zero-filled
-over the last ``window`` quarters up to the last quarter holding any hire
-(starting no earlier than the department's first hire).  A
+over the last ``window`` quarters up to the last quarter of the data (the
+latest one with a substantial share of hires; starting no earlier than the
+department's first hire).  A
 least-squares line through those points (``regr_slope`` and
 ``regr_intercept``) is extended one quarter ahead; a negative value becomes 0.
 A department with a single quarter of history gets that quarter's count.
@@ -10,7 +11,7 @@ A department with a single quarter of history gets that quarter's count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirebase.operators.joins import checked_broadcast
@@ -49,11 +50,11 @@ def hires_forecast_next_quarter(employees: DataFrame, departments: DataFrame, wi
     if last_quarter is not None:
         last = F.lit(last_quarter)
     else:
-        # one small job: hires per quarter, reduced to the cut-off quarter on the Spark driver
+        # two scalar aggregations over the checkpointed counts: the busiest
+        # quarter's hires, then the latest quarter holding enough of them
         per_quarter = per_department.groupBy("q").agg(F.sum("hires").alias("n"))
-        # per_quarter has one row per calendar quarter, so one window over all of it is small
-        busiest_quarters = per_quarter.withColumn("_max", F.max("n").over(Window.partitionBy()))
-        cut = busiest_quarters.where(F.col("n") >= F.col("_max") * F.lit(min_share)).agg(F.max("q")).first()[0]
+        busiest = per_quarter.agg(F.max("n")).first()[0] or 0
+        cut = per_quarter.where(F.col("n") >= F.lit(busiest * min_share)).agg(F.max("q")).first()[0]
         last = F.lit(cut)
     counts = counts.where(F.col("q") <= last)
     first = counts.groupBy("department_id").agg(F.min("q").alias("first_q"))
