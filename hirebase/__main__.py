@@ -1,6 +1,6 @@
 """Command line: run one job against table locations.
 
-    python -m hirebase migrate --landing <folder> --target <folder> [--files]
+    python -m hirebase migrate --landing <folder> --target <folder> [--files] [--on-malformed reject]
     python -m hirebase quarterly --tables <folder> --output <folder> [--year 2021]
     python -m hirebase above-average --tables <folder> --output <folder> [--year 2021]
     python -m hirebase backup --tables <folder> --backup-root <folder>
@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     m.add_argument("--landing", required=True)
     m.add_argument("--target", required=True)
     m.add_argument("--files", action="store_true", help="read landed CSV files instead of a lines table")
+    m.add_argument("--on-malformed", choices=migrate_plan.ON_MALFORMED, default="abort",
+                   help="refuse a batch holding a malformed line (abort) or set such lines aside (reject)")
     for name in ("quarterly", "above-average"):
         r = sub.add_parser(name, help=f"{name} hires report, stored as JSON records")
         r.add_argument("--tables", required=True)
@@ -43,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = config.build_session()
     if args.command == "migrate":
         landing = read_landing_files(spark, args.landing) if args.files else read_landing_lines(spark, args.landing)
-        result = migrate_plan.migrate(spark, landing, args.target)
+        result = migrate_plan.migrate(spark, landing, args.target, on_malformed=args.on_malformed)
     elif args.command == "quarterly":
         result = entrypoints.quarterly_hires_report(spark, args.tables, args.year, args.output)
     elif args.command == "above-average":

@@ -4,7 +4,9 @@ A *batch* is one delivery of files (``batch_id``).  The migration
 
 1. classifies every line (``operators.classify``);
 2. judges each batch: any malformed line in any of its files refuses the whole
-   batch; set-aside (rejected) lines never do;
+   batch; set-aside (rejected) lines never do.  With ``on_malformed="reject"``
+   malformed lines are set aside too (reason ``malformed``) and every batch
+   loads its valid rows;
 3. appends the valid rows of accepted batches to ``employees``, ``departments``
    and ``jobs`` with no deduplication or key check, and records the set-aside
    lines of every batch with their table, raw text and first blank field;
@@ -64,6 +66,9 @@ SUMMARY_SCHEMA = T.StructType([
 LEDGER_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [T.StructField("committed_at", T.TimestampType())])
 
 BLANK_FIELD = "blank field"
+MALFORMED_LINE = "malformed"
+# What a malformed line does: refuse its whole batch, or be set aside like a blank one.
+ON_MALFORMED = ("abort", "reject")
 
 
 # --------------------------------------------------------------------------- planning (no writes)
@@ -88,11 +93,16 @@ def aborted_batches(classified: DataFrame) -> DataFrame:
     return batch_verdicts(classified).where(F.col("malformed_lines") > 0)
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """Set-aside lines of every batch (loaded or aborted), as the reject store keeps them."""
-    return (classified.where(F.col("status") == REJECTED)
+def rejected_lines(classified: DataFrame, include_malformed: bool = False) -> DataFrame:
+    """Set-aside lines of every batch (loaded or aborted), as the reject store keeps them.
+
+    With ``include_malformed`` malformed lines are kept too, with reason ``malformed``.
+    """
+    statuses = [REJECTED, MALFORMED] if include_malformed else [REJECTED]
+    reason = F.when(F.col("status") == REJECTED, F.lit(BLANK_FIELD)).otherwise(F.lit(MALFORMED_LINE))
+    return (classified.where(F.col("status").isin(statuses))
             .select("batch_id", "table_name", "line_no", F.col("line").alias("raw_line"),
-                    "blank_field", F.lit(BLANK_FIELD).alias("reason")))
+                    "blank_field", reason.alias("reason")))
 
 
 def rejects_plain_text(classified: DataFrame) -> DataFrame:
@@ -109,8 +119,11 @@ class MigrationPlan:
     joins against them, and their size decides whether that join broadcasts.
     """
 
-    def __init__(self, classified: DataFrame):
+    def __init__(self, classified: DataFrame, on_malformed: str = "abort"):
+        if on_malformed not in ON_MALFORMED:
+            raise ValueError(f"on_malformed must be one of {ON_MALFORMED}, not {on_malformed!r}")
         self.classified = classified
+        self.aborts = on_malformed == "abort"
         self._verdicts: DataFrame | None = None
 
     @property
@@ -120,6 +133,8 @@ class MigrationPlan:
         return self._verdicts
 
     def accepted_lines(self) -> DataFrame:
+        if not self.aborts:
+            return self.classified
         refused = self.verdicts.where(F.col("malformed_lines") > 0).select("batch_id")
         return self.classified.join(checked_broadcast(refused), "batch_id", "left_anti")
 
@@ -128,10 +143,16 @@ class MigrationPlan:
         return bind_rows(self.accepted_lines(), spec, keep=LINEAGE if keep is None else keep)
 
     def rejects(self) -> DataFrame:
-        return rejected_lines(self.classified)
+        return rejected_lines(self.classified, include_malformed=not self.aborts)
 
     def summary(self) -> DataFrame:
         """One row per batch and file present: rows loaded, lines set aside, status."""
+        if not self.aborts:
+            set_aside = F.col("status").isin(REJECTED, MALFORMED)
+            return (self.classified.groupBy("batch_id", "table_name")
+                    .agg(F.count_if(F.col("status") == VALID).cast("long").alias("loaded"),
+                         F.count_if(set_aside).cast("long").alias("rejected"))
+                    .withColumn("status", F.lit(LOADED)))
         per_file = (self.classified.groupBy("batch_id", "table_name")
                     .agg(F.count_if(F.col("status") == VALID).alias("valid"),
                          F.count_if(F.col("status") == REJECTED).alias("rejected")))
@@ -144,9 +165,9 @@ class MigrationPlan:
                         F.when(accepted, F.lit(LOADED)).otherwise(F.lit(ABORTED)).alias("status")))
 
 
-def plan_migration(landing: DataFrame) -> MigrationPlan:
+def plan_migration(landing: DataFrame, on_malformed: str = "abort") -> MigrationPlan:
     """Classify landed lines and judge their batches, without writing anything."""
-    return MigrationPlan(classify_lines(landing))
+    return MigrationPlan(classify_lines(landing), on_malformed)
 
 
 # --------------------------------------------------------------------------- storage
@@ -239,12 +260,14 @@ def pending_lines(spark: SparkSession, landing: DataFrame, target: str) -> DataF
 
 
 def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None,
-            derived: DerivedOutputs | None = None) -> DataFrame:
+            derived: DerivedOutputs | None = None, on_malformed: str = "abort") -> DataFrame:
     """Load landed batches into the tables under ``target``, each batch all or nothing.
 
     ``landing`` has the landing-line columns (batch_id, object_name, line_no,
     line, landed_at).  ``batches`` optionally restricts the run to some batch
-    ids; ``derived`` names extra outputs written with the run's rows.  Batches already in the ledger are skipped, so running again, or
+    ids; ``derived`` names extra outputs written with the run's rows;
+    ``on_malformed="reject"`` sets malformed lines aside instead of refusing
+    their batch.  Batches already in the ledger are skipped, so running again, or
     after a stop, appends nothing twice.  Returns the committed summary rows
     of the landing's batches: batch_id, table_name, loaded, rejected, status.
     """
@@ -253,7 +276,7 @@ def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None,
     todo = pending_lines(spark, landing, target)
     classified = classify_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        plan = MigrationPlan(classified)
+        plan = MigrationPlan(classified, on_malformed)
         if not classified.isEmpty():
             run_id = _run_id()
             write_run_data(plan, target, run_id, derived=derived)

@@ -101,6 +101,26 @@ def test_loaded_values_keep_text(spark, scratch):
     assert row.name == 'A "B"'
 
 
+def test_on_malformed_reject_sets_malformed_lines_aside(spark, scratch):
+    # made-up lines: a non-integer id (malformed) and a blank name (set aside)
+    landing = _landing(spark, f"7.5,Ann,{TS},1,1\n21,,{TS},1,1")
+    valid = plan_migration(landing).classified.where("status = 'valid' AND object_name = 'hired_employees.csv'")
+    aborted = {r.table_name: r for r in migrate(spark, landing, os.path.join(scratch, "a")).collect()}
+    assert aborted["employees"].status == "aborted" and aborted["employees"].loaded == 0
+    target = os.path.join(scratch, "r")
+    kept = {r.table_name: r for r in migrate(spark, landing, target, on_malformed="reject").collect()}
+    assert {r.status for r in kept.values()} == {"loaded"}
+    assert kept["employees"].loaded == valid.count()
+    assert kept["employees"].rejected == aborted["employees"].rejected + 1
+    assert loaded_rows(spark, target, "employees").count() == valid.count()
+    reasons = sorted((r.raw_line.split(",")[0], r.reason, r.blank_field)
+                     for r in stored_rejects(spark, target).where("table_name = 'employees'").collect()
+                     if r.raw_line.split(",")[0] in ("7.5", "21"))
+    assert reasons == [("21", "blank field", 2), ("7.5", "malformed", None)]
+    with pytest.raises(ValueError):
+        plan_migration(landing, on_malformed="skip")
+
+
 def test_restart_after_stop_appends_each_batch_once(spark, scratch, data_dir):
     landing = read_landing_lines(spark, f"{data_dir}/sf0.001")
     expected = rows_of(plan_migration(landing).rows(EMPLOYEES))
