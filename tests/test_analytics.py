@@ -113,6 +113,27 @@ def test_forecast_follows_a_linear_history_and_holds_out_well(spark):
     assert held[1] == pytest.approx(80.0) and held[2] == pytest.approx(5.0)
 
 
+def test_forecast_ignores_a_few_stray_future_rows(spark):
+    # Made-up history: 200 hires a quarter through 2021, plus one stray row dated 2031
+    # (under 1% of the busiest quarter).
+    rows, n = [], 0
+    for q in range(2020 * 4, 2022 * 4):
+        year, quarter = divmod(q, 4)
+        for _ in range(200):
+            n += 1
+            rows.append((n, "x", dt.datetime(year, 3 * quarter + 1, 15), 1, 1))
+    rows.append((n + 1, "y", dt.datetime(2031, 5, 1), 1, 1))
+    employees = spark.createDataFrame(rows, "id long, name string, datetime timestamp_ntz, department_id long, "
+                                            "job_id long")
+    departments = spark.createDataFrame([(1, "A")], "id long, department string")
+    got = hires_forecast_next_quarter(employees, departments).first()
+    assert (got.year, got.quarter) == (2022, 1)
+    assert got.forecast_hires == pytest.approx(200.0)
+    # with no share threshold the stray row sets the last quarter
+    loose = hires_forecast_next_quarter(employees, departments, min_share=0.0).first()
+    assert (loose.year, loose.quarter) == (2031, 3)
+
+
 def test_redelivered_batches_exact(spark):
     from hirebase.plans.landing import redelivered_batches
     base = ["1,A,2021-01-01T00:00:00Z,1,1", "2,B,2021-01-02T00:00:00Z,1,1", "3,C,2021-01-03T00:00:00Z,1,1"]
