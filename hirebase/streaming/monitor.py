@@ -5,15 +5,27 @@ over one-hour event-time windows of ``landed_at``.  The watermark lets Spark
 drop the state of hours that can no longer change.  Each micro-batch writes
 the rows it updated under ``<output>/epoch=<id>`` (a re-run epoch replaces its
 folder), and the current result is the latest row of every key.
+
+``compact`` writes the current rows as a snapshot under
+``<output>/_snapshots/upto=<epoch>``; later reads take the newest complete
+snapshot plus only the epoch folders after it (pruned by the partition
+column), so a long-running monitor does not re-read its whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirebase.operators.classify import MALFORMED, REJECTED, classify_lines
+from hirebase.sources import fs
+
+# Folder under the output for snapshots; a leading underscore keeps it out of
+# the partition discovery of the epoch folders.
+SNAPSHOTS = "_snapshots"
+KEY = ["object_name", "hour"]
+COUNTS = ["lines", "rejected", "malformed"]
 
 
 def hourly_counts(lines: DataFrame, watermark: str = "1 day") -> DataFrame:
@@ -37,10 +49,50 @@ def start(landing_stream: DataFrame, output: str, checkpoint: str, watermark: st
     return writer.start()
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """The row of the highest epoch per key (a partial aggregation, no sort of all rows)."""
+    return (rows.groupBy(*KEY)
+            .agg(F.max_by(F.struct(*COUNTS), "epoch").alias("_v"), F.max("epoch").alias("epoch"))
+            .select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in COUNTS], "epoch"))
+
+
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return [int(name[len(prefix):]) for name in fs.list_children(spark, folder) if name.startswith(prefix)]
+
+
+def _newest_snapshot(spark: SparkSession, output: str) -> int | None:
+    """Epoch of the newest snapshot whose write completed, if any."""
+    done = [n for n in _numbered(spark, f"{output}/{SNAPSHOTS}", "upto=")
+            if fs.exists(spark, f"{output}/{SNAPSHOTS}/upto={n}/_SUCCESS")]
+    return max(done) if done else None
+
+
+def _state(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
+    """Latest row per key over the newest snapshot and the epochs after it (up to ``upto``)."""
+    updates = spark.read.parquet(output)
+    if upto is not None:
+        updates = updates.where(F.col("epoch") <= upto)
+    snapshot = _newest_snapshot(spark, output)
+    if snapshot is not None and (upto is None or snapshot <= upto):
+        base = spark.read.parquet(f"{output}/{SNAPSHOTS}/upto={snapshot}")
+        updates = base.unionByName(updates.where(F.col("epoch") > snapshot))
+    return _latest(updates)
+
+
+def compact(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the current rows up to the latest written epoch; returns that epoch.
+
+    Epochs written while the snapshot is taken are newer than it and stay
+    visible; a snapshot counts only once its write has completed.
+    """
+    epochs = _numbered(spark, output, "epoch=")
+    if not epochs:
+        return None
+    upto = max(epochs)
+    _state(spark, output, upto).write.mode("overwrite").parquet(f"{output}/{SNAPSHOTS}/upto={upto}")
+    return upto
+
+
 def current(spark: SparkSession, output: str) -> DataFrame:
     """The latest counts of every (object_name, hour) written so far."""
-    rows = spark.read.parquet(output)
-    latest = Window.partitionBy("object_name", "hour").orderBy(F.desc("epoch"))
-    return (rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-            .select("object_name", "hour", "lines", "rejected", "malformed")
-            .orderBy("object_name", "hour"))
+    return _state(spark, output).select(*KEY, *COUNTS).orderBy(*KEY)

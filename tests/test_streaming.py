@@ -68,12 +68,15 @@ def test_stream_equals_batch_across_restart(spark, scratch, files_per_trigger):
     assert daily[("2022-02-10", 2)] == (0, 1)
 
 
-def test_reject_monitor_counts_per_hour(spark, scratch):
+@pytest.mark.parametrize("compact_between", [False, True])
+def test_reject_monitor_counts_per_hour(spark, scratch, compact_between):
     landing = _landing(spark)
     source, output, checkpoint = (os.path.join(scratch, n) for n in ("source", "out", "checkpoint"))
     for files in ([0, 1, 2], [3, 4]):
         _deliver(landing, source, files)
         monitor.start(stream_migration.read_landing_stream(spark, source, 1), output, checkpoint).awaitTermination()
+        if compact_between:
+            assert monitor.compact(spark, output) is not None
     got = {(r.object_name, str(r.hour)): (r.lines, r.rejected, r.malformed)
            for r in monitor.current(spark, output).collect()}
     assert got[("hired_employees.csv", "2021-12-01 10:00:00")] == (17, 4, 0)
