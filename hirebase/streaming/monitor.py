@@ -89,6 +89,8 @@ def compact(spark: SparkSession, output: str) -> int | None:
     if not epochs:
         return None
     upto = max(epochs)
+    if _newest_snapshot(spark, output) == upto:
+        return upto
     _state(spark, output, upto).write.mode("overwrite").parquet(f"{output}/{SNAPSHOTS}/upto={upto}")
     return upto
 

@@ -76,7 +76,8 @@ def test_reject_monitor_counts_per_hour(spark, scratch, compact_between):
         _deliver(landing, source, files)
         monitor.start(stream_migration.read_landing_stream(spark, source, 1), output, checkpoint).awaitTermination()
         if compact_between:
-            assert monitor.compact(spark, output) is not None
+            upto = monitor.compact(spark, output)
+            assert upto is not None and monitor.compact(spark, output) == upto
     got = {(r.object_name, str(r.hour)): (r.lines, r.rejected, r.malformed)
            for r in monitor.current(spark, output).collect()}
     assert got[("hired_employees.csv", "2021-12-01 10:00:00")] == (17, 4, 0)
