@@ -1,13 +1,12 @@
-"""Connected components of a bipartite graph of ids and shared keys.
-
-Ids are linked through keys they share; a component is the transitive closure
-of those links.  Each round gives every key the smallest label of its ids and
-every id the smallest label of its keys, until no label changes; the label of
-an id is then the smallest id of its component.  Rounds are joins and
-aggregations, and the label table is checkpointed to the shared checkpoint
-folder every round, so lineage stays short and a lost executor only costs the
-current round.  No group of ids is ever collected into one task or the Spark
-driver; the driver only reads one count per round.
+"""Connected components by alternating large-star and small-star steps.
+
+A large-star step links every larger neighbour of a node to the smallest node
+it knows; a small-star step does so with the smaller neighbours.  Alternating
+them turns each component into a star around its smallest node in a number of
+rounds that grows with the logarithm of the longest chain.  Rounds are joins
+and aggregations over the edges, checkpointed to the shared checkpoint folder,
+so a lost executor only costs the current round.  No component is collected
+into one task or the Spark driver, which reads one row per round.
 """
 
 from __future__ import annotations
@@ -16,31 +15,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def min_label_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "parent"))).first())
+
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """``node, label`` for every node but the smallest of each component of two or more.
+
+    ``edges`` has columns ``a, b`` (orderable, of one type); direction and
+    repeats don't matter, edges with a NULL end are ignored.  ``label`` is the
+    smallest node of the component.
+    """
+    edges = (edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
+             .distinct().checkpoint())
+    before = _state(edges)
+    while before[0]:
+        both = edges.union(edges.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
+        lowest = both.groupBy("node").agg(F.min("parent").alias("low")).select("node", F.least("node", "low").alias("low"))
+        large = (both.join(lowest, "node").where("parent > node")
+                 .select(F.col("parent").alias("node"), F.col("low").alias("parent")).distinct())
+        lowest = large.groupBy("node").agg(F.min("parent").alias("low"))
+        small = large.join(lowest, "node")
+        edges = (small.where("parent > low").select(F.col("parent").alias("node"), F.col("low").alias("parent"))
+                 .union(lowest).distinct().checkpoint())
+        after = _state(edges)
+        if after == before:
+            break
+        before = after
+    return edges.withColumnRenamed("parent", "label")
+
+
+def min_label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has column ``node`` (distinct, orderable); ``links`` has ``node``
     and ``key``: nodes sharing a key are connected.  Returns ``node, label``.
-
-    Only keys held by two or more distinct nodes connect anything, so the
-    rounds run on that (usually small) part of the graph; every other node is
-    a component of its own.
+    A key's nodes are linked to the smallest of them, so the number of edges
+    stays that of the links however many nodes share a key.
     """
-    links = links.select("node", "key").distinct()
-    shared = links.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key")
-    links = links.join(shared, "key", "left_semi").checkpoint()
-    start = links.groupBy("key").agg(F.min("node").alias("key_label"))
-    labels = links.join(start, "key").groupBy("node").agg(F.min("key_label").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return (nodes.select("node").join(labels, "node", "left")
-                    .select("node", F.coalesce("label", "node").alias("label")))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    lowest = links.groupBy("key").agg(F.min("node").alias("low"))
+    labels = star_components(links.join(lowest, "key").select(F.col("node").alias("a"), F.col("low").alias("b")))
+    return (nodes.select("node").join(labels, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
