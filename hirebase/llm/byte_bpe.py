@@ -22,10 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirebase.llm.common import whole_text
-from hirebase.llm.pieces import PieceCache, space_led_pieces
+from hirebase.llm.pieces import SPLIT_PATTERN, PieceCache, space_led_pieces
 
-# How the vocabularies' texts are split before merging: contractions, words, numbers, signs, white space.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_PAIR = 1 << 62
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirebase.llm.common import stored, whole_text
-from hirebase.llm.pieces import PieceCache, cuts_at_spaces, load_tokenizer, space_led_pieces
+from hirebase.llm.pieces import PieceCache, cuts_at_spaces, encoder, space_led_pieces
 
 WINDOW = 2048
 END_ID = 1
@@ -33,14 +33,11 @@ GROUP_PIECES = 8192  # at most 64 MB of ids in one task's group
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> tuple[PieceCache, PieceCache]:
+def piece_ids(tokenizer_json: str) -> tuple[PieceCache, PieceCache]:
     """Ids of the first piece of a text and of the others, as little-endian 32-bit numbers."""
-    tokenizer = load_tokenizer(tokenizer_json)
-
-    def ids(text: str) -> bytes:
-        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    return PieceCache(ids, 50_000), PieceCache(lambda piece: ids(f" {piece}"))
+    encode = encoder(tokenizer_json)
+    return (PieceCache(lambda piece: array("I", encode(piece)).tobytes(), 50_000),
+            PieceCache(lambda piece: array("I", encode(f" {piece}")).tobytes()))
 
 
 def token_ids(spark, text: Column, tokenizer_json: str, end_id: int = END_ID) -> Column:
@@ -51,7 +48,7 @@ def token_ids(spark, text: Column, tokenizer_json: str, end_id: int = END_ID) ->
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        first, others = encoder(shared.value)
+        first, others = piece_ids(shared.value)
         for batch in batches:
             rows = []
             for value in batch:
@@ -75,8 +72,9 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW) ->
         start.alias("start"),
         F.least(F.lit(window).cast("long"), F.col("doc_tokens") - start).alias("length"),
         F.substr("ids", (start * 4 + 1).cast("int"), F.lit(4 * window)).alias("ids")))
+    # The outer form adds no filter on the pieces, for which texts would be encoded a second time.
     return counted.select("doc_id", "doc_tokens", pieces.alias("pieces")).select(
-        "doc_id", "doc_tokens", F.inline("pieces"))
+        "doc_id", "doc_tokens", F.inline_outer("pieces"))
 
 
 class OpenWindows:

@@ -14,11 +14,14 @@ import json
 import re
 from collections.abc import Callable
 
+import tiktoken
 from tokenizers import Tokenizer
 
 # A space that follows other white space belongs to a run, which is encoded in one go.
 SPACE_AFTER_WHITE_SPACE = tuple(f"{c} " for c in map(chr, range(0x3001)) if c.isspace())
 BEFORE_LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+# How byte-level vocabularies split texts before merging: contractions, words, numbers, signs, white space.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def space_led_pieces(text: str) -> list[str]:
@@ -67,3 +70,40 @@ def load_tokenizer(tokenizer_json: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+
+
+def byte_of_letter() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: itself if printable, else the next from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
+def encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """Token ids of a text as the tokenizers library gives them, without added special tokens.
+
+    tiktoken merges several times faster and gives the same ids if merges are
+    ranked by the ids they make.  It encodes texts of such a vocabulary, but for
+    those beyond the Latin letters, where the libraries' Unicode tables may differ.
+    """
+    tokenizer, model = load_tokenizer(tokenizer_json), json.loads(tokenizer_json)
+
+    def reference(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if not cuts_at_spaces(tokenizer_json) or model["model"].get("ignore_merges"):
+        return reference
+    vocabulary, special = model["model"]["vocab"], {t["content"]: t["id"] for t in model["added_tokens"]}
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["model"]["merges"]]
+    if merged != sorted(merged):
+        return reference
+    letters = byte_of_letter()
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    ordinary = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def ids(text: str) -> list[int]:
+        if text and max(text) > "\u024f" or any(token in text for token in special):
+            return reference(text)
+        return ordinary(text)
+
+    return ids

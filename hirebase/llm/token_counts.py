@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirebase.llm.common import whole_text
-from hirebase.llm.pieces import PieceCache, cuts_at_spaces, load_tokenizer, space_led_pieces
+from hirebase.llm.pieces import PieceCache, cuts_at_spaces, encoder, load_tokenizer, space_led_pieces
 
 
 def frequent_lengths(tokenizer_json: str) -> dict[str, int]:
@@ -43,12 +43,9 @@ class Lengths(dict):
 @functools.lru_cache(maxsize=1)
 def counter(tokenizer_json: str, frequent) -> tuple[PieceCache, Lengths]:
     """Lookups for the first piece of a text and for the others; kept between the tasks of a worker."""
-    tokenizer = load_tokenizer(tokenizer_json)
-
-    def length(text: str) -> int:
-        return len(tokenizer.encode(text, add_special_tokens=False).ids)
-
-    return PieceCache(length, 50_000), Lengths(dict(frequent), PieceCache(lambda piece: length(f" {piece}")))
+    encode = encoder(tokenizer_json)
+    return (PieceCache(lambda piece: len(encode(piece)), 50_000),
+            Lengths(dict(frequent), PieceCache(lambda piece: len(encode(f" {piece}")))))
 
 
 def token_count(spark, text: Column, tokenizer_json: str) -> Column:
