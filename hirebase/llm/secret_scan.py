@@ -82,8 +82,9 @@ def scan(versions: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...]
                               F.lit(False)) for r in rules]
     results = [F.when(new, F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"),
                                     spans(F.col("text"), r).alias("spans"))) for r, new in zip(rules, unseen, strict=True)]
+    # The outer form adds no filter on the results, for which every path's text would be scanned a first time.
     (blobs.select("blob", F.array_compact(F.array(*results)).alias("results"))
-     .select("blob", F.inline("results")).write.mode("append").parquet(ledger))
+     .select("blob", F.inline_outer("results")).where("kind is not null").write.mode("append").parquet(ledger))
 
     current = F.array(*(F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules))
     order = F.array(*(F.lit(r.kind) for r in rules))
