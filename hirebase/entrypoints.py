@@ -310,6 +310,7 @@ def upsert_employees_from_landing(spark: SparkSession, tables: TableLocation,
     itself); by default a new table under the shared checkpoint folder.
     """
     target = target or f"{config.workspace(spark, 'employees-merge')}/employees"
+    upsert_plan.recover_table(spark, target)
     merged = upsert_plan.upsert_employees(read_table(spark, tables, "employees"),
                                           _landed_employees(spark, tables))
     upsert_plan.replace_table(spark, merged, target)
@@ -334,7 +335,8 @@ def employee_identity_clusters(spark: SparkSession, tables: TableLocation) -> Da
     return run(spread_for_cpu(read_table(spark, tables, "employees")))
 
 
-def hires_forecast_next_quarter(spark: SparkSession, tables: TableLocation, window: int = 8) -> DataFrame:
+def hires_forecast_next_quarter(spark: SparkSession, tables: TableLocation,
+                                last_quarter: int | None = None) -> DataFrame:
     from hirebase.plans.forecast import hires_forecast_next_quarter as run
     t = _tables(spark, tables)
-    return run(t["employees"], t["departments"], window)
+    return run(t["employees"], t["departments"], last_quarter)

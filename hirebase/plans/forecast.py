@@ -1,80 +1,65 @@
-"""Next-quarter hires per department, learned from its quarterly history.
+"""Next-quarter hires per department, learned from its whole quarterly history.
 
-Each known department's hires are counted per calendar quarter and zero-filled
-over the last ``window`` quarters up to the last quarter of the data (the
-latest one with a substantial share of hires; starting no earlier than the
-department's first hire).  A
-least-squares line through those points (``regr_slope`` and
-``regr_intercept``) is extended one quarter ahead; a negative value becomes 0.
-A department with a single quarter of history gets that quarter's count.
+The forecast is exponential smoothing: the mean of the department's hires over
+all quarters, each quarter weighing ``DECAY`` times the one after it; a quarter
+without hires counts as 0.  Only quarters with hires need a row for that, so no
+grid of departments and quarters is built.
+
+Beside each forecast stands a test of the method: what it would have said for
+the busiest quarter from the quarters before it, and what that quarter brought.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirebase.operators.joins import checked_broadcast
+from hirebase.operators.joins import join_small
 
-DEFAULT_WINDOW = 8
-# A quarter counts as part of the history when it holds at least this share of
-# the busiest quarter's hires; sparser trailing quarters are stray rows.
-DEFAULT_MIN_SHARE = 0.01
+DECAY = 0.5
 
 
-def quarter_index(ts) -> F.Column:
+def quarter_index(ts) -> Column:
+    """Quarters since year 0."""
     return F.year(ts) * 4 + F.quarter(ts) - 1
 
 
-def hires_forecast_next_quarter(employees: DataFrame, departments: DataFrame, window: int = DEFAULT_WINDOW,
-                                last_quarter: int | None = None, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
-    """Per known department: forecast hires in the quarter after the last one in the data.
+def hires_forecast_next_quarter(employees: DataFrame, departments: DataFrame,
+                                last_quarter: int | None = None, decay: float = DECAY) -> DataFrame:
+    """One row per known department: forecast for the quarter after ``last_quarter``, and the test.
 
-    The last quarter is the latest one holding at least ``min_share`` of the
-    busiest quarter's hires, so a handful of stray future-dated rows does not
-    move the forecast years ahead; ``last_quarter`` (year * 4 + quarter - 1)
-    sets it explicitly.
-    Columns: department_id, department, year, quarter, forecast_hires,
-    last_quarter_hires, history_quarters.
+    ``last_quarter`` (year * 4 + quarter - 1) is the latest quarter with a hire
+    by default.  Columns: department_id, year, quarter, forecast, test_forecast
+    (for the busiest quarter up to ``last_quarter``), test_hires (its hires) and
+    previous_hires (those of the quarter before it).  Hires without a time don't
+    count.  No rows come out when no employee has a hire time.
     """
-    known = (departments.groupBy(F.col("id").alias("department_id"))
-             .agg(F.min("department").alias("department")))
-    # The employee table is read once: hires per raw department id and quarter
-    # (one row per department and quarter) are checkpointed, and both the
-    # cut-off quarter and the per-department series come from them.
-    per_department = (employees.where(F.col("datetime").isNotNull())
-                      .groupBy("department_id", quarter_index(F.col("datetime")).alias("q"))
-                      .agg(F.count(F.lit(1)).alias("hires"))
-                      .checkpoint())
-    counts = per_department.join(checked_broadcast(known.select("department_id")), "department_id", "left_semi")
-    if last_quarter is not None:
-        last = F.lit(last_quarter)
-    else:
-        # two scalar aggregations over the checkpointed counts: the busiest
-        # quarter's hires, then the latest quarter holding enough of them
-        per_quarter = per_department.groupBy("q").agg(F.sum("hires").alias("n"))
-        busiest = per_quarter.agg(F.max("n")).first()[0] or 0
-        cut = per_quarter.where(F.col("n") >= F.lit(busiest * min_share)).agg(F.max("q")).first()[0]
-        last = F.lit(cut)
-    counts = counts.where(F.col("q") <= last)
-    first = counts.groupBy("department_id").agg(F.min("q").alias("first_q"))
-    grid = (known.select("department_id", "department")
-            .withColumn("q", F.explode(F.sequence(last - (window - 1), last)))
-            .join(first, "department_id", "left")
-            .where(F.col("first_q").isNull() | (F.col("q") >= F.col("first_q"))))
-    series = (grid.join(counts, ["department_id", "q"], "left")
-              .withColumn("hires", F.coalesce("hires", F.lit(0)).cast("double")))
-    fit = series.groupBy("department_id", "department").agg(
-        F.regr_slope("hires", "q").alias("slope"),
-        F.regr_intercept("hires", "q").alias("intercept"),
-        F.max_by("hires", "q").alias("last_quarter_hires"),
-        F.count(F.lit(1)).alias("history_quarters"),
-        F.max("q").alias("last_q"))
-    nxt = F.col("last_q") + 1
-    linear = F.col("intercept") + F.col("slope") * nxt
-    forecast = F.greatest(F.lit(0.0), F.coalesce(linear, F.col("last_quarter_hires")))
-    return (fit.select("department_id", "department",
-                       F.floor(nxt / 4).cast("int").alias("year"), (nxt % 4 + 1).cast("int").alias("quarter"),
-                       forecast.alias("forecast_hires"), F.col("last_quarter_hires").cast("long"),
-                       "history_quarters")
+    counts = (employees.where("datetime is not null")
+              .groupBy("department_id", quarter_index(F.col("datetime")).alias("q"))
+              .agg(F.count(F.lit(1)).alias("hires")).checkpoint())
+    first, latest = counts.agg(F.min("q"), F.max("q")).first()
+    known = departments.where("id is not null").select(F.col("id").alias("department_id")).distinct()
+    if first is None:
+        first = latest = last_quarter or 0
+        known = known.limit(0)
+    last = latest if last_quarter is None else last_quarter
+    busiest = (counts.where(F.col("q") <= last).groupBy("q").agg(F.sum("hires").alias("n"))
+               .orderBy(F.desc("n"), "q").select("q").first())
+    tested = busiest.q if busiest else last
+
+    def smoothed(end: int) -> Column:
+        """Weighted mean of the hires from the first quarter of the data to ``end``."""
+        weights = (1 - decay ** (end - first + 1)) / (1 - decay) if end >= first else 1.0
+        recent = F.when(F.col("q") <= end, F.col("hires") * F.pow(F.lit(decay), F.lit(end) - F.col("q")))
+        return F.coalesce(F.sum(recent), F.lit(0.0)) / weights
+
+    def hires_in(quarter: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("q") == quarter, F.col("hires"))), F.lit(0)).cast("long")
+
+    fitted = counts.groupBy("department_id").agg(
+        smoothed(last).alias("forecast"), smoothed(tested - 1).alias("test_forecast"),
+        hires_in(tested).alias("test_hires"), hires_in(tested - 1).alias("previous_hires"))
+    return (join_small(known, fitted, "department_id", "left")
+            .select("department_id", F.lit((last + 1) // 4).alias("year"), F.lit((last + 1) % 4 + 1).alias("quarter"),
+                    *(F.coalesce(c, F.lit(0)).alias(c) for c in ("forecast", "test_forecast", "test_hires", "previous_hires")))
             .orderBy("department_id"))

@@ -12,27 +12,16 @@ A *batch* is one delivery of files (``batch_id``).  The migration
    lines of every batch with their table, raw text and first blank field;
 4. records each judged batch in a ledger.
 
-Storage layout under a target folder ``T``::
-
-    T/employees/load_run=<run>/...    appended rows plus their batch_id and line_no
-    T/departments/load_run=<run>/...
-    T/jobs/load_run=<run>/...
-    T/load_rejects/load_run=<run>/... set-aside lines
-    T/load_ledger/load_run=<run>/...  ledger: one row per batch and file, written last
-
-Every run appends under its own ``load_run`` partition and the ledger is
-written only after all data of the run has been committed.  Readers see a row
-only when its (run, batch) pair is in the ledger, so a batch appears whole or
-not at all.  A run that stops part-way leaves rows nobody sees; the restart
-skips batches already in the ledger and writes the rest under a new run, so
-no batch is ever appended twice or in part, and no data is overwritten.
+Rows are stored under the run that appended them and are seen only once the run
+is committed, in one step (``sources.loads``).  A run that stops part-way leaves
+rows nobody sees; the restart judges the batches without a committed run again,
+so no batch is ever appended twice or in part, and no data is overwritten.  When
+more lines of a batch land after it was judged, the whole batch is judged again
+and its new run takes the place of the old one.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +31,10 @@ from hirebase.functions import join_fields
 from hirebase.operators.classify import MALFORMED, REJECTED, VALID, bind_rows, classify_lines
 from hirebase.operators.joins import checked_broadcast
 from hirebase.schemas import HIRING_TABLES, TableSpec
-from hirebase.sources import fs
+from hirebase.sources import loads
+from hirebase.sources.loads import ledger, loaded_rows
 
 LOADED, ABORTED = "loaded", "aborted"
-RUN_COLUMN = "load_run"
 LINEAGE = ["batch_id", "line_no"]
 
 REJECTS_SCHEMA = T.StructType([
@@ -63,7 +52,6 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("rejected", T.LongType()),
     T.StructField("status", T.StringType()),
 ])
-LEDGER_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [T.StructField("committed_at", T.TimestampType())])
 
 BLANK_FIELD = "blank field"
 MALFORMED_LINE = "malformed"
@@ -172,44 +160,9 @@ def plan_migration(landing: DataFrame, on_malformed: str = "abort") -> Migration
 
 # --------------------------------------------------------------------------- storage
 
-def _run_id() -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"run-{stamp}-{uuid.uuid4().hex[:12]}"
-
-
-def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField(RUN_COLUMN, T.StringType())])
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
-
-
-def ledger(spark: SparkSession, target: str) -> DataFrame:
-    """All ledger rows of a target: batch, file, counts, status, run and commit time."""
-    return _read_partitioned(spark, f"{target}/load_ledger", LEDGER_SCHEMA)
-
-
-def _committed(spark: SparkSession, target: str, rows: DataFrame) -> DataFrame:
-    runs = ledger(spark, target).select(RUN_COLUMN, "batch_id").distinct()
-    return rows.join(checked_broadcast(runs), [RUN_COLUMN, "batch_id"], "left_semi")
-
-
-def _row_schema(spec: TableSpec) -> T.StructType:
-    return T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.LongType())]
-                        + spec.loaded.fields)
-
-
-def loaded_rows(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """Rows the migration has committed to one table, with batch_id and line_no."""
-    spec = HIRING_TABLES[table]
-    rows = _read_partitioned(spark, f"{target}/{table}", _row_schema(spec))
-    return _committed(spark, target, rows).drop(RUN_COLUMN)
-
-
 def stored_rejects(spark: SparkSession, target: str) -> DataFrame:
     """Set-aside lines of all committed batches."""
-    rows = _read_partitioned(spark, f"{target}/load_rejects", REJECTS_SCHEMA)
-    return _committed(spark, target, rows).drop(RUN_COLUMN)
+    return loads.committed(spark, target, loads.read_runs(spark, f"{target}/load_rejects", REJECTS_SCHEMA))
 
 
 def migration_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -217,11 +170,6 @@ def migration_summary(spark: SparkSession, target: str) -> DataFrame:
     return ledger(spark, target).select(*SUMMARY_SCHEMA.fieldNames())
 
 
-def _append(df: DataFrame, path: str, run_id: str) -> None:
-    (df.withColumn(RUN_COLUMN, F.lit(run_id))
-       .write.mode("append").partitionBy(RUN_COLUMN).parquet(path))
-
-
 # Derived outputs a run may write next to its rows: name -> function of the
 # plan's appended employee rows (with landed_at) giving rows keyed by batch_id.
 # They become visible with the run's batches, so views kept from them count
@@ -234,29 +182,34 @@ def write_run_data(plan: MigrationPlan, target: str, run_id: str,
                    derived: DerivedOutputs | None = None) -> None:
     """Append the rows and set-aside lines of a plan under ``run_id`` (invisible until committed)."""
     for name in tables:
-        _append(plan.rows(HIRING_TABLES[name]), f"{target}/{name}", run_id)
-    _append(plan.rejects(), f"{target}/load_rejects", run_id)
+        loads.append(plan.rows(HIRING_TABLES[name]), f"{target}/{name}", run_id)
+    loads.append(plan.rejects(), f"{target}/load_rejects", run_id)
     if derived:
         hires = plan.rows(HIRING_TABLES["employees"], keep=["batch_id", "line_no", "landed_at"])
         for name, build in derived.items():
-            _append(build(hires), f"{target}/load_views/{name}", run_id)
+            loads.append(build(hires), f"{target}/load_views/{name}", run_id)
 
 
 def derived_rows(spark: SparkSession, target: str, name: str, schema: T.StructType) -> DataFrame:
     """Committed rows of one derived output (see ``write_run_data``)."""
-    rows = _read_partitioned(spark, f"{target}/load_views/{name}", schema)
-    return _committed(spark, target, rows).drop(RUN_COLUMN)
+    return loads.committed(spark, target, loads.read_runs(spark, f"{target}/load_views/{name}", schema), "employees")
 
 
 def commit_run(plan: MigrationPlan, target: str, run_id: str) -> None:
-    """Record the plan's batches in the ledger, making their rows visible."""
-    _append(plan.summary().withColumn("committed_at", F.current_timestamp()), f"{target}/load_ledger", run_id)
+    """Record the plan's batches in the ledger and make the run visible."""
+    lines = plan.classified.groupBy("batch_id", "table_name").agg(F.count(F.lit(1)).alias("lines"))
+    rows = plan.summary().join(lines, ["batch_id", "table_name"])
+    loads.append(rows.withColumn("committed_at", F.current_timestamp()), f"{target}/load_ledger", run_id)
+    loads.commit(lines.sparkSession, target, run_id)
 
 
 def pending_lines(spark: SparkSession, landing: DataFrame, target: str) -> DataFrame:
-    """Landed lines of batches the target's ledger does not hold yet."""
-    done = ledger(spark, target).select("batch_id").distinct()
-    return landing.join(checked_broadcast(done), "batch_id", "left_anti")
+    """Lines of the batches that have no committed run, or have more lines now than that run judged."""
+    judged = loads.judged_lines(spark, target).withColumnRenamed("lines", "judged")
+    landed = landing.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
+    pending = (landed.join(judged, "batch_id", "left").where("judged is null or lines > judged")
+               .select("batch_id").checkpoint())
+    return landing.join(checked_broadcast(pending), "batch_id", "left_semi")
 
 
 def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None,
@@ -267,8 +220,8 @@ def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None,
     line, landed_at).  ``batches`` optionally restricts the run to some batch
     ids; ``derived`` names extra outputs written with the run's rows;
     ``on_malformed="reject"`` sets malformed lines aside instead of refusing
-    their batch.  Batches already in the ledger are skipped, so running again, or
-    after a stop, appends nothing twice.  Returns the committed summary rows
+    their batch.  Batches already judged with all their lines are skipped, so running
+    again, or after a stop, appends nothing twice.  Returns the committed summary rows
     of the landing's batches: batch_id, table_name, loaded, rejected, status.
     """
     if batches is not None:
@@ -278,7 +231,7 @@ def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None,
     try:
         plan = MigrationPlan(classified, on_malformed)
         if not classified.isEmpty():
-            run_id = _run_id()
+            run_id = loads.new_run_id()
             write_run_data(plan, target, run_id, derived=derived)
             commit_run(plan, target, run_id)
     finally:
@@ -312,8 +265,4 @@ def tables_after_load(tables: dict[str, DataFrame], plan: MigrationPlan) -> dict
 
 def committed_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The committed content of a migration target's tables, with stored column types."""
-    out = {}
-    for name, spec in HIRING_TABLES.items():
-        rows = loaded_rows(spark, target, name)
-        out[name] = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.stored.fields])
-    return out
+    return {name: loads.stored_rows(spark, target, name) for name in HIRING_TABLES}

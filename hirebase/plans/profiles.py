@@ -59,8 +59,8 @@ def hiring_yoy_growth(employees: DataFrame) -> DataFrame:
 def department_hiring_rank(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Dense rank of each known department by hires within each year."""
     counts = (year_hires(employees, None)
-              .join(_known_ids(departments, "department_id"), "department_id", "left_semi")
-              .groupBy("year", "department_id").agg(F.count(F.lit(1)).alias("hires")))
+              .groupBy("year", "department_id").agg(F.count(F.lit(1)).alias("hires"))
+              .join(_known_ids(departments, "department_id"), "department_id", "left_semi"))
     by_year = Window.partitionBy("year").orderBy(F.desc("hires"))
     return (counts.select(F.col("year").cast("int").alias("year"), "department_id", "hires",
                           F.dense_rank().over(by_year).cast("int").alias("rank"))
@@ -71,9 +71,9 @@ def top_jobs_per_department(employees: DataFrame, departments: DataFrame, jobs:
                             year: int = 2021, top: int = 3) -> DataFrame:
     """The ``top`` most-hired jobs of each known department in ``year``, ties kept."""
     counts = (employees.where(in_year(F.col("datetime"), year))
+              .groupBy("department_id", "job_id").agg(F.count(F.lit(1)).alias("hires"))
               .join(_known_ids(departments, "department_id"), "department_id", "left_semi")
-              .join(_known_ids(jobs, "job_id"), "job_id", "left_semi")
-              .groupBy("department_id", "job_id").agg(F.count(F.lit(1)).alias("hires")))
+              .join(_known_ids(jobs, "job_id"), "job_id", "left_semi"))
     by_department = Window.partitionBy("department_id").orderBy(F.desc("hires"))
     ranked = counts.withColumn("rank", F.rank().over(by_department).cast("int"))
     return ranked.where(F.col("rank") <= top).orderBy("department_id", "rank", "job_id")

@@ -2,7 +2,8 @@
 
 Tables are emptied one after another in the order jobs, departments,
 employees; the reset is not atomic across them, and repeating it is harmless.
-Only the three hiring tables can be named.
+Only the three hiring tables can be named.  In the target of a migration the
+rows of a table become void; the same delivery can then be loaded again.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hirebase.schemas import spec
-from hirebase.sources import fs
-from hirebase.sources.tables import TableLocation, table_path
+from hirebase.sources import fs, loads
+from hirebase.sources.tables import TableLocation, read_table, table_path
 
 RESET_ORDER = ("jobs", "departments", "employees")
 
@@ -43,6 +44,9 @@ def _empty(spark: SparkSession, location: TableLocation, name: str) -> None:
             empty = spark.createDataFrame([], spark.table(table).schema)
             empty.write.insertInto(table, overwrite=True)
         return
+    if loads.is_target(spark, location):
+        loads.void_table(spark, location.rstrip("/"), name)
+        return
     path = table_path(spark, location, name)
     entries = _data_entries(spark, path)
     if not entries:
@@ -51,8 +55,6 @@ def _empty(spark: SparkSession, location: TableLocation, name: str) -> None:
     partitions = sorted({e.split("=", 1)[0] for e in entries if "=" in e})
     writer = spark.createDataFrame([], schema).write.mode("overwrite")
     if partitions:
-        # a partitioned table (such as a migration target) keeps its layout; its
-        # column types stay defined by the job that writes it
         writer = writer.partitionBy(*partitions)
     writer.parquet(path)
 
@@ -60,6 +62,8 @@ def _empty(spark: SparkSession, location: TableLocation, name: str) -> None:
 def _count(spark: SparkSession, location: TableLocation, name: str) -> int:
     if isinstance(location, str) and location.startswith("catalog:"):
         return spark.table(_catalog_name(location, name)).count()
+    if loads.is_target(spark, location):
+        return read_table(spark, location, name).count()
     path = table_path(spark, location, name)
     if not _data_entries(spark, path):
         return 0

@@ -22,8 +22,10 @@ MEDIAN_ACCURACY = 10_000
 
 def approx_distinct_names_per_department(employees: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated number of distinct non-null names per department id (NULL id one group)."""
+    # The sketch skips empty strings; with a character before it, an empty name counts like any other.
+    name = F.concat(F.lit("="), F.col("name"))
     return (employees.groupBy("department_id")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("name"), lg_k)).alias("distinct_names"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(name, lg_k)).alias("distinct_names"))
             .orderBy(F.col("department_id").asc_nulls_first()))
 
 

@@ -31,6 +31,7 @@ def upsert_employees(employees: DataFrame, landed: DataFrame) -> DataFrame:
     latest = _latest_per_id(landed).select(
         F.col("id").cast("long").alias("id"), "name", "datetime",
         F.col("department_id").cast("long").alias("department_id"), F.col("job_id").cast("long").alias("job_id"))
+    latest = latest.checkpoint()  # read twice below; the landed lines are parsed once
     kept = employees.join(latest.select("id"), "id", "left_anti")
     return kept.select("id", *VALUE_COLUMNS).unionByName(latest)
 
@@ -125,12 +126,28 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:
     The new rows are first written to a sibling folder; only when that write
     has succeeded is the old folder moved aside (to ``<path>.replaced-<run>``,
     which is returned) and the new one moved into place.  A failed write leaves
-    the table as it was.
+    the table as it was, and so does a failed move: the old folder is moved back.
     """
+    recover_table(spark, path)
     run = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     staged, aside = f"{path}.staged-{run}", f"{path}.replaced-{run}"
     df.write.mode("errorifexists").parquet(staged)
     if fs.exists(spark, path):
         fs.rename(spark, path, aside)
-    fs.rename(spark, staged, path)
+    try:
+        fs.rename(spark, staged, path)
+    except Exception:
+        if fs.exists(spark, aside) and not fs.exists(spark, path):
+            fs.rename(spark, aside, path)
+        raise
     return aside
+
+
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Put a table back that a replacement moved aside and then stopped; others are left alone."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if fs.exists(spark, path):
+        return
+    aside = [child for child in fs.list_children(spark, folder or "/") if child.startswith(f"{name}.replaced-")]
+    if aside:
+        fs.rename(spark, f"{folder}/{aside[-1]}", path)

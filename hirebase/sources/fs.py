@@ -34,3 +34,9 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
     dst, _ = _path(spark, destination)
     if not fs.rename(src, dst):
         raise OSError(f"could not move {source} to {destination}")
+
+
+def create_empty(spark: SparkSession, location: str) -> None:
+    """Create an empty file, with the folders above it; it either exists afterwards or not."""
+    path, fs = _path(spark, location)
+    fs.create(path, False).close()

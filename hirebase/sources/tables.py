@@ -3,8 +3,8 @@
 A *table location* is either a folder holding one Parquet table per hiring
 table (``<folder>/<name>.parquet`` or ``<folder>/<name>``), a mapping from
 table name to path, or ``catalog:<database>`` for tables in the session
-catalog.  Tables are read with their stored schema; the migration's own
-bookkeeping column (``load_run``) never reaches a caller.
+catalog.  Tables are read with their stored schema.  The folder may also be the
+target of a migration; then only committed rows are read.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from hirebase.schemas import HIRING_TABLES, spec
-from hirebase.sources import fs
+from hirebase.sources import fs, loads
 
 TableLocation = str | Mapping[str, str]
 
@@ -32,6 +32,8 @@ def table_path(spark: SparkSession, location: TableLocation, name: str) -> str:
 
 def read_table(spark: SparkSession, location: TableLocation, name: str) -> DataFrame:
     """One table of a table location, with its stored columns only."""
+    if name in HIRING_TABLES and loads.is_target(spark, location):
+        return loads.stored_rows(spark, location.rstrip("/"), name)
     if isinstance(location, str) and location.startswith("catalog:"):
         database = location.split(":", 1)[1]
         df = spark.table(f"{database}.{name}" if database else name)

@@ -9,8 +9,10 @@ micro-batch
    earlier than the latest instant seen, since files stream in landing order
    and all lines of a file share its instant (a one-row-per-batch index of
    the staged epochs answers this without reading staged lines);
-3. migrates those batches with ``plans.migrate.migrate``, whose ledger skips
-   batches already committed, so re-running an epoch appends nothing twice.
+3. migrates those batches with ``plans.migrate.migrate``, which skips batches
+   already judged with all their lines, so re-running an epoch appends nothing
+   twice.  A file that lands after its batch was judged makes the whole batch be
+   judged again, with all its staged lines.
 
 The stream's own checkpoint records which input files each epoch consumed, so
 a restart resumes without loss.  ``finish`` judges the batches still waiting
@@ -33,7 +35,7 @@ from hirebase.operators.joins import checked_broadcast
 from hirebase.operators.partitioning import spread_for_cpu
 from hirebase.plans import migrate as migrate_plan
 from hirebase.schemas import LANDING_LINES
-from hirebase.sources import fs
+from hirebase.sources import fs, loads
 
 STAGED = "staged_lines"
 STAGED_INDEX = "staged_index"
@@ -41,6 +43,7 @@ STAGED_INDEX = "staged_index"
 INDEX_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("landed", T.TimestampType()),
+    T.StructField("lines", T.LongType()),
     T.StructField("epoch", T.LongType()),
 ])
 
@@ -65,49 +68,53 @@ def stage(lines: DataFrame, target: str, epoch_id: int) -> None:
     folder = f"{target}/{STAGED}/epoch={epoch_id}"
     lines.write.mode("overwrite").parquet(folder)
     (spark.read.schema(LANDING_LINES).parquet(folder)
-     .groupBy("batch_id").agg(F.max("landed_at").alias("landed"))
+     .groupBy("batch_id").agg(F.max("landed_at").alias("landed"), F.count(F.lit(1)).alias("lines"))
      .withColumn("epoch", F.lit(epoch_id).cast("long"))
      .write.mode("overwrite").parquet(f"{target}/{STAGED_INDEX}/epoch={epoch_id}"))
 
 
 def staged_index(spark: SparkSession, target: str) -> DataFrame:
-    """(batch_id, landed, epoch) of every staged batch and the epochs that hold its lines."""
+    """(batch_id, landed, lines, epoch) of every staged batch and the epochs that hold its lines."""
     path = f"{target}/{STAGED_INDEX}"
     if not fs.exists(spark, path):
         return spark.createDataFrame([], INDEX_SCHEMA)
     return spark.read.schema(INDEX_SCHEMA).parquet(path)
 
 
-def judge_complete_batches(spark: SparkSession, target: str, derived=None, everything: bool = False) -> None:
+def judge_complete_batches(spark: SparkSession, target: str, derived=None, everything: bool = False,
+                           after_load=None) -> None:
     """Migrate the staged batches that are complete (all of them when ``everything``).
 
     Only the index (one row per batch and epoch) is scanned to find them, and
-    only the epochs holding their lines are read.
+    only the epochs holding their lines are read.  ``after_load`` is called with
+    the target after each migration, to refresh reports that follow the loads.
     """
     index = staged_index(spark, target)
-    done = migrate_plan.ledger(spark, target).select("batch_id").distinct()
-    pending = index.join(checked_broadcast(done), "batch_id", "left_anti")
-    batches = pending.groupBy("batch_id").agg(F.max("landed").alias("landed"))
+    judged = loads.judged_lines(spark, target).withColumnRenamed("lines", "judged")
+    batches = (index.groupBy("batch_id").agg(F.max("landed").alias("landed"), F.sum("lines").alias("lines"))
+               .join(judged, "batch_id", "left").where("judged is null or lines > judged"))
     if not everything:
         latest = index.agg(F.max("landed").alias("latest"))
         batches = batches.join(latest, F.col("landed") < F.col("latest"))
-    complete = batches.select("batch_id")
-    epochs = sorted(r.epoch for r in pending.join(complete, "batch_id", "left_semi")
+    complete = batches.select("batch_id").checkpoint()
+    epochs = sorted(r.epoch for r in index.join(complete, "batch_id", "left_semi")
                     .select("epoch").distinct().collect())
     if not epochs:
         return
     staged = spark.read.schema(LANDING_LINES).parquet(*[f"{target}/{STAGED}/epoch={e}" for e in epochs])
     lines = spread_for_cpu(staged).join(checked_broadcast(complete), "batch_id", "left_semi")
     migrate_plan.migrate(spark, lines, target, derived=derived)
+    if after_load:
+        after_load(target)
 
 
 def start(landing_stream: DataFrame, target: str, checkpoint: str, derived=None,
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+          available_now: bool = True, processing_time: str | None = None, after_load=None) -> StreamingQuery:
     """Start the streaming migration of ``landing_stream`` into ``target``."""
 
     def each_batch(lines: DataFrame, epoch_id: int) -> None:
         stage(lines, target, epoch_id)
-        judge_complete_batches(lines.sparkSession, target, derived)
+        judge_complete_batches(lines.sparkSession, target, derived, after_load=after_load)
 
     writer = landing_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -117,7 +124,7 @@ def start(landing_stream: DataFrame, target: str, checkpoint: str, derived=None,
     return writer.start()
 
 
-def finish(spark: SparkSession, target: str, derived=None) -> DataFrame:
+def finish(spark: SparkSession, target: str, derived=None, after_load=None) -> DataFrame:
     """Judge every staged batch still waiting (input known complete); return the summary."""
-    judge_complete_batches(spark, target, derived, everything=True)
+    judge_complete_batches(spark, target, derived, everything=True, after_load=after_load)
     return migrate_plan.migration_summary(spark, target)

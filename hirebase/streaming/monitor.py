@@ -1,8 +1,8 @@
 """Landed, set-aside and malformed lines per file type and landing hour, as lines stream in.
 
 Classification is per line (stateless); counting is a streaming aggregation
-over one-hour event-time windows of ``landed_at``.  The watermark lets Spark
-drop the state of hours that can no longer change.  Each micro-batch writes
+over one-hour windows of ``landed_at``.  The state is one row per file type and
+hour, so it is kept for good, and lines count however late they land.  Each micro-batch writes
 the rows it updated under ``<output>/epoch=<id>`` (a re-run epoch replaces its
 folder), and the current result is the latest row of every key.
 
@@ -28,8 +28,8 @@ KEY = ["object_name", "hour"]
 COUNTS = ["lines", "rejected", "malformed"]
 
 
-def hourly_counts(lines: DataFrame, watermark: str = "1 day") -> DataFrame:
-    classified = classify_lines(lines).withWatermark("landed_at", watermark)
+def hourly_counts(lines: DataFrame) -> DataFrame:
+    classified = classify_lines(lines)
     return (classified.groupBy("object_name", F.window("landed_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.col("status") == REJECTED).alias("rejected"),
@@ -37,12 +37,11 @@ def hourly_counts(lines: DataFrame, watermark: str = "1 day") -> DataFrame:
             .select("object_name", F.col("w.start").alias("hour"), "lines", "rejected", "malformed"))
 
 
-def start(landing_stream: DataFrame, output: str, checkpoint: str, watermark: str = "1 day",
-          available_now: bool = True) -> StreamingQuery:
+def start(landing_stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def each_batch(updates: DataFrame, epoch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
 
-    writer = (hourly_counts(landing_stream, watermark).writeStream.outputMode("update")
+    writer = (hourly_counts(landing_stream).writeStream.outputMode("update")
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

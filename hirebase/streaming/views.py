@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from hirebase.functions import epoch_micros
 from hirebase.plans import migrate as migrate_plan
 from hirebase.plans import reports
+from hirebase.sources import fs, loads
 
 QUARTERLY = "quarterly_counts"
 DAILY = "daily_hires"
@@ -81,6 +82,20 @@ def quarterly_report(spark: SparkSession, target: str, departments: DataFrame, j
         F.col("department").asc_nulls_first(), F.col("job").asc_nulls_first())
 
 
+def store_quarterly_report(spark: SparkSession, target: str, departments: DataFrame, jobs: DataFrame,
+                           year: int = 2021) -> None:
+    """Write the quarterly report as of the loads so far; the newest complete one counts."""
+    quarterly_report(spark, target, departments, jobs, year).write.parquet(f"{target}/load_reports/{loads.new_run_id()}")
+
+
+def stored_quarterly_report(spark: SparkSession, target: str) -> DataFrame:
+    """The newest quarterly report that was stored completely."""
+    folder = f"{target}/load_reports"
+    complete = [name for name in fs.list_children(spark, folder) if fs.exists(spark, f"{folder}/{name}/_SUCCESS")]
+    return spark.read.parquet(f"{folder}/{complete[-1]}").orderBy(
+        F.col("department").asc_nulls_first(), F.col("job").asc_nulls_first())
+
+
 def daily_hires_with_lateness(spark: SparkSession, target: str) -> DataFrame:
     rows = migrate_plan.derived_rows(spark, target, DAILY, DAILY_SCHEMA)
     return (rows.groupBy("day", "department_id")

@@ -91,47 +91,59 @@ def test_identity_clusters_match_union_find(spark, data_dir):
     assert got == _union_find_clusters(_employees(folder))
 
 
-def test_forecast_follows_a_linear_history_and_holds_out_well(spark):
-    # Made-up history: department 1 grows by 10 hires a quarter, department 2 is flat.
+def test_forecast_and_its_test_on_a_hand_worked_history(spark):
+    # Made-up history: department 1 hires 10, 20, 40 in three quarters, department 2 has 5 in the first.
     rows, n = [], 0
-    for k, q in enumerate(range(2019 * 4, 2021 * 4)):
-        year, quarter = divmod(q, 4)
-        for dep, count in ((1, 10 * (k + 1)), (2, 5)):
-            for _ in range(count):
-                n += 1
-                rows.append((n, "x", dt.datetime(year, 3 * quarter + 1, 15), dep, 1))
-    employees = spark.createDataFrame(rows, "id long, name string, datetime timestamp_ntz, department_id long, "
-                                            "job_id long")
-    departments = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "id long, department string")
-    got = {r.department_id: r for r in hires_forecast_next_quarter(employees, departments).collect()}
-    assert (got[1].year, got[1].quarter) == (2021, 1)
-    assert got[1].forecast_hires == pytest.approx(90.0)
-    assert got[2].forecast_hires == pytest.approx(5.0)
-    assert got[3].forecast_hires == 0.0
-    held = {r.department_id: r.forecast_hires for r in hires_forecast_next_quarter(
-        employees.where("datetime < TIMESTAMP_NTZ'2020-10-01'"), departments).collect()}
-    assert held[1] == pytest.approx(80.0) and held[2] == pytest.approx(5.0)
-
-
-def test_forecast_ignores_a_few_stray_future_rows(spark):
-    # Made-up history: 200 hires a quarter through 2021, plus one stray row dated 2031
-    # (under 1% of the busiest quarter).
-    rows, n = [], 0
-    for q in range(2020 * 4, 2022 * 4):
-        year, quarter = divmod(q, 4)
-        for _ in range(200):
+    for month, department, hires in ((1, 1, 10), (4, 1, 20), (7, 1, 40), (1, 2, 5)):
+        for _ in range(hires):
             n += 1
-            rows.append((n, "x", dt.datetime(year, 3 * quarter + 1, 15), 1, 1))
-    rows.append((n + 1, "y", dt.datetime(2031, 5, 1), 1, 1))
-    employees = spark.createDataFrame(rows, "id long, name string, datetime timestamp_ntz, department_id long, "
-                                            "job_id long")
-    departments = spark.createDataFrame([(1, "A")], "id long, department string")
-    got = hires_forecast_next_quarter(employees, departments).first()
-    assert (got.year, got.quarter) == (2022, 1)
-    assert got.forecast_hires == pytest.approx(200.0)
-    # with no share threshold the stray row sets the last quarter
-    loose = hires_forecast_next_quarter(employees, departments, min_share=0.0).first()
-    assert (loose.year, loose.quarter) == (2031, 3)
+            rows.append((n, "x", dt.datetime(2020, month, 15), department, 1))
+    rows.append((n + 1, "no time", None, 1, 1))
+    employees = spark.createDataFrame(rows, "id long, name string, datetime timestamp_ntz, department_id long, job_id long")
+    departments = spark.createDataFrame([(1, "A"), (1, "A"), (2, "B"), (3, "C")], "id long, department string")
+    got = {r.department_id: r for r in hires_forecast_next_quarter(employees, departments).collect()}
+    assert {(r.year, r.quarter) for r in got.values()} == {(2020, 4)} and set(got) == {1, 2, 3}
+    assert got[1].forecast == pytest.approx((40 + 20 / 2 + 10 / 4) / 1.75)
+    assert got[2].forecast == pytest.approx(5 / 4 / 1.75) and got[3].forecast == 0
+    assert (got[1].test_hires, got[1].previous_hires) == (40, 20)
+    assert got[1].test_forecast == pytest.approx((20 + 10 / 2) / 1.5)
+    # the forecast made just before the busiest quarter is the tested one
+    earlier = hires_forecast_next_quarter(employees, departments, last_quarter=2020 * 4 + 1).collect()
+    assert {r.department_id: r.forecast for r in earlier} == {k: r.test_forecast for k, r in got.items()}
+    assert hires_forecast_next_quarter(employees.limit(0), departments).count() == 0
+
+
+def test_forecast_is_near_a_held_out_quarter(spark, data_dir):
+    from hirebase import entrypoints
+    rows = entrypoints.hires_forecast_next_quarter(spark, f"{data_dir}/sf0.01").collect()
+    error = sum(abs(r.test_forecast - r.test_hires) for r in rows) / len(rows)
+    naive = sum(abs(r.previous_hires - r.test_hires) for r in rows) / len(rows)
+    assert error <= 2 * naive + 1
+
+
+def test_approximate_names_count_an_empty_one(spark):
+    from hirebase.plans.sketches import approx_distinct_names_per_department
+    rows = spark.createDataFrame([("", 1), ("a", 1), ("b", 1), ("b", 1), (None, 1)], "name string, department_id long")
+    assert approx_distinct_names_per_department(rows).first().distinct_names == 3
+
+
+def test_a_long_chain_is_one_component(spark):
+    from hirebase.operators.components import min_label_components
+    nodes = spark.range(301).withColumnRenamed("id", "node")
+    links = nodes.where("node < 300").selectExpr("node as key", "explode(array(node, node + 1)) as node")
+    labels = min_label_components(nodes, links.select("node", "key")).collect()
+    assert len(labels) == 301 and {r.label for r in labels} == {0}
+
+
+def test_versions_carry_their_validity(spark):
+    from hirebase.plans.upsert import employee_change_history
+    rows = [(1, "A", 1, 1), (1, "A", 2, 1), (1, "B", 3, 1), (1, "A", 4, 1)]  # made-up landings of one id
+    landed = spark.createDataFrame(rows, "id long, name string, batch_id long, line_no long").selectExpr(
+        "id", "name", "TIMESTAMP_NTZ'2021-01-01 00:00:00' datetime", "1L department_id", "1L job_id",
+        "timestamp_seconds(batch_id) landed_at", "batch_id", "line_no")
+    got = [(r.name, r.valid_from.second, r.valid_to and r.valid_to.second, r.is_current)
+           for r in employee_change_history(landed).orderBy("version_no").collect()]
+    assert got == [("A", 1, 3, False), ("B", 3, 4, False), ("A", 4, None, True)]
 
 
 def test_redelivered_batches_exact(spark):

@@ -11,6 +11,7 @@ from hirebase.plans.migrate import loaded_rows, migrate
 from hirebase.plans.reset import reset
 from hirebase.plans.upsert import replace_table
 from hirebase.sources.landing import read_landing_files
+from hirebase.sources.tables import read_table
 from tests import golden
 from tests.conftest import rows_of
 
@@ -24,9 +25,10 @@ def test_reset_of_a_migration_target_and_reload(spark, scratch):
     again = {(r.table_name, r.rows_before, r.rows_after) for r in reset(spark, target).collect()}
     assert again == {("jobs", 0, 0), ("departments", 0, 0), ("employees", 0, 0)}
     assert loaded_rows(spark, target, "employees").count() == 0
-    # the ledger still records the delivery, so loading it again appends nothing
+    assert read_table(spark, target, "employees").dtypes == [
+        ("id", "bigint"), ("name", "string"), ("datetime", "timestamp_ntz"), ("department_id", "bigint"), ("job_id", "bigint")]
     migrate(spark, landing, target)
-    assert loaded_rows(spark, target, "employees").count() == 0
+    assert [read_table(spark, target, t).count() for t in ("employees", "departments", "jobs")] == [13, 5, 3]
 
 
 def test_reset_refuses_other_tables(spark, scratch):
@@ -74,3 +76,41 @@ def test_refused_backup_keeps_previous_backup(spark, scratch):
     assert backup_plan.read_backup(spark, first, "departments").collect() == good["departments"].collect()
     with pytest.raises(ValueError):
         backup_plan.backup(spark, good, root, names=("employees", "landing_lines"))
+
+
+def test_table_is_put_back_when_the_second_move_fails(spark, scratch, monkeypatch):
+    from hirebase.sources import fs
+    table, move = os.path.join(scratch, "t"), fs.rename
+    spark.range(5).write.parquet(table)
+
+    def failing(session, source, destination):
+        if ".staged-" in source:
+            raise OSError("made-up failure")
+        move(session, source, destination)
+
+    monkeypatch.setattr(fs, "rename", failing)
+    with pytest.raises(OSError):
+        replace_table(spark, spark.range(9), table)
+    assert spark.read.parquet(table).count() == 5
+
+
+def test_table_missing_after_a_stop_is_recovered(spark, scratch):
+    from hirebase.plans.upsert import recover_table
+    table = os.path.join(scratch, "t")
+    spark.range(5).write.parquet(f"{table}.replaced-20210101T000000-00000000")
+    recover_table(spark, table)
+    assert spark.read.parquet(table).count() == 5
+
+
+def test_reports_on_a_target_ignore_a_stopped_run(spark, scratch):
+    from hirebase.plans.migrate import plan_migration, write_run_data
+    landing = read_landing_files(spark, golden.write_delivery(os.path.join(scratch, "landing")))
+    clean, stopped = os.path.join(scratch, "clean"), os.path.join(scratch, "stopped")
+    migrate(spark, landing, clean)
+    write_run_data(plan_migration(landing), stopped, "run-stopped")
+    migrate(spark, landing, stopped)
+    for report in (E.hires_per_year, E.quarterly_hires_all_years, E.departments_above_average_all_years):
+        assert rows_of(report(spark, stopped)) == rows_of(report(spark, clean))
+    copies = [backup_plan.backup(spark, E.read_hiring_tables(spark, t), os.path.join(scratch, "b"))[0] for t in (stopped, clean)]
+    assert rows_of(backup_plan.read_backup(spark, copies[0], "employees")) == rows_of(
+        backup_plan.read_backup(spark, copies[1], "employees"))

@@ -83,3 +83,22 @@ def test_reject_monitor_counts_per_hour(spark, scratch, compact_between):
     assert got[("hired_employees.csv", "2021-12-01 10:00:00")] == (17, 4, 0)
     assert got[("hired_employees.csv", "2023-01-01 10:00:00")] == (3, 1, 1)
     assert got[("departments.csv", "2021-12-01 10:00:00")] == (6, 1, 0)
+
+
+def test_files_that_land_after_their_batch_was_judged(spark, scratch):
+    landing = _landing(spark)
+    # batch 1's hire file comes last, after batches 2 and 3 have landed
+    late = (F.col("batch_id") == 1) & (F.col("object_name") == "hired_employees.csv")
+    expected = os.path.join(scratch, "batch")
+    migrate(spark, landing, expected)
+    source, target, checkpoint, output = (os.path.join(scratch, n) for n in ("source", "target", "checkpoint", "out"))
+    for part in (landing.where(~late), landing.where(late)):
+        part.write.mode("append").parquet(source)
+        stream = stream_migration.read_landing_stream(spark, source)
+        stream_migration.start(stream, target, checkpoint, views.all_views()).awaitTermination()
+        monitor.start(stream_migration.read_landing_stream(spark, source), output, f"{output}-checkpoint").awaitTermination()
+    stream_migration.finish(spark, target, views.all_views())
+    assert rows_of(migration_summary(spark, target)) == rows_of(migration_summary(spark, expected))
+    assert rows_of(loaded_rows(spark, target, "employees")) == rows_of(loaded_rows(spark, expected, "employees"))
+    # the monitor counts the late lines too, though they are more than a year behind
+    assert sum(r.lines for r in monitor.current(spark, output).collect()) == landing.count()
