@@ -73,7 +73,8 @@ def top_jobs_per_department(employees: DataFrame, departments: DataFrame, jobs:
     counts = (employees.where(in_year(F.col("datetime"), year))
               .groupBy("department_id", "job_id").agg(F.count(F.lit(1)).alias("hires"))
               .join(_known_ids(departments, "department_id"), "department_id", "left_semi")
-              .join(_known_ids(jobs, "job_id"), "job_id", "left_semi"))
+              .join(_known_ids(jobs, "job_id"), "job_id", "left_semi")
+              .select("department_id", "job_id", "hires"))
     by_department = Window.partitionBy("department_id").orderBy(F.desc("hires"))
     ranked = counts.withColumn("rank", F.rank().over(by_department).cast("int"))
     return ranked.where(F.col("rank") <= top).orderBy("department_id", "rank", "job_id")
