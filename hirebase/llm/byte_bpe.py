@@ -36,44 +36,40 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
+    n, rank_of = len(piece), ranks.get
     leaves = 1 << max(n - 2, 0).bit_length()
-    tree = [NO_PAIR] * (2 * leaves)
+    # Rank and start of a pair are one number, so that the minimum is the leftmost lowest rank.
+    pairs = [rank_of(piece[start:start + 2]) for start in range(n - 1)]
+    tree = [NO_PAIR] * leaves + [NO_PAIR if rank is None else (rank << 32) | start for start, rank in enumerate(pairs)]
+    tree += [NO_PAIR] * (2 * leaves - len(tree))
+    for node in range(leaves - 1, 0, -1):
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
     end = list(range(1, n + 1))  # of the part that starts at a position
     before = list(range(-1, n - 1))  # start of the part to the left
-
-    def pair(start: int) -> int:
-        """Rank and start of the pair as one number, so that the minimum is the leftmost lowest rank."""
-        middle = end[start]
-        rank = ranks.get(piece[start:end[middle]]) if middle < n else None
-        return NO_PAIR if rank is None else (rank << 32) | start
-
-    def update(start: int, value: int) -> None:
-        node = leaves + start
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            low = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == low:
-                return
-            tree[node] = low
-
-    for start in range(n - 1):
-        tree[leaves + start] = pair(start)
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
     while tree[1] != NO_PAIR:
         left = tree[1] & 0xFFFFFFFF
         right = end[left]
-        end[left] = end[right]
-        if end[left] < n:
-            before[end[left]] = left
-        if right < n - 1:
-            update(right, NO_PAIR)
-        if left < n - 1:
-            update(left, pair(left))
-        if before[left] >= 0:
-            update(before[left], pair(before[left]))
+        after = end[left] = end[right]
+        if after < n:
+            before[after] = left
+        for start in (right, left, before[left]):  # the pair that is gone, and the two that the merged part is in
+            if start < 0 or start >= n - 1:
+                continue
+            value, middle = NO_PAIR, end[start]
+            if start != right and middle < n:
+                rank = rank_of(piece[start:end[middle]])
+                if rank is not None:
+                    value = (rank << 32) | start
+            node = leaves + start
+            while tree[node] != value:
+                tree[node] = value
+                if node == 1:
+                    break
+                sibling = tree[node ^ 1]
+                if sibling < value:
+                    value = sibling
+                node >>= 1
     ids, start = [], 0
     while start < n:
         ids.append(ranks[piece[start:end[start]]])
