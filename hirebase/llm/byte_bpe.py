@@ -25,6 +25,7 @@ from hirebase.llm.common import whole_text
 from hirebase.llm.pieces import SPLIT_PATTERN, PieceCache, space_led_pieces
 
 NO_PAIR = 1 << 62
+ROWS_AT_ONCE = 500  # results that a worker holds before it hands them on
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -77,6 +78,13 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of ``batches``, few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 class ByteBpe:
     """Encoder and decoder of one vocabulary; ids travel as little-endian 32-bit numbers."""
 
@@ -112,7 +120,7 @@ def encode(spark, text: Column, rank_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = coder(shared.value)
-        for batch in batches:
+        for batch in parts(batches):
             ids = [bpe.encode(value.as_py()) for value in batch]
             offsets = np.cumsum([0, *map(len, ids)]) // 4
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
@@ -128,7 +136,7 @@ def decode(spark, ids: Column, rank_file: str) -> Column:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = coder(shared.value)
-        for batch in batches:
+        for batch in parts(batches):
             yield pa.array([bpe.decode(value.values.to_numpy().tolist()) for value in batch], pa.binary())
 
     return decoded(ids)
