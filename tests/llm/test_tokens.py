@@ -4,6 +4,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,9 +41,10 @@ def test_pieces_encode_like_the_whole_text(text, tokenizer_json):
 def test_segment_tree_merges_like_the_library(text, rank_file):
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(rank_file), special_tokens={})
     coder = byte_bpe.coder(rank_file)
-    ids = np.frombuffer(coder.encode(text), "<i4").tolist()
-    assert ids == library.encode_ordinary(text)
-    assert coder.decode(ids) == text.encode()
+    texts = [text, "", text * 9]  # the last has words too long to be merged with others
+    ids = [np.frombuffer(found, "<i4").tolist() for found in coder.encode(texts)]
+    assert ids == [library.encode_ordinary(text) for text in texts]
+    assert coder.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [text.encode() for text in texts]
 
 
 def test_documents_survive_encoding_and_decoding(spark, odd_docs, rank_file):
