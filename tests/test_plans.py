@@ -1,7 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
 from hirebase import entrypoints as E
-from hirebase.operators.joins import checked_broadcast, fits_in_rows
+from hirebase.operators.joins import checked_broadcast, is_small
 
 
 def _plan(df) -> str:
@@ -34,7 +34,10 @@ def test_no_python_in_landing_plans(spark, data_dir):
 def test_checked_broadcast_refuses_large_sides(spark):
     small = spark.range(10)
     big = spark.range(1000)
-    assert fits_in_rows(small, 10) and not fits_in_rows(big, 999)
+    assert is_small(small, 10) and not is_small(big, 999)
+    labels = small.selectExpr("repeat('x', 100) label", "id")
+    assert is_small(labels, 10, 1000) and not is_small(labels, 10, 999)
+    assert is_small(labels.limit(0), 10, 0)
     assert "broadcast" not in checked_broadcast(big, 999)._jdf.queryExecution().analyzed().toString().lower()
 
 
