@@ -5,11 +5,15 @@
    stands for it from here on, so thousands of copies cost as much as one.
 2. Signatures are cut into bands; documents that agree on a band share a bucket.
    A bucket's documents are compared with its most central one, the document
-   that shares most buckets with others.  The number of comparisons thus grows with the
-   documents and never with the square of a bucket.
+   that shares most buckets with others.  That joins nearly all of a group with
+   as many comparisons as it has documents.
 3. The signatures rule out most wrong pairs; the rest are confirmed on the full
    sets of the whole texts.
 4. Confirmed links are followed by alternating large-star and small-star steps.
+5. Where a bucket's documents still lie in different components, those outside
+   its largest one are compared with all others, block by block, so that no link
+   between documents of a common bucket is lost.  Pairs are never written out;
+   only links leave a block.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from hirebase.operators.components import star_components
 from hirebase.operators.joins import join_small
 
 LOWER_CASE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 256, 2_000_000  # mean size of one side of a block comparison
 SKETCHED = "doc_id long, n_shingles long, shingle_set binary, bands array<long>, sketch binary"
 
 
@@ -117,11 +122,15 @@ def sketch(docs: DataFrame, near: Similarity) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(sketched, SKETCHED)
 
 
-def candidate_pairs(representatives: DataFrame, near: Similarity) -> DataFrame:
-    """Distinct pairs ``a, b`` of a document and the most central one of a bucket that both are in."""
-    members = representatives.select("doc_id", F.explode("bands").alias("bucket"))
+def shared_buckets(representatives: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, bucket, size`` for every document in a bucket of two or more."""
+    members = representatives.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(members.join(shared, "bucket"), "near-duplicate-buckets")
+    return members.join(shared, "bucket")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` of a document and the most central one of a bucket that both are in."""
     degree = members.groupBy("doc_id").agg(F.sum("size").alias("degree"))
     centres = (members.join(degree, "doc_id").groupBy("bucket")
                .agg(F.max(F.struct("degree", (-F.col("doc_id")).alias("id"))).alias("centre"))
@@ -130,6 +139,12 @@ def candidate_pairs(representatives: DataFrame, near: Similarity) -> DataFrame:
             .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
 
 
+def overlaps(a: np.ndarray, b: np.ndarray, near: Similarity) -> bool:
+    """Whether two sets of shingles share enough of their union."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= near.percent * (len(a) + len(b) - both)
+
+
 def likely_pairs(pairs: DataFrame, sketches: DataFrame, near: Similarity) -> DataFrame:
     """The pairs whose signatures agree often enough."""
     least = near.least_estimate()
@@ -153,9 +168,7 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame, near: Similarity) -> Data
         for left, right in batches:
             results = []
             for texts in zip(left, right, strict=True):
-                a, b = (shingler.shingles(text.as_py()) for text in texts)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                results.append(100 * both >= near.percent * (len(a) + len(b) - both))
+                results.append(overlaps(*(shingler.shingles(text.as_py()) for text in texts), near))
             yield pa.array(results, pa.bool_())
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -166,6 +179,78 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame, near: Similarity) -> Data
     return pairs.join(left, "a").join(right, "b").where(overlap("left", "right")).select("a", "b")
 
 
+def blocks_across_components(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Blocks ``bucket, i, j`` of documents to compare where a bucket spans several components.
+
+    Documents outside the bucket's largest component have ``outside`` set and
+    meet every other document of the bucket in exactly one block.  Buckets of two
+    are left out, as their only pair has been compared.
+    """
+    labelled = (members.where("size > 2").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .select("doc_id", "n_shingles", "bucket", "size", F.coalesce("label", "doc_id").alias("label")))
+    parts = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    mixed = (parts.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("total"),
+                                         F.sum("shingles").alias("shingles")).where("main.n < total"))
+    outsiders = F.col("total") - F.col("main.n")
+    blocks = F.ceil(F.greatest(F.col("total") / BLOCK_DOCUMENTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    rows = labelled.join(mixed.select(
+        "bucket", F.col("main.label").alias("main"), blocks.alias("blocks"),
+        F.ceil(F.col("blocks") * outsiders / F.col("total")).cast("int").alias("outside_blocks")), "bucket")
+
+    def own(count: str):
+        return F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    everyone = rows.select("bucket", own("blocks").alias("i"), every("outside_blocks").alias("j"), "doc_id", "label",
+                           (F.col("label") != F.col("main")).alias("outsider"), F.lit(False).alias("outside"))
+    outside = rows.where("label <> main").select(
+        "bucket", every("blocks").alias("i"), own("outside_blocks").alias("j"), "doc_id", "label",
+        F.lit(True).alias("outsider"), F.lit(True).alias("outside"))
+    return everyone.union(outside)
+
+
+def links_across_components(blocks: DataFrame, representatives: DataFrame, docs: DataFrame, near: Similarity) -> DataFrame:
+    """Links ``a, b`` between components, found by comparing the two sides of every block on full shingle sets.
+
+    A pair is looked at only in the first bucket that it shares, and only while
+    its two components have no link within the block.
+    """
+    least = near.least_estimate()
+
+    def linked(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        bucket, shingler, sets, found = key[0].as_py(), Shingler(near.words), {}, {}
+        ids, labels, sizes = (block[name].to_numpy() for name in ("doc_id", "label", "n_shingles"))
+        outsider, outside = (block[name].to_numpy() for name in ("outsider", "outside"))
+        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), "u1").reshape(len(ids), -1)
+        bands = block["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        inside = np.flatnonzero(~outside)
+
+        def shingles(row: int) -> np.ndarray:
+            if row not in sets:
+                sets[row] = shingler.shingles(block["text"][row].as_py())
+            return sets[row]
+
+        for x in np.flatnonzero(outside):
+            others = inside[(labels[inside] != labels[x]) & (~outsider[inside] | (ids[inside] < ids[x]))]
+            others = others[100 * np.minimum(sizes[others], sizes[x]) >= near.percent * np.maximum(sizes[others], sizes[x])]
+            others = others[((sketches[others] == sketches[x]).mean(1) * 256 - 1) / 255 >= least]
+            common = bands[others] == bands[x]
+            others = others[bands[x][common.argmax(1)] == bucket] if len(others) else others
+            for y in others:
+                between = (min(labels[x], labels[y]), max(labels[x], labels[y]))
+                if between not in found and overlaps(shingles(x), shingles(y), near):
+                    found[between] = (ids[x], ids[y])
+        return pa.table({"a": pa.array([a for a, _ in found.values()], pa.int64()),
+                         "b": pa.array([b for _, b in found.values()], pa.int64())})
+
+    involved = blocks.select("doc_id").distinct()
+    texts = join_small(docs.select("doc_id", whole_text().alias("text")), involved, "doc_id", "left_semi")
+    return (blocks.join(representatives, "doc_id").join(texts, "doc_id")
+            .groupBy("bucket", "i", "j").applyInArrow(linked, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (columns ``doc_id, text``).
 
@@ -180,10 +265,14 @@ def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFra
                      "near-duplicate-classes")
     representatives = stored(
         sketches.join(classes.withColumnRenamed("first", "doc_id"), ["shingle_set", "doc_id"], "left_semi")
-        .dropDuplicates(["shingle_set"]).select("doc_id", "bands", "sketch"), "near-duplicate-representatives")
-    pairs = stored(likely_pairs(candidate_pairs(representatives, near), representatives, near).distinct(),
-                   "near-duplicate-pairs")
+        .dropDuplicates(["shingle_set"]).select("doc_id", "n_shingles", "bands", "sketch"), "near-duplicate-representatives")
+    members = stored(shared_buckets(representatives), "near-duplicate-buckets")
+    pairs = stored(likely_pairs(candidate_pairs(members), representatives, near).distinct(), "near-duplicate-pairs")
     labels = star_components(confirmed_pairs(pairs, docs, near))
+    blocks = stored(blocks_across_components(members, labels), "near-duplicate-blocks")
+    links = stored(links_across_components(blocks, representatives, docs, near), "near-duplicate-links")
+    if not links.isEmpty():
+        labels = star_components(links.union(labels.select("node", "label")))
     components = (classes.join(labels, classes["first"] == labels["node"], "left")
                   .select("shingle_set", F.coalesce("label", "first").alias("component_id")))
     component = F.coalesce("component_id", "doc_id")

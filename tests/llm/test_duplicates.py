@@ -4,8 +4,10 @@ import re
 
 from pyspark.sql import functions as F
 
+from hirebase.llm import near_dedup
 from hirebase.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from hirebase.llm.near_dedup import Similarity, near_duplicates, without_near_duplicates
+from hirebase.operators.components import star_components
 from tests.conftest import rows_of
 
 
@@ -71,6 +73,25 @@ def test_near_duplicates(spark):
     assert kept.columns == docs.columns and kept.count() == sum(row[3] for row in plain_components(docs.collect(), 5, 80))
 
 
+def test_blocks_find_every_link_by_themselves(spark, monkeypatch):
+    """Without any earlier link, and in blocks of two documents, the comparison across components finds all."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 2)
+    # Made-up texts: 30 documents in a chain, each with four more words changed than the one before.
+    words = [f"w{i}" for i in range(150)]
+    docs = spark.createDataFrame([(i, " ".join([f"new{j}" for j in range(4 * i)] + words[4 * i:])) for i in range(30)],
+                                 "doc_id long, text string")
+    near = Similarity(words=4)
+    sketches = near_dedup.sketch(docs, near)
+    blocks = near_dedup.blocks_across_components(
+        near_dedup.shared_buckets(sketches), spark.createDataFrame([], "node long, label long"))
+    outside = blocks.where("outside").select("bucket", "i", "j", F.col("doc_id").alias("x"))
+    met = blocks.where("not outside").join(outside, ["bucket", "i", "j"]).where("doc_id <> x")
+    assert met.groupBy("bucket", "doc_id", "x").count().where("count > 1").isEmpty()
+    links = near_dedup.links_across_components(blocks, sketches, docs, near)
+    expected = [(i, label) for i, _, label, _ in plain_components(docs.collect(), 4, 80) if i != label]
+    assert len(expected) > 20 and rows_of(star_components(links)) == expected
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert near_duplicates(odd_docs).count() == odd_docs.count()
     assert near_duplicates(odd_docs.limit(0)).count() == 0
