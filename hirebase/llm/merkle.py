@@ -1,7 +1,8 @@
 """Fingerprints of texts as Merkle trees: text, sections, paragraphs, pieces.
 
 A section ends at a blank line, a paragraph at a line break, a piece at the end
-of a sentence or after 48 characters.  Each node's digest is made from the
+of a sentence or after 48 characters; at the start of a text after 8, so that
+short texts have pieces to share, too.  Each node's digest is made from the
 digests of its children, so equal roots mean equal texts, and where two trees
 differ only the differing branches need a look.
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 SECTION_END = r"(?<=\n\n)(?!\n)"
 PARAGRAPH_END = r"(?<=\n)(?!\n)"
 PIECE = r"[^.!?]{1,48}[.!?]*\s*|[.!?]+\s*"
+OPENING_PIECE = r"(?<=\A[\s\S]{0,56})[^.!?]{1,8}[.!?]*\s*|" + PIECE
 PIECE_DIGITS = 8
 
 
@@ -27,9 +29,9 @@ def with_fingerprint(docs: DataFrame, text: str, fingerprint: str) -> DataFrame:
     A NULL text has the fingerprint of the empty text.
     """
     sections = F.split(F.coalesce(F.col(text), F.lit("")), SECTION_END)
-    pieces = F.transform(sections, lambda section: F.transform(
-        F.split(section, PARAGRAPH_END), lambda paragraph: F.transform(
-            F.regexp_extract_all(paragraph, F.lit(PIECE), F.lit(0)), lambda piece: F.sha2(piece, 256))))
+    pieces = F.transform(sections, lambda section, i: F.transform(
+        F.split(section, PARAGRAPH_END), lambda paragraph, j: F.transform(F.regexp_extract_all(
+            paragraph, F.when(i + j == 0, OPENING_PIECE).otherwise(PIECE), F.lit(0)), lambda piece: F.sha2(piece, 256))))
     root = F.sha2(F.array_join(F.transform("_pieces", lambda section: F.sha2(F.array_join(F.transform(
         section, lambda paragraph: F.sha2(F.array_join(paragraph, ""), 256)), ""), 256)), ""), 256)
     tree = F.array_join(F.transform("_pieces", lambda section: F.array_join(F.transform(
