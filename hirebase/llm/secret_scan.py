@@ -31,11 +31,20 @@ class Rule:
     version: int = 1
 
 
+# A private key runs from its first line to its last.  Where the last line is missing, the key is what looks like one:
+# header lines, then base64 in lines of at least 24 characters and a shorter one that nothing follows on its line.
+# Line breaks can be escaped, and lines quoted or indented.
+KEY_NAME = r"[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+KEY_TO_LAST_LINE = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END " + KEY_NAME
+KEY_GAP = r"""(?:\\[nrt]|[\s"'>#*|,+/\\])*+"""
+KEY_BODY = (rf"(?:(?:{KEY_GAP}[A-Za-z][A-Za-z0-9-]{{0,40}}:\x20[^\r\n\\]*+)*+(?:{KEY_GAP}[A-Za-z0-9+/=]{{24,}}+)++)?+"
+            rf"(?:{KEY_GAP}[A-Za-z0-9+/=]{{1,23}}+(?=[\x20\t\"',]*+(?:[\r\n\\]|\z))){{0,2}}+")
+
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {KEY_NAME}(?:{KEY_TO_LAST_LINE}|{KEY_BODY})", version=2),
 )
 LEDGER = "blob string, kind string, version int, spans array<struct<start:int,end:int>>"
 
