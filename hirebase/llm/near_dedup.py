@@ -282,6 +282,17 @@ def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFra
 
 
 def without_near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns unchanged."""
-    found = stored(near_duplicates(docs, near).where("not kept").select("doc_id").distinct(), "near-duplicates")
-    return join_small(docs, found, "doc_id", "left_anti")
+    """``docs`` with one document of each group of near duplicates, all columns unchanged.
+
+    Rows that share an id, or have none, are judged each by its own text.
+    """
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if unclear.isEmpty():
+        found = stored(near_duplicates(docs, near).where("not kept").select("doc_id"), "near-duplicates")
+        return join_small(docs, found, "doc_id", "left_anti")
+    # Numbers in the order of ids take their place, so that of a group the smallest id stays here, too.
+    rows = stored(docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn("_row", F.monotonically_increasing_id()),
+                  "near-duplicate-rows")
+    found = stored(near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), near).where("not kept")
+                   .select(F.col("doc_id").alias("_row")), "near-duplicates")
+    return join_small(rows, found, "_row", "left_anti").select(docs.columns)

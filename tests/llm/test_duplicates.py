@@ -95,3 +95,11 @@ def test_blocks_find_every_link_by_themselves(spark, monkeypatch):
 def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert near_duplicates(odd_docs).count() == odd_docs.count()
     assert near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_unlike_texts_under_one_id_are_judged_separately(spark):
+    # Made-up texts: the first one and ``near`` are near each other, the others like none.
+    words = [f"w{i}" for i in range(100)]
+    first, unlike, near = " ".join(words), " ".join(reversed(words)), " ".join([*words[:-1], "new"])
+    docs = spark.createDataFrame([(1, first), (2, near), (2, unlike), (None, near), (None, "no id")], "doc_id long, text string")
+    assert rows_of(without_near_duplicates(docs)) == sorted([(1, first), (2, unlike), (None, "no id")], key=repr)
