@@ -58,32 +58,39 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     Of full responses at the same instant the one with the largest id counts.
     ``record_id`` identifies a record; rows that repeat one are taken as one record.
+    Rows without an id are a record each: every such revisit has its own row in the
+    result, and one that stands for a response without an id has NULL in ``refers_to``.
     """
-    rows = captures.select(
+    fields = captures.select(
         "record_id", canonical_url(F.col("url")).alias("url"), "captured_at", F.unix_micros("captured_at").alias("time"),
         ((F.col("kind") == "response") & (F.col("status") == 200)).alias("full"), (F.col("kind") == "revisit").alias("revisit"),
-        lower_keys(F.col("headers")).alias("headers"), "payload_digest").dropDuplicates(["record_id"])
+        lower_keys(F.col("headers")).alias("headers"), "payload_digest")
+    # Rows without an id go by their content; equal ones are counted and dealt out again at the end.
+    content = F.sha2(F.to_json(F.struct("url", "time", "full", "revisit", F.map_entries("headers").alias("headers"), "payload_digest")), 256)
+    record = F.struct("record_id", F.when(F.col("record_id").isNull(), content).alias("content"))
+    rows = (fields.groupBy(record.alias("record")).agg(F.first(F.struct(*fields.columns)).alias("row"), F.count(F.lit(1)).alias("n"))
+            .select("record", "row.*", F.when(F.col("row.record_id").isNull(), F.col("n")).otherwise(1).cast("int").alias("copies")))
     timed = (rows.where("url is not null and time is not null and (full or revisit)")
-             .select("record_id", "url", "time", "revisit", F.to_date("captured_at").alias("day"),
-                     F.when(F.col("full"), F.struct("time", "record_id")).alias("response")))
+             .select("record", "url", "time", "revisit", F.to_date("captured_at").alias("day"),
+                     F.when(F.col("full"), F.struct("time", "record")).alias("response")))
     per_day = timed.groupBy("url", "day").agg(F.max("response").alias("last"))
     earlier_days = Window.partitionBy("url").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_day.select("url", "day", F.max("last").over(earlier_days).alias("carried"))
     same_day = Window.partitionBy("url", "day").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
     latest = (timed.withColumn("latest", F.max("response").over(same_day)).where("revisit").join(carried, ["url", "day"])
-              .select("record_id", F.coalesce("latest", "carried")["record_id"].alias("refers_to")))
-    sources = rows.where("full").select(F.col("record_id").alias("refers_to"), F.col("headers").alias("stored"),
+              .select("record", F.coalesce("latest", "carried")["record"].alias("source")))
+    sources = rows.where("full").select(F.col("record").alias("source"), F.col("headers").alias("stored"),
                                         F.col("payload_digest").alias("stored_digest"))
-    joined = (rows.where("revisit").drop("full", "revisit", "time").join(latest, "record_id", "left")
-              .join(sources, "refers_to", "left"))
+    joined = (rows.where("revisit").drop("full", "revisit", "time").join(latest, "record", "left")
+              .join(sources, "source", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
     tag, stored_tag = F.col("headers")["etag"], F.col("stored")["etag"]
     agrees = F.when(tag.isNotNull(), F.regexp_replace(tag, "^W/", "") == F.regexp_replace(stored_tag, "^W/", "")).otherwise(
         F.col("headers")["last-modified"] == F.col("stored")["last-modified"])
-    resolved = F.col("refers_to").isNotNull() & F.coalesce(agrees, F.lit(False))
+    resolved = F.col("source").isNotNull() & F.coalesce(agrees, F.lit(False))
     permitted = F.map_filter("headers", lambda name, _: ~name.isin(*FIXED_HEADERS))
     kept = F.map_filter("stored", lambda name, _: ~F.array_contains(F.map_keys(permitted), name))
     return joined.select(
-        "record_id", "url", "captured_at", "refers_to",
-        F.when(F.col("refers_to").isNull(), "missing").when(resolved, "resolved").otherwise("changed").alias("outcome"),
+        "record_id", "url", "captured_at", F.col("source.record_id").alias("refers_to"),
+        F.when(F.col("source").isNull(), "missing").when(resolved, "resolved").otherwise("changed").alias("outcome"),
         F.when(resolved, F.col("stored_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         F.when(resolved, F.map_concat(kept, permitted)).otherwise(F.col("headers")).alias("headers"))

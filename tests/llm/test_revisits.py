@@ -40,3 +40,13 @@ def test_resolve_revisits(spark):
         9: ("missing", None), 10: ("missing", None)}
     assert got[2].headers == {"etag": "W/x", "age": "2", "content-length": "9"} and got[2].payload_digest == "d1"
     assert resolve_revisits(spark.createDataFrame([], CAPTURES)).count() == 0
+
+
+def test_captures_without_an_id_are_records_of_their_own(spark):
+    a, b = "http://ex.org/a", "http://ex.org/b"
+    revisit = (None, a, at(2), "revisit", 304, {"ETag": "x"}, None)
+    rows = [(None, a, at(1), "response", 200, {"ETag": "x"}, "d1"), (None, b, at(1), "response", 200, {"ETag": "y"}, "d2"),
+            revisit, revisit, (None, b, at(3), "revisit", 304, {"ETag": "y"}, None), (7, b, at(4), "revisit", 304, {"ETag": "y"}, None)]
+    got = resolve_revisits(spark.createDataFrame(rows, CAPTURES)).collect()
+    assert sorted((r.record_id or 0, r.url, r.outcome, r.refers_to, r.payload_digest) for r in got) == [
+        (0, a, "resolved", None, "d1"), (0, a, "resolved", None, "d1"), (0, b, "resolved", None, "d2"), (7, b, "resolved", None, "d2")]
