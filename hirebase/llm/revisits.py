@@ -5,9 +5,9 @@ get an answer without a body.  Such a revisit refers to the latest earlier full
 response for the same address.  If the validators agree, the stored headers are
 brought up to date with those that such an answer may change.
 
-The search is an as-of join in two steps, so that an address with very many
-captures doesn't meet in one task: within each day of an address, and over one
-row per day.
+The search is an as-of join in three steps, so that an address with very many
+captures doesn't meet in one task, even if all are of one day: within each minute
+of an address, over one row per minute of a day, and over one row per day.
 """
 
 from __future__ import annotations
@@ -71,13 +71,18 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     rows = (fields.groupBy(record.alias("record")).agg(F.first(F.struct(*fields.columns)).alias("row"), F.count(F.lit(1)).alias("n"))
             .select("record", "row.*", F.when(F.col("row.record_id").isNull(), F.col("n")).otherwise(1).cast("int").alias("copies")))
     timed = (rows.where("url is not null and time is not null and (full or revisit)")
-             .select("record", "url", "time", "revisit", F.to_date("captured_at").alias("day"),
+             .select("record", "url", "time", "revisit", F.floor(F.col("time") / 60_000_000).alias("minute"),
                      F.when(F.col("full"), F.struct("time", "record")).alias("response")))
-    per_day = timed.groupBy("url", "day").agg(F.max("response").alias("last"))
-    earlier_days = Window.partitionBy("url").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_day.select("url", "day", F.max("last").over(earlier_days).alias("carried"))
-    same_day = Window.partitionBy("url", "day").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
-    latest = (timed.withColumn("latest", F.max("response").over(same_day)).where("revisit").join(carried, ["url", "day"])
+    per_minute = (timed.groupBy("url", "minute").agg(F.max("response").alias("last"))
+                  .withColumn("day", F.floor(F.col("minute") / 1440)))
+    per_day = per_minute.groupBy("url", "day").agg(F.max("last").alias("last"))
+    before = (Window.unboundedPreceding, -1)
+    days = per_day.select("url", "day", F.max("last").over(Window.partitionBy("url").orderBy("day").rowsBetween(*before)).alias("of_days"))
+    of_minutes = F.max("last").over(Window.partitionBy("url", "day").orderBy("minute").rowsBetween(*before))
+    carried = (per_minute.withColumn("of_minutes", of_minutes).join(days, ["url", "day"])
+               .select("url", "minute", F.coalesce("of_minutes", "of_days").alias("carried")))
+    same_minute = Window.partitionBy("url", "minute").orderBy("time").rangeBetween(*before)
+    latest = (timed.withColumn("latest", F.max("response").over(same_minute)).where("revisit").join(carried, ["url", "minute"])
               .select("record", F.coalesce("latest", "carried")["record"].alias("source")))
     sources = rows.where("full").select(F.col("record").alias("source"), F.col("headers").alias("stored"),
                                         F.col("payload_digest").alias("stored_digest"))

@@ -50,3 +50,17 @@ def test_captures_without_an_id_are_records_of_their_own(spark):
     got = resolve_revisits(spark.createDataFrame(rows, CAPTURES)).collect()
     assert sorted((r.record_id or 0, r.url, r.outcome, r.refers_to, r.payload_digest) for r in got) == [
         (0, a, "resolved", None, "d1"), (0, a, "resolved", None, "d1"), (0, b, "resolved", None, "d2"), (7, b, "resolved", None, "d2")]
+
+
+def test_a_busy_day_of_one_address_is_searched_by_the_minute(spark):
+    a = "http://ex.org/a"
+    times = [at(1), at(1, 1), at(1, 1) + dt.timedelta(seconds=9), at(1, 30), at(2, 5), at(2, 6)]
+    kinds = ["response", "response", "revisit", "revisit", "response", "revisit"]
+    rows = [(i, a, time, kind, 200 if kind == "response" else 304, {"Last-Modified": "m"}, None)
+            for i, (time, kind) in enumerate(zip(times, kinds, strict=True))] + [(9, a, at(3), "revisit", 304, {"Last-Modified": "n"}, None)]
+    found = resolve_revisits(spark.createDataFrame(rows, CAPTURES))
+    assert {r.record_id: (r.refers_to, r.outcome) for r in found.collect()} == {
+        2: (1, "resolved"), 3: (1, "resolved"), 5: (4, "resolved"), 9: (4, "changed")}
+    # the window over single captures is one of a minute
+    windows = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert any("RangeFrame" in line and "minute#" in line for line in windows)
