@@ -1,7 +1,9 @@
 """Fingerprints of texts as Merkle trees: text, sections, paragraphs, pieces.
 
 A section ends at a blank line, a paragraph at a line break, a piece at the end
-of a sentence or after 48 characters; at the start of a text after 8, so that
+of a sentence.  Long sentences are cut where their own words or characters say
+so, hence an insertion changes only the pieces around it; where none does, after
+96 characters.  At the start of a text pieces end after 8 characters, so that
 short texts have pieces to share, too.  Each node's digest is made from the
 digests of its children, so equal roots mean equal texts, and where two trees
 differ only the differing branches need a look.
@@ -18,8 +20,11 @@ from pyspark.sql import functions as F
 
 SECTION_END = r"(?<=\n\n)(?!\n)"
 PARAGRAPH_END = r"(?<=\n)(?!\n)"
-PIECE = r"[^.!?]{1,48}[.!?]*\s*|[.!?]+\s*"
-OPENING_PIECE = r"(?<=\A[\s\S]{0,56})[^.!?]{1,8}[.!?]*\s*|" + PIECE
+STOPS = ".!?\u3002\uff01\uff1f\uff0e\uff61\u0964\u0965\u061f\u06d4\u1362\u104b\u17d4"
+# After words with certain last letters or of seven characters; in scripts without spaces after certain frequent characters.
+CUT = r"(?:(?<=[dry0-4]|\s\S{7})\s+|(?<=[\u4e00-\u4eff\u306e\u306f\u3092\u0e40-\u0e44])\s*)"
+PIECE = rf"[^{STOPS}]{{24,95}}?{CUT}|[^{STOPS}]{{1,96}}[{STOPS}]*\s*|[{STOPS}]+\s*"
+OPENING_PIECE = rf"(?<=\A[\s\S]{{0,56}})[^{STOPS}]{{1,8}}[{STOPS}]*\s*|" + PIECE
 PIECE_DIGITS = 8
 
 
