@@ -5,10 +5,10 @@ order of ``doc_id``, are paired up level by level until one digest is left; the
 languages' digests are then paired up likewise, which gives the root.  Whoever has the
 root can check a document with nothing but the digests beside its way up.
 
-The tree is stored as rows.  A row stands for a digest at the foot of a strip of
-``STRIP`` levels.  It holds the digests beside its way through the strip and the place
-where that way comes out, so a recursive query climbs a tree of billions of leaves in a
-few steps.
+The tree is stored as rows.  A row is a node of ``STRIP`` levels: a block of up to
+``WIDTH`` neighbouring digests, those made from them level by level, and the place in the
+row above where the last of them goes on.  So a recursive query climbs a tree of
+billions of leaves in a few steps.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirebase.llm.common import stored
+from hirebase.operators.joins import checked_broadcast
 
-STRIP = 8
+STRIP = 10
 WIDTH = 2 ** STRIP
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 TOP = ""  # name of the tree over the languages' digests; a language's is "1" and its name, that of NULL is "0"
@@ -32,11 +33,18 @@ WITH RECURSIVE climb AS (
     SELECT doc_id, leaf, language, tree, strip, place, digest, CAST('' AS BINARY) AS proof FROM {starts}
     UNION ALL
     SELECT doc_id, leaf, language, next_tree, next_strip, next_place,
-           aggregate(beside, digest, (below, pair) -> sha2(concat(pair.before, below, pair.after), 256)),
-           concat(proof, unhex(array_join(transform(beside, pair -> concat(pair.before, pair.after)), '')))
-    FROM climb JOIN {nodes} AS nodes USING (tree, strip, place)
+           unhex(aggregate(beside, lower(hex(digest)), (below, pair) ->
+               sha2(if(pair.second, concat(pair.other, below), concat(below, pair.other)), 256))),
+           concat(proof, unhex(array_join(beside.other, '')))
+    FROM (
+        SELECT climb.*, next_tree, next_strip, next_place,
+               transform(slice(levels, 1, size(levels) - 1), (level, i) -> struct(
+                   coalesce(lower(hex(get(level, shiftright(CAST(place % {width} AS INT), i) ^ 1))), '') AS other,
+                   shiftright(CAST(place % {width} AS INT), i) & 1 = 1 AS second)) AS beside
+        FROM climb JOIN {nodes} AS nodes
+          ON climb.tree = nodes.tree AND climb.strip = nodes.strip AND climb.place DIV {width} = nodes.block)
 )
-SELECT doc_id, leaf, language, digest AS folded_root, sha2(lower(hex(proof)), 256) AS proof_sha256
+SELECT doc_id, leaf, language, lower(hex(digest)) AS folded_root, sha2(lower(hex(proof)), 256) AS proof_sha256
 FROM climb WHERE tree IS NULL
 """
 
@@ -76,21 +84,18 @@ def with_place(rows: DataFrame, *order: str) -> DataFrame:
         (F.col("_seq") - F.col("_first") + F.col("_upto") - F.col("_n")).alias("place"))
 
 
-def _paired(level: Column) -> Column:
-    """The level above: each two neighbours' digest, and that of a last one without a neighbour."""
-    return F.transform(F.sequence(F.lit(0), F.ceil(F.size(level) / 2).cast("int") - 1), lambda i: F.sha2(
-        F.concat(F.get(level, 2 * i), F.coalesce(F.get(level, 2 * i + 1), F.lit(""))), 256))
+def _hex(digest: Column) -> Column:
+    return F.coalesce(F.lower(F.hex(digest)), F.lit(""))
 
 
-def _pair(level: Column, i: Column) -> Column:
-    """The digest that stands before or after the ``i``-th one in its pair; an empty one where there is none."""
-    first = i.bitwiseAND(F.lit(1)) == 0
-    other = F.coalesce(F.get(level, i.bitwiseXOR(F.lit(1))), F.lit(""))
-    return F.struct(F.when(first, "").otherwise(other).alias("before"), F.when(first, other).otherwise("").alias("after"))
+def _paired(level: Column) -> Column:
+    """The level above: each two neighbours' digest, and that of a last one without a neighbour."""
+    return F.transform(F.sequence(F.lit(0), F.ceil(F.size(level) / 2).cast("int") - 1), lambda i: F.unhex(F.sha2(
+        F.concat(_hex(F.get(level, 2 * i)), _hex(F.get(level, 2 * i + 1))), 256)))
 
 
 def climb_strip(level: DataFrame, strip: int) -> tuple[DataFrame, DataFrame]:
-    """Node rows of the digests ``tree, place, count, digest`` at the foot of a strip, and the digests at its top.
+    """Node rows over the digests ``tree, place, count, digest`` at the foot of a strip, and the digests at its top.
 
     Pairing ends where the whole tree has one digest left; such trees have ``count`` 1 at the top.
     """
@@ -99,17 +104,13 @@ def climb_strip(level: DataFrame, strip: int) -> tuple[DataFrame, DataFrame]:
               .select("tree", "count", "block", F.col("_members.digest").alias("_0")))
     for i in range(STRIP):
         blocks = blocks.withColumn(f"_{i + 1}", F.when(F.col("count") > 2 ** i, _paired(F.col(f"_{i}"))))
-    blocks = stored(blocks, "manifest-strip")
-    highest = F.coalesce(*(F.col(f"_{i}") for i in range(STRIP, -1, -1)))
-    top = blocks.select("tree", F.ceil(F.col("count") / WIDTH).alias("count"), F.col("block").alias("place"),
-                        F.get(highest, 0).alias("digest"))
-    ways = F.transform("_0", lambda _, i: F.array_compact(F.array(*(
-        F.when(F.col(f"_{level + 1}").isNotNull(), _pair(F.col(f"_{level}"), F.shiftright(i, level))) for level in range(STRIP)))))
-    nodes = blocks.select("tree", "count", "block", F.posexplode(ways).alias("_i", "beside")).select(
-        "tree", F.lit(strip).alias("strip"), (F.col("block") * WIDTH + F.col("_i")).alias("place"), "beside",
-        F.when(F.col("count") > WIDTH, F.col("tree")).alias("next_tree"), F.lit(strip + 1).alias("next_strip"),
-        F.col("block").alias("next_place"))
-    return nodes, top
+    nodes = stored(blocks.select(
+        "tree", F.lit(strip).alias("strip"), "block", "count",
+        F.array_compact(F.array(*(f"_{i}" for i in range(STRIP + 1)))).alias("levels"),
+        F.when(F.col("count") > WIDTH, F.col("tree")).alias("next_tree"), F.lit(strip + 1).alias("next_strip")), "manifest-nodes")
+    top = nodes.select("tree", F.ceil(F.col("count") / WIDTH).alias("count"), F.col("block").alias("place"),
+                       F.get(F.element_at("levels", -1), 0).alias("digest"))
+    return nodes.drop("count"), top
 
 
 def build_trees(leaves: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
@@ -133,7 +134,7 @@ def build_manifest(docs: DataFrame) -> Manifest:
     as a language.  Other columns are not part of a leaf.  An empty table has no root.
     """
     tree = F.coalesce(F.concat(F.lit("1"), "lang"), F.lit("0"))
-    leaves = with_place(docs.select("doc_id", tree.alias("tree"), leaf(*LEAF_FIELDS).alias("digest")), "doc_id", "digest")
+    leaves = with_place(docs.select("doc_id", tree.alias("tree"), F.unhex(leaf(*LEAF_FIELDS)).alias("digest")), "doc_id", "digest")
     nodes, languages = build_trees(leaves)
     if nodes is None:
         return Manifest(leaves, leaves, leaves.select("tree", "digest"), None)
@@ -142,11 +143,13 @@ def build_manifest(docs: DataFrame) -> Manifest:
     top_nodes, root = build_trees(tops)
     # The way out of a language's tree goes on at its place in the tree over all languages.
     ends = tops.select(F.col("language").alias("tree"), F.lit(TOP).alias("_tree"), F.col("place").alias("_place"))
+    leaves_tree = F.col("next_tree").isNull()
     joined = nodes.join(ends, "tree").select(
-        "tree", "strip", "place", "beside", F.coalesce("next_tree", "_tree").alias("next_tree"),
-        F.when(F.col("next_tree").isNull(), 0).otherwise(F.col("next_strip")).alias("next_strip"),
-        F.when(F.col("next_tree").isNull(), F.col("_place")).otherwise(F.col("next_place")).alias("next_place"))
-    return Manifest(leaves, stored(joined.union(top_nodes), "manifest-nodes"), languages, root.first()["digest"])
+        "tree", "strip", "block", "levels", F.coalesce("next_tree", "_tree").alias("next_tree"),
+        F.when(leaves_tree, 0).otherwise(F.col("next_strip")).alias("next_strip"),
+        F.when(leaves_tree, F.col("_place")).otherwise(F.col("block")).alias("next_place"))
+    nodes = joined.union(top_nodes.select(*joined.columns[:-1], F.col("block").alias("next_place")))
+    return Manifest(leaves, nodes, languages, root.select(_hex(F.col("digest"))).first()[0])
 
 
 def check_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
@@ -164,7 +167,7 @@ def check_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     first = F.min(F.struct("tree", "place", "digest"))
     same = manifest.leaves.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).agg(first.alias("_same"))
     known = manifest.leaves.groupBy(F.col("doc_id").alias("_any_id")).agg(first.alias("_known"))
-    found = (docs.select("doc_id", leaf(*LEAF_FIELDS).alias("digest"))
+    found = (docs.select("doc_id", F.unhex(leaf(*LEAF_FIELDS)).alias("digest"))
              .join(same, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
              .join(known, F.col("doc_id").eqNullSafe(F.col("_any_id")), "left")
              .withColumn("_at", F.coalesce("_same", "_known")))
@@ -174,10 +177,10 @@ def check_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")  # every document takes part, however many there are
     try:
-        climbed = stored(spark.sql(CLIMB, starts=starts, nodes=manifest.nodes), "manifest-proofs")
+        climbed = stored(spark.sql(CLIMB, starts=starts, nodes=checked_broadcast(manifest.nodes, 1_000), width=WIDTH), "manifest-proofs")
     finally:
         spark.conf.set(ROW_LIMIT, limit)
-    subroots = manifest.languages.select(F.col("tree").alias("language"), F.col("digest").alias("subroot"))
+    subroots = manifest.languages.select(F.col("tree").alias("language"), _hex(F.col("digest")).alias("subroot"))
     return climbed.join(subroots, "language", "left").select(
-        "doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), "proof_sha256", "folded_root",
+        "doc_id", F.lower(F.hex("leaf")).alias("leaf"), "subroot", F.lit(manifest.root).alias("root"), "proof_sha256", "folded_root",
         (F.col("folded_root") == manifest.root).alias("verified"))
