@@ -22,14 +22,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hirebase.llm.common import stored, whole_text
 from hirebase.llm.pieces import PieceCache, cuts_at_spaces, encoder, space_led_pieces
 
 WINDOW = 2048
 END_ID = 1
-GROUP_PIECES = 8192  # at most 64 MB of ids in one task's group
+GROUP_PIECES = 8192
 
 
 @functools.lru_cache(maxsize=1)
@@ -131,19 +130,20 @@ def pack(pieces: DataFrame, window: int = WINDOW, group_pieces: int = GROUP_PIEC
 
     ``pieces`` has ``doc_id, start, length`` with lengths from 1 to ``window``;
     other columns are carried along, those named like the two new ones are
-    replaced.  Every piece keeps one row, repeated ones too.
+    replaced and one named ``_piece`` is dropped.  Every piece keeps one row,
+    repeated ones too.  Only lengths and places pass through Python; the rest stays
+    in the stored table and is joined to them.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset", "_group"), "packing")
+    pieces = stored(pieces.drop("sequence_id", "offset", "_piece").withColumn("_piece", F.monotonically_increasing_id()), "packing")
     groups = max(1, -(-pieces.count() // group_pieces))
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
 
     def packed(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns="_group").sort_values(["doc_id", "start"], kind="stable")
+        rows = rows.sort_values(["doc_id", "start"], kind="stable")
         sequence, offset = best_fit_decreasing(rows["length"].tolist(), window)
-        return rows.assign(sequence_id=np.array(sequence, "int64") * groups + int(group[0]),
-                           offset=np.array(offset, "int64"))
+        return pd.DataFrame({"_piece": rows["_piece"], "sequence_id": np.array(sequence, "int64") * groups + int(group[0]),
+                             "offset": np.array(offset, "int64")})
 
     # Dealt by position in the stored table: even groups, whatever keys repeat.
-    dealt = pieces.withColumn("_group", F.monotonically_increasing_id() % groups)
-    return dealt.groupBy("_group").applyInPandas(packed, schema)
+    places = (pieces.select("_piece", "doc_id", "start", "length").groupBy((F.col("_piece") % groups).alias("_group"))
+              .applyInPandas(packed, "_piece long, sequence_id long, offset long"))
+    return pieces.join(places, "_piece").drop("_piece")
