@@ -84,10 +84,12 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     same_minute = Window.partitionBy("url", "minute").orderBy("time").rangeBetween(*before)
     latest = (timed.withColumn("latest", F.max("response").over(same_minute)).where("revisit").join(carried, ["url", "minute"])
               .select("record", F.coalesce("latest", "carried")["record"].alias("source")))
-    sources = rows.where("full").select(F.col("record").alias("source"), F.col("headers").alias("stored"),
+    sources = rows.where("full").select(F.col("record").alias("source"), F.lit(0).alias("_spread"), F.col("headers").alias("stored"),
                                         F.col("payload_digest").alias("stored_digest"))
-    joined = (rows.where("revisit").drop("full", "revisit", "time").join(latest, "record", "left")
-              .join(sources, "source", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
+    # Revisits without a response match nothing; a hash beside their NULL keeps them from meeting in one task.
+    spread = F.when(F.col("source").isNull(), F.hash("record")).otherwise(0)
+    joined = (rows.where("revisit").drop("full", "revisit", "time").join(latest, "record", "left").withColumn("_spread", spread)
+              .join(sources, ["source", "_spread"], "left").drop("_spread").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
     tag, stored_tag = F.col("headers")["etag"], F.col("stored")["etag"]
     agrees = F.when(tag.isNotNull(), F.regexp_replace(tag, "^W/", "") == F.regexp_replace(stored_tag, "^W/", "")).otherwise(
         F.col("headers")["last-modified"] == F.col("stored")["last-modified"])

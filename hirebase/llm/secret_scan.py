@@ -99,12 +99,12 @@ def scan(versions: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...]
     order = F.array(*(F.lit(r.kind) for r in rules))
     findings = (spark.read.schema(LEDGER).parquet(ledger).where(F.size("spans") > 0)
                 .where(F.array_contains(current, F.struct("kind", "version"))).select("blob", "kind", F.inline("spans"))
-                .groupBy("blob").agg(F.array_sort(F.collect_set(F.struct(
-                    "start", F.array_position(order, F.col("kind")).alias("rank"), "kind", "end"))).alias("found")))
-    secrets = F.transform(F.coalesce("found", F.array().cast(findings.schema["found"].dataType)),
+                .groupBy(F.col("blob").alias("_found_in")).agg(F.array_sort(F.collect_set(F.struct(
+                    "start", F.array_position(order, F.col("kind")).alias("rank"), "kind", "end"))).alias("_found")))
+    secrets = F.transform(F.coalesce("_found", F.array().cast(findings.schema["_found"].dataType)),
                           lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return (versions.join(findings, versions["_blob"] == findings["blob"], "left")
-            .withColumn("secrets", secrets).drop("_blob", "blob", "found"))
+    return (versions.join(findings, F.col("_blob") == F.col("_found_in"), "left")
+            .withColumn("secrets", secrets).drop("_blob", "_found_in", "_found"))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
@@ -119,7 +119,16 @@ def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with secrets in ``text`` replaced by a mark and ``n_chars`` brought up to date; no row is dropped."""
+    """``docs`` with secrets in ``text`` replaced by a mark and ``n_chars``, if there is one, brought up to date.
+
+    No row is dropped, repeated ones included, and all other columns stay as they
+    are, whatever their names.  A NULL text stays NULL; an empty table stays empty.
+    """
     found = F.size("secrets") > 0
-    clean = scan(docs).withColumn("text", F.when(found, redacted(F.col("text"), F.col("secrets"))).otherwise(F.col("text")))
-    return clean.withColumn("n_chars", F.when(found, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    # The row travels as one value, so that no column of it meets one of the scan's.
+    scanned = scan(docs.select("text", F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))).withColumn(
+        "text", F.when(found, redacted(F.col("text"), F.col("secrets"))).otherwise(F.col("text")))
+    renewed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        renewed["n_chars"] = F.when(found, F.length("text").cast("long")).otherwise(F.col("row")["n_chars"])
+    return scanned.select(*((renewed[name] if name in renewed else F.col("row")[name]).alias(name) for name in docs.columns))
