@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirebase.llm import byte_bpe, exact_dedup, near_dedup, packing, quality, secret_scan, toxicity
+from hirebase.llm import byte_bpe, exact_dedup, language_model, near_dedup, packing, quality, secret_scan, toxicity
 from hirebase.llm.common import documents, labels, tokenizer_file
 from hirebase.llm.token_counts import count_tokens
 
@@ -71,3 +71,12 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its group of near duplicates, on shingles of four words."""
     return near_dedup.near_duplicates(documents(spark, tables), near_dedup.Similarity(words=4))
+
+
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probability of every document under a language model; a fifth of the ids is held out from training."""
+    docs, held_out = documents(spark, tables), fold(5) == 1
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
