@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -42,35 +43,46 @@ def words(text: str) -> list[bytes]:
     return text.encode().lower().split()  # of bytes, both know ASCII only
 
 
+class Coder:
+    """What every worker knows of the words: the counts of the listed ones, and each word's class as a code.
+
+    The end has code 0, then come the words that are classes, then the endings.
+    """
+
+    def __init__(self, own: list[bytes], listed: dict[bytes, int], endings: np.ndarray):
+        order = [END, *own, *(listed.keys() - {END, *own})]
+        self.ids = {word: i for i, word in enumerate(order)}
+        self.counts = np.array([listed[word] for word in order], "f8")
+        self.first_ending = 1 + len(own)
+        self.size = self.first_ending + ENDINGS
+        self.codes = np.array([*range(self.first_ending), *map(self.ending, order[self.first_ending:])], "i4")
+        tokens, distinct = endings
+        self.log_sizes = np.concatenate([np.zeros(self.first_ending), np.log10(tokens + 0.5 * (distinct + 1))])
+
+    def ending(self, word: bytes) -> int:
+        return self.first_ending + zlib.crc32(word[-2:]) % ENDINGS
+
+    def look_up(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Places in the list and codes of a text's tokens and its end, and the words that aren't listed (place -1)."""
+        ids = np.fromiter(map(self.ids.get, tokens, repeat(-1)), "i4", len(tokens))
+        codes, other = self.codes[ids], np.flatnonzero(ids < 0)
+        others = [tokens[i] for i in other.tolist()]
+        codes[other] = [self.first_ending + zlib.crc32(word[-2:]) % ENDINGS for word in others]
+        return np.append(ids, 0), np.append(codes, 0), others
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` of all training tokens as a table, the listed ones also as a dict, and the trained states."""
+    """``counts`` of all training tokens as a table, what workers know of them, and the trained states."""
 
     counts: DataFrame = field(repr=False)
-    listed: dict[bytes, int] = field(repr=False)
+    coder: Coder = field(repr=False)
     least_listed: int
     tokens: int
     distinct: int
-    coder: Coder = field(repr=False)
     states: HiddenMarkov = field(repr=False)
 
 
-class Coder:
-    """Codes of classes: 0 for the end, then words of their own class, then endings; and the endings' sizes."""
-
-    def __init__(self, own: list[bytes], tokens: np.ndarray, distinct: np.ndarray):
-        self.codes = {word: i for i, word in enumerate([END, *own])}
-        self.size = len(self.codes) + ENDINGS
-        self.log_sizes = np.log10(tokens + 0.5 * (distinct + 1))
-
-    def ending(self, word: bytes) -> int:
-        return zlib.crc32(word[-2:]) % ENDINGS
-
-    def encode(self, tokens: list[bytes]) -> np.ndarray:
-        known, first = self.codes, len(self.codes)
-        return np.array([known[w] if w in known else first + self.ending(w) for w in tokens] + [0], "u2")
-
-
 def count_tokens(docs: DataFrame) -> DataFrame:
     """``word, n`` for all tokens of the texts, added up in each task before words meet."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +128,7 @@ def _encoded(docs: DataFrame, coder: Coder) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 512):
-                texts = [shared.value.encode(words(text.as_py())) for text in batch.column(0).slice(at, 512)]
+                texts = [shared.value.look_up(words(text.as_py()))[1] for text in batch.column(0).slice(at, 512)]
                 rows, first = windows(texts, shared.value.size)
                 yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()], pa.binary()), pa.array([first.tobytes()], pa.binary())],
                                                  ["codes", "first"])
@@ -163,15 +175,15 @@ def train(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Langua
     sizes = np.zeros((2, ENDINGS))
     for row in endings:
         sizes[:, row["ending"]] = row["n"], row["words"]
-    coder = Coder(own, *sizes)
-    frequencies = np.concatenate([[listed[word] for word in coder.codes], sizes[0]]) + 0.5
+    coder = Coder(own, listed, sizes)
+    frequencies = np.concatenate([coder.counts[:coder.first_ending], sizes[0]]) + 0.5
     frequencies /= frequencies.sum()
     model = untrained(frequencies, states)
     if tokens:
         texts = stored(_encoded(docs, coder), "coded-texts")
         for _ in range(rounds):
             model = improved(_round(texts, model), frequencies)
-    return LanguageModel(counts, listed, least_listed, tokens, distinct, coder, model)
+    return LanguageModel(counts, coder, least_listed, tokens, distinct, model)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -182,34 +194,31 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     smoothed frequencies alone.  A NULL text is empty and repeated rows get a row each.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.listed, model.coder, model.states))
+    shared = spark.sparkContext.broadcast((model.coder, model.states))
     log_total = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
     result = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("n_tokens long, n_known long, base double, score double").fields])
     schema = T.StructType.fromDDL("row long, word binary, n long").add("text", result)
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text with what its listed words give, and one for each of its other words."""
-        counts, coder, states = shared.value
+        coder, states = shared.value
+        logs = np.log10(coder.counts + 0.5)
+        shares = np.where(coder.codes < coder.first_ending, 0, logs)  # words of an ending share its probability by their counts
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
                 fields = pa.struct([("doc_id", part.column(1).type), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                                     ("base", pa.float64()), ("score", pa.float64())])
-                texts = [words(text.as_py()) for text in part.column(2)]
-                coded = [coder.encode(tokens) for tokens in texts]
+                texts = [coder.look_up(words(text.as_py())) for text in part.column(2)]
+                likely = log_likelihoods(states, [codes for _, codes, _ in texts])
                 row, word, n, of_text = [], [], [], []
-                for i, doc_id, tokens, codes, likely in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), texts, coded,
-                                                            log_likelihoods(states, coded)):
-                    found = [counts.get(w, -1) for w in tokens]
-                    others = Counter(w for w, c in zip(tokens, found) if c < 0)
-                    known = np.array([*found, counts[END]], "f8")
-                    logs = np.log10(known[known >= 0] + 0.5)
-                    # The words of an ending share its probability by their counts; those of the others are added later.
-                    by_ending = codes >= len(coder.codes)
-                    within = np.log10(known[by_ending & (known >= 0)] + 0.5).sum() - coder.log_sizes[codes[by_ending] - len(coder.codes)].sum()
+                for i, doc_id, (ids, codes, others), classes in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), texts, likely):
+                    found = ids[ids >= 0]
+                    within = shares[found].sum() - coder.log_sizes[codes].sum()
                     row.append(i), word.append(b" %d" % i), n.append(0)
-                    of_text.append({"doc_id": doc_id, "n_tokens": len(codes), "n_known": int((known > 0).sum()),
-                                    "base": float(logs.sum() - log_total * len(codes)), "score": float(likely + within)})
+                    of_text.append({"doc_id": doc_id, "n_tokens": len(ids), "n_known": int((coder.counts[found] > 0).sum()),
+                                    "base": float(logs[found].sum() - log_total * len(ids)), "score": float(classes + within)})
+                    others = Counter(others)
                     row += [i] * len(others)
                     word += others.keys()
                     n += others.values()
