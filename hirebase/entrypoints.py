@@ -9,9 +9,13 @@ fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirebase import config
+from hirebase.operators.joins import checked_broadcast
 from hirebase.operators.partitioning import spread_for_cpu
 from hirebase.plans import backup as backup_plan
 from hirebase.plans import landing as landing_plan
@@ -20,6 +24,7 @@ from hirebase.plans import profiles, quality, reports
 from hirebase.plans import reset as reset_plan
 from hirebase.plans import upsert as upsert_plan
 from hirebase.schemas import DEPARTMENTS, EMPLOYEES, JOBS
+from hirebase.sources import loads
 from hirebase.sources.landing import read_landing_lines
 from hirebase.sources.tables import TableLocation, read_hiring_tables, read_table
 
@@ -318,6 +323,74 @@ def upsert_employees_from_landing(spark: SparkSession, tables: TableLocation,
 
 
 
+def landed_hires_never_loaded(spark: SparkSession, tables: TableLocation) -> DataFrame:
+    """Employees who landed in hire files but are neither stored nor loaded, so that their lines can be sent again."""
+    return migrate_plan.landed_hires_never_loaded(_plan(spark, tables), read_table(spark, tables, "employees"))
+
+
+def salvage_aborted_batches(spark: SparkSession, tables: TableLocation, target: str | None = None) -> DataFrame:
+    """Migrate the landed batches, then load the good records of those refused; returns the hires that this adds."""
+    target = target or config.workspace(spark, "migration")
+    landing = read_landing_lines(spark, tables)
+    migrate_plan.migrate(spark, landing, target)
+    salvaged = migrate_plan.salvage(spark, landing, target)
+    return migrate_plan.loaded_rows(spark, target, "employees").join(checked_broadcast(salvaged), "batch_id", "left_semi")
+
+
+def undo_redelivered_loads(spark: SparkSession, tables: TableLocation, target: str | None = None) -> DataFrame:
+    """Migrate the landed batches, then take back what copies of hire files loaded again; returns the hires left."""
+    target = target or config.workspace(spark, "migration")
+    landing = read_landing_lines(spark, tables)
+    migrate_plan.migrate(spark, landing, target)
+    migrate_plan.undo_redelivered_loads(spark, landing, target)
+    return migrate_plan.loaded_rows(spark, target, "employees")
+
+
+def reload_after_reset(spark: SparkSession, tables: TableLocation, target: str | None = None) -> DataFrame:
+    """Migrate the landed batches, empty the target and load the same delivery again; returns the hires loaded."""
+    target = target or config.workspace(spark, "migration")
+    landing = read_landing_lines(spark, tables)
+    migrate_plan.migrate(spark, landing, target)
+    reset_plan.reset(spark, target)
+    migrate_plan.migrate(spark, landing, target)
+    return migrate_plan.loaded_rows(spark, target, "employees")
+
+
+def migrate_report_backup(spark: SparkSession, tables: TableLocation, target: str | None = None, report_root: str | None = None,
+                          backup_root: str | None = None, year: int = 2021) -> DataFrame:
+    """The whole cycle: load the landed batches, store both reports, back the tables up; one row per stored output.
+
+    A new target starts with the stored departments and jobs that a backup can hold, and
+    without employees.  Reports and backup read one snapshot of the target, so a load
+    that is committed in between shows in none of them.
+    """
+    target = target or config.workspace(spark, "migration")
+    report_root = report_root or config.workspace(spark, "reports")
+    backup_root = backup_root or config.workspace(spark, "backups")
+    known = {name: backup_plan.writable_rows(read_table(spark, tables, name), name) for name in ("departments", "jobs")}
+    migrate_plan.start_with(spark, target, known)
+    migrate_plan.migrate(spark, read_landing_lines(spark, tables), target)
+    loaded = loads.snapshot(spark, target)
+    quarterly = reports.quarterly_hires_job(spark, loaded, f"{report_root}/quarterly-hires", year)
+    above = reports.departments_above_average_job(spark, loaded, f"{report_root}/above-average", year)
+    folder, _ = backup_plan.backup(spark, read_hiring_tables(spark, loaded), backup_root)
+
+    def row(output: str, stored: DataFrame, hires=None) -> DataFrame:
+        total = F.lit(None).cast("long") if hires is None else F.coalesce(F.sum(hires), F.lit(0)).cast("long")
+        return stored.agg(F.lit(output).alias("output"), F.count(F.lit(1)).alias("rows"), total.alias("hires"))
+
+    rows = [row("quarterly_hires", quarterly, F.col("Q1") + F.col("Q2") + F.col("Q3") + F.col("Q4")),
+            row("above_average", above, F.col("employees_hired"))]
+    rows += [row(name, backup_plan.read_backup(spark, folder, name)) for name in backup_plan.BACKUP_ORDER]
+    return functools.reduce(DataFrame.unionByName, rows)
+
+
+def restore_tables(spark: SparkSession, backup_folder: str, tables: str) -> dict[str, DataFrame]:
+    """Replace the hiring tables in the folder ``tables`` by those of a complete backup, and return them."""
+    backup_plan.restore(spark, backup_folder, tables)
+    return read_hiring_tables(spark, tables)
+
+
 # --------------------------------------------------------------------------- sketches, identity, forecast
 
 def approx_distinct_names_per_department(spark: SparkSession, tables: TableLocation) -> DataFrame:

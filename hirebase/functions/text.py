@@ -1,10 +1,10 @@
-"""Text expressions: CSV fields of one landed line, the blank test, name folding.
+"""Text expressions: CSV fields of one record, the blank test, name folding.
 
-A landed line is one CSV record: fields separated by commas, each optionally in
-double quotes, a doubled quote inside quotes standing for one quote, an
-unclosed quote running to the end of the line, nothing trimmed.  Characters
-after a closing quote belong to the same field, and a quote inside an
-unquoted field is an ordinary character.  An empty line has no fields.
+A record has fields separated by commas, each optionally in double quotes, a
+doubled quote inside quotes standing for one quote, an unclosed quote running to
+the end of the record, nothing trimmed.  Characters after a closing quote belong to
+the same field, and a quote inside an unquoted field is an ordinary character.  An
+empty record has no fields.
 """
 
 from __future__ import annotations
@@ -34,6 +34,15 @@ _QUOTED_BODY = '^"((?:[^"]|"")*+)'
 _AFTER_CLOSING_QUOTE = '(?s)^"(?:[^"]|"")*+"(.*)$'
 
 
+# Whole fields with their commas, then one whose quote isn't closed.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]|"")*+"[^,]*+|(?!")[^,]*+),)*+"(?:[^"]|"")*+\z'
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """True if a line that starts a record ends within a quoted field, which the next line continues."""
+    return line.rlike(_OPEN_QUOTE)
+
+
 def _unquote(token: Column) -> Column:
     body = F.replace(F.regexp_extract(token, _QUOTED_BODY, 1), F.lit('""'), F.lit('"'))
     tail = F.regexp_extract(token, _AFTER_CLOSING_QUOTE, 1)

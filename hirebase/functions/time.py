@@ -6,6 +6,9 @@ here depends on the session time zone.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,13 @@ from pyspark.sql import functions as F
 # hour, minute and second, a literal T between date and time and a literal Z.
 HIRE_TIME_PATTERN = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})Z\z"
 
+# What loads accept beyond that: any decimal digit of Unicode, small letters, a day padded with a space.
+LOADED_TIME_PATTERN = (r"(?i)\A\p{Nd}{4}-(?:0?[1-9]|1[0-2])-(?:[ 0]?[1-9]|[12]\p{Nd}|3[01])T"
+                       r"(?:[01]?\p{Nd}|2[0-3]):[0-5]?\p{Nd}:[0-5]?\p{Nd}Z\z")
+# All digits but the ASCII ones, and the ASCII digit of each one's value.
+OTHER_DIGITS = "".join(c for c in map(chr, range(0x80, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd")
+DIGIT_VALUES = "".join(str(unicodedata.digit(c)) for c in OTHER_DIGITS)
+
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -22,13 +32,20 @@ def parse_hire_time(text: Column) -> Column:
     The date must exist (no 30 February), the year be at least 1, the hour
     below 24 and minute and second below 60.
     """
-    parts = F.split(text, "[-T:Z]", -1)
+    return F.when(text.rlike(HIRE_TIME_PATTERN), _wall_clock(text))
+
+
+def parse_loaded_time(text: Column) -> Column:
+    """The wall-clock time of a hire as loads read it, or NULL when it is not a real one (see ``LOADED_TIME_PATTERN``)."""
+    return F.when(text.rlike(HIRE_TIME_PATTERN), _wall_clock(text)).when(
+        text.rlike(LOADED_TIME_PATTERN), _wall_clock(F.translate(text, OTHER_DIGITS, DIGIT_VALUES)))
+
+
+def _wall_clock(text: Column) -> Column:
+    parts = F.split(text, "[-Tt:Zz]", -1)
     year, month, day, hour, minute, second = (F.get(parts, i).try_cast("int") for i in range(6))
     in_range = (year >= 1) & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(
-        text.rlike(HIRE_TIME_PATTERN),
-        F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second)),
-    )
+    return F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def ntz_literal(year: int, month: int = 1, day: int = 1) -> Column:

@@ -1,15 +1,18 @@
-"""Classify landed CSV lines and bind valid ones to typed rows.
+"""Classify landed CSV lines and bind valid records to typed rows.
 
-Each line is judged on its own, so classification is a narrow (map-only)
-transformation that runs inside one stage at any scale:
+A file's lines form records, mostly one each (see ``operators.records``); every line has
+its record's status:
 
 * ``rejected``  a field is empty or only whitespace (tested first, as the
-  load sets such lines aside and carries on);
+  load sets such records aside and carries on);
 * ``malformed`` otherwise, when the field count differs from the file's, an id
-  field is not a 32-bit integer, the hire time is not a real
-  ``YYYY-M-DTH:M:SZ`` time, or the line is not valid UTF-8; an empty line has
-  no fields and is malformed; a malformed line refuses its whole batch;
+  field is not a 32-bit integer, the hire time is not a real one, or the text is
+  not valid UTF-8; an empty line has no fields and is malformed; a malformed
+  record refuses its whole batch;
 * ``valid``     everything else.
+
+What belongs to the record as a whole stands on its first line; the others have no
+fields and no hire time.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirebase.functions import blank_field_position, csv_fields, parse_hire_time, parse_int32
+from hirebase.functions import blank_field_position, csv_fields, parse_int32, parse_loaded_time
 from hirebase.functions.text import may_have_blank_field
+from hirebase.operators.records import CHUNK_LINES, MAX_CHUNKS, records_of
 from hirebase.schemas import LANDING_FILES, TableSpec
 
 VALID, REJECTED, MALFORMED = "valid", "rejected", "malformed"
@@ -54,21 +58,38 @@ def _once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, ``field_count``, ``blank_field``, ``hire_time``, ``table_name`` and ``status``.
+def classify_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES, max_chunks: int = MAX_CHUNKS) -> DataFrame:
+    """Add ``fields``, ``field_count``, ``blank_field``, ``hire_time``, ``table_name``, ``status`` and ``continues``.
 
-    ``lines`` has at least ``object_name`` and ``line``.  Lines of files that are
-    not hiring files are malformed.  Parsing is CPU-bound; the landing readers
-    spread a scan that arrives in fewer partitions than there are cores.
+    ``lines`` has at least ``batch_id``, ``object_name``, ``line_no`` and ``line``, and all
+    lines of each file in it.  ``continues`` tells whether a line begins within a quoted
+    field.  Lines of files that are not hiring files are malformed, and so are those of a
+    record of more than about a million lines, which isn't put together.
+    """
+    records = records_of(lines, chunk_lines, max_chunks)
+    found = ["fields", "field_count", "blank_field", "hire_time", "table_name", "status"]
+    if records is None:
+        return _judge(lines, F.col("line")).select("*", F.lit(False).alias("continues"))
+    judged = _judge(records, F.coalesce("record", F.lit(""))).select(*found, F.posexplode("members").alias("_place", "_row"))
+    first = F.col("_place") == 0
+    of_record = {"fields": F.when(first, F.col("fields")).otherwise(F.array().cast("array<string>")),
+                 "field_count": F.when(first, F.col("field_count")).otherwise(0), "hire_time": F.when(first, F.col("hire_time"))}
+    return judged.select("_row.*", *(of_record.get(name, F.col(name)).alias(name) for name in found), (~first).alias("continues"))
+
+
+def _judge(records: DataFrame, line: Column) -> DataFrame:
+    """``records`` with what ``classify_lines`` finds in the text ``line``.
+
+    Parsing is CPU-bound; the landing readers spread a scan that arrives in fewer
+    partitions than there are cores.
     """
-    line = F.col("line")
-    parsed = _once(lines, fields=csv_fields(line))
+    parsed = _once(records, fields=csv_fields(line))
 
     specs = LANDING_FILES
     arity = _case_by_file({f: F.lit(s.arity) for f, s in specs.items()})
     ids_ok = _case_by_file({f: _ids_ok(s) for f, s in specs.items()}, F.lit(False))
     time_specs = {f: s for f, s in specs.items() if s.time_field}
-    hire_time = _case_by_file({f: parse_hire_time(_field(s.time_field)) for f, s in time_specs.items()})
+    hire_time = _case_by_file({f: parse_loaded_time(_field(s.time_field)) for f, s in time_specs.items()})
     needs_time = F.col("object_name").isin(list(time_specs))
     field_count = F.size("fields").cast("int")
     shape_ok = F.coalesce(field_count == arity, F.lit(False))
@@ -95,13 +116,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def bind_rows(classified: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> DataFrame:
-    """Typed rows of the valid lines of one landing file, plus the ``keep`` columns.
+    """Typed rows of the valid records of one landing file, plus the ``keep`` columns of their first lines.
 
     Names keep their padding and the text NULL stays text; ids become 32-bit
     integers and hire times wall-clock timestamps.
     """
     keep = keep or []
-    rows = classified.where((F.col("object_name") == spec.landing_file) & (F.col("status") == VALID))
+    rows = classified.where((F.col("object_name") == spec.landing_file) & (F.col("status") == VALID) & ~F.col("continues"))
     values = []
     for i, field in enumerate(spec.loaded.fields, start=1):
         if i in spec.id_fields:

@@ -21,7 +21,9 @@ from pyspark.sql import types as T
 
 from hirebase.functions import fits_int32, ntz_from_utc_instant, utc_instant
 from hirebase.schemas import HIRING_TABLES, spec
+from hirebase.sources import fs
 from hirebase.sources.avro import read_avro, write_avro
+from hirebase.sources.tables import replace_tables
 
 BACKUP_ORDER = ("employees", "departments", "jobs")
 
@@ -66,6 +68,14 @@ def blocking_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def writable_rows(df: DataFrame, table: str) -> DataFrame:
+    """The rows of a table that a backup can hold."""
+    blocked = F.lit(False)
+    for _, cond in _blocking_columns(df, table):
+        blocked = blocked | cond
+    return df.where(~blocked)
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Columns of the table's Avro record, cast to its types; hire times read as UTC."""
     cols = []
@@ -140,3 +150,18 @@ def backup_report(spark: SparkSession, tables: dict[str, DataFrame], root: str)
 def read_backup(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of a backup folder, with its stored column types."""
     return restore_view(read_avro(spark, f"{folder}/{table}"), table)
+
+
+class RestoreRefused(RuntimeError):
+    """Raised when a backup lacks a table; nothing has been changed then."""
+
+
+def restore(spark: SparkSession, folder: str, location: str) -> None:
+    """Replace the three hiring tables in the folder ``location`` by those of a backup, all in one step.
+
+    The backup must be complete: a table whose write didn't finish counts as missing.
+    """
+    missing = [name for name in BACKUP_ORDER if not fs.exists(spark, f"{folder}/{name}/_SUCCESS")]
+    if missing:
+        raise RestoreRefused(f"the backup {folder} lacks {', '.join(missing)}")
+    replace_tables(spark, location, {name: read_backup(spark, folder, name) for name in BACKUP_ORDER})

@@ -1,10 +1,10 @@
 """DuckDB statements of the landing-line views and migration outputs.
 
-``CLASSIFIED_LINES`` restates the line rules of ``operators.classify`` in
-DuckDB SQL: fields are cut with a regular expression (DuckDB's RE2 has no
-possessive quantifier, so the text after a closing quote is found from the
-length of the quoted body), blank fields are found with the same whitespace
-set, ids with a digit pattern and a 32-bit cast, hire times with the format
+``CLASSIFIED_LINES`` restates the rules of ``operators.classify`` in DuckDB SQL: each
+file becomes one text, which a regular expression cuts into records; fields are cut
+with another one (RE2 has no possessive quantifier, so the text after a closing quote
+is found from the length of the quoted body), blank fields are found with the same
+whitespace set, ids with a digit pattern and a 32-bit cast, hire times with the format
 pattern and a calendar check.
 """
 
@@ -18,20 +18,52 @@ def _id_ok(field: str) -> str:
     return f"coalesce(regexp_full_match({field}, '[+-]?[0-9]+') AND TRY_CAST({field} AS INTEGER) IS NOT NULL, false)"
 
 
-CLASSIFIED_LINES = f"""
-tok AS (
-    SELECT *, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS toks
-    FROM landing_lines),
-parsed AS (
-    SELECT * EXCLUDE (toks),
-           CASE WHEN line = '' THEN CAST([] AS VARCHAR[]) ELSE list_transform(toks, lambda t:
+_FIELD = r'(?:"(?:[^"]|"")*"?[^,\n]*|[^",\n][^,\n]*|)'
+# The time that loads accept, in ASCII digits; the tables hold no others.
+_LOADED_TIME = (r"(?i)^([0-9]{4})-(0?[1-9]|1[0-2])-([ 0]?[1-9]|[12][0-9]|3[01])T([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])Z$")
+
+
+def _fields(line: str) -> str:
+    return f"""CASE WHEN {line} = '' THEN CAST([] AS VARCHAR[]) ELSE
+               list_transform(regexp_extract_all(',' || {line}, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1), lambda t:
                CASE WHEN starts_with(t, '"')
                     THEN replace(regexp_extract(t, '{_BODY}', 1), '""', '"')
                          || substr(t, length(regexp_extract(t, '{_BODY}', 1)) + 3)
-                    ELSE t END) END AS fields
-    FROM tok),
+                    ELSE t END) END"""
+
+
+def _time(part: str) -> str:
+    """The wall-clock time of the struct of matched parts, NULL when it isn't a real one."""
+    return f"""CASE WHEN {part}.y <> '' AND TRY_CAST({part}.y AS INTEGER) >= 1 AND TRY_CAST({part}.h AS INTEGER) < 24
+                     AND TRY_CAST({part}.mi AS INTEGER) < 60 AND TRY_CAST({part}.s AS INTEGER) < 60
+                     AND TRY_CAST({part}.y || '-' || lpad(trim({part}.mo), 2, '0') || '-' || lpad(trim({part}.d), 2, '0') AS DATE) IS NOT NULL
+                THEN make_timestamp(TRY_CAST({part}.y AS BIGINT), TRY_CAST({part}.mo AS BIGINT), TRY_CAST(trim({part}.d) AS BIGINT),
+                                    TRY_CAST({part}.h AS BIGINT), TRY_CAST({part}.mi AS BIGINT), TRY_CAST({part}.s AS DOUBLE))
+           END"""
+
+
+CLASSIFIED_LINES = f"""
+files AS (
+    SELECT batch_id, object_name, string_agg(line, chr(10) ORDER BY line_no) || chr(10) AS body
+    FROM landing_lines GROUP BY ALL),
+cut AS (
+    SELECT batch_id, object_name, regexp_extract_all(body, '{_FIELD}(?:,{_FIELD})*\n') AS found FROM files),
+cut_records AS (
+    SELECT batch_id, object_name, unnest(found) AS body, generate_subscripts(found, 1) AS i FROM cut),
+records AS (
+    SELECT batch_id, object_name, replace(body, chr(10), '') AS record, length(body) - length(replace(body, chr(10), '')) AS n,
+           CAST(sum(length(body) - length(replace(body, chr(10), ''))) OVER (PARTITION BY batch_id, object_name ORDER BY i) AS BIGINT) AS upto
+    FROM cut_records),
+placed AS (
+    SELECT batch_id, object_name, record, unnest(range(upto - n + 1, upto + 1)) AS place, upto - n + 1 AS first FROM records),
+lined AS (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, object_name ORDER BY line_no) AS place FROM landing_lines),
+parsed AS (
+    SELECT l.*, p.place > p.first AS continues, {_fields("record")} AS fields
+    FROM lined l JOIN placed p USING (batch_id, object_name, place)),
 shaped AS (
-    SELECT *, CAST(len(fields) AS INTEGER) AS field_count,
+    SELECT *, CASE WHEN continues THEN 0 ELSE CAST(len(fields) AS INTEGER) END AS field_count,
+           CAST(len(fields) AS INTEGER) AS fields_found,
            CAST(nullif(coalesce(list_position(
                list_transform(fields, lambda f: NOT regexp_matches(f, '[^{WS_CLASS}]')), true), 0), 0) AS INTEGER)
                AS blank_field,
@@ -39,21 +71,15 @@ shaped AS (
                             WHEN 'hired_employees.csv' THEN 5 END AS arity,
            CASE object_name WHEN 'departments.csv' THEN 'departments' WHEN 'jobs.csv' THEN 'jobs'
                             WHEN 'hired_employees.csv' THEN 'employees' END AS table_name,
-           regexp_extract(coalesce(fields[3], ''), '{_TIME}', ['y', 'mo', 'd', 'h', 'mi', 's']) AS tp
+           regexp_extract(coalesce(fields[3], ''), '{_LOADED_TIME}', ['y', 'mo', 'd', 'h', 'mi', 's']) AS tp,
+           regexp_extract(coalesce(fields[3], ''), '{_TIME}', ['y', 'mo', 'd', 'h', 'mi', 's']) AS strict
     FROM parsed),
 timed AS (
-    SELECT *,
-           CASE WHEN tp.y <> '' AND TRY_CAST(tp.y AS INTEGER) >= 1 AND TRY_CAST(tp.h AS INTEGER) < 24
-                     AND TRY_CAST(tp.mi AS INTEGER) < 60 AND TRY_CAST(tp.s AS INTEGER) < 60
-                     AND TRY_CAST(tp.y || '-' || lpad(tp.mo, 2, '0') || '-' || lpad(tp.d, 2, '0') AS DATE) IS NOT NULL
-                THEN make_timestamp(TRY_CAST(tp.y AS BIGINT), TRY_CAST(tp.mo AS BIGINT), TRY_CAST(tp.d AS BIGINT),
-                                    TRY_CAST(tp.h AS BIGINT), TRY_CAST(tp.mi AS BIGINT), TRY_CAST(tp.s AS DOUBLE))
-           END AS parsed_time
-    FROM shaped),
+    SELECT *, {_time("tp")} AS parsed_time, {_time("strict")} AS strict_time FROM shaped),
 classified AS (
     SELECT *,
            CASE WHEN blank_field IS NOT NULL THEN 'rejected'
-                WHEN arity IS NULL OR field_count <> arity THEN 'malformed'
+                WHEN arity IS NULL OR fields_found <> arity THEN 'malformed'
                 WHEN object_name = 'hired_employees.csv'
                      AND NOT ({_id_ok('fields[1]')} AND {_id_ok('fields[4]')} AND {_id_ok('fields[5]')}
                               AND parsed_time IS NOT NULL) THEN 'malformed'
@@ -65,7 +91,7 @@ verdicts AS (
     FROM classified GROUP BY batch_id),
 accepted AS (
     SELECT c.* FROM classified c JOIN verdicts v USING (batch_id)
-    WHERE v.malformed_lines = 0 AND c.status = 'valid')
+    WHERE v.malformed_lines = 0 AND c.status = 'valid' AND NOT c.continues)
 """
 
 
@@ -75,13 +101,13 @@ def _with(body: str) -> str:
 
 CLASSIFY_LANDING_LINES = _with("""
 SELECT batch_id, object_name, line_no, status, field_count,
-       CASE WHEN status = 'valid' AND object_name = 'hired_employees.csv' THEN parsed_time END AS hire_time
+       CASE WHEN status = 'valid' AND NOT continues AND object_name = 'hired_employees.csv' THEN parsed_time END AS hire_time
 FROM classified
 """)
 
 MIGRATE_HIRING_FILES = _with("""
 SELECT c.batch_id, c.table_name,
-       CASE WHEN v.malformed_lines = 0 THEN count(*) FILTER (WHERE c.status = 'valid') ELSE 0 END AS loaded,
+       CASE WHEN v.malformed_lines = 0 THEN count(*) FILTER (WHERE c.status = 'valid' AND NOT c.continues) ELSE 0 END AS loaded,
        count(*) FILTER (WHERE c.status = 'rejected') AS rejected,
        CASE WHEN v.malformed_lines = 0 THEN 'loaded' ELSE 'aborted' END AS status
 FROM classified c JOIN verdicts v USING (batch_id)
@@ -118,14 +144,14 @@ FROM classified WHERE status = 'malformed' GROUP BY batch_id
 """)
 
 PARSE_HIRE_TIMES = _with("""
-SELECT batch_id, line_no, fields[3] AS raw_time, parsed_time AS hire_time, parsed_time IS NOT NULL AS ok
+SELECT batch_id, line_no, fields[3] AS raw_time, strict_time AS hire_time, strict_time IS NOT NULL AS ok
 FROM classified
 WHERE object_name = 'hired_employees.csv' AND field_count = 5 AND blank_field IS NULL
 """)
 
 REJECTS_PLAIN_TEXT = _with("""
-SELECT batch_id, table_name, line_no, array_to_string(fields, ',') AS text
-FROM classified WHERE status = 'rejected'
+SELECT batch_id, table_name, line_no, array_to_string(own, ',') AS text
+FROM (SELECT *, """ + _fields("(CASE WHEN continues THEN '\"' ELSE '' END || line)") + """ AS own FROM classified WHERE status = 'rejected')
 """)
 
 LANDING_FILE_PROFILE = _with("""
@@ -170,7 +196,7 @@ LATE_LANDING_HIRES = _with("""
 SELECT batch_id, line_no, TRY_CAST(fields[1] AS INTEGER) AS id, parsed_time AS hire_time, landed_at,
        CAST(floor((epoch_us(landed_at) - epoch_us(parsed_time)) / 86400000000) AS INTEGER) AS lag_days
 FROM classified
-WHERE status = 'valid' AND object_name = 'hired_employees.csv'
+WHERE status = 'valid' AND NOT continues AND object_name = 'hired_employees.csv'
   AND epoch_us(landed_at) - epoch_us(parsed_time) > 30 * CAST(86400000000 AS BIGINT)
 """)
 
@@ -294,3 +320,29 @@ SELECT id, arg_min(batch_id, (landed_at, batch_id, line_no)) AS batch_id,
        arg_min(job_id, (landed_at, batch_id, line_no)) AS job_id
 FROM loaded_e GROUP BY id
 """
+
+LANDED_HIRES_NEVER_LOADED = f"WITH {CLASSIFIED_LINES}, {_LOADED}" + """,
+landed AS (
+    SELECT TRY_CAST(fields[1] AS BIGINT) AS id, batch_id, line_no, landed_at, status FROM classified
+    WHERE object_name = 'hired_employees.csv' AND NOT continues AND """ + _id_ok("fields[1]") + """)
+SELECT id, count(*) AS records, count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE status = 'malformed') AS malformed,
+       arg_max(batch_id, (landed_at, batch_id, line_no)) AS last_batch_id,
+       arg_max(line_no, (landed_at, batch_id, line_no)) AS last_line_no
+FROM landed WHERE id NOT IN (SELECT id FROM employees) AND id NOT IN (SELECT id FROM loaded_e) GROUP BY id
+"""
+
+SALVAGE_ABORTED_BATCHES = _with("""
+SELECT batch_id, line_no, TRY_CAST(fields[1] AS INTEGER) AS id, fields[2] AS name, parsed_time AS datetime,
+       TRY_CAST(fields[4] AS INTEGER) AS department_id, TRY_CAST(fields[5] AS INTEGER) AS job_id
+FROM classified JOIN verdicts USING (batch_id)
+WHERE malformed_lines > 0 AND status = 'valid' AND NOT continues AND object_name = 'hired_employees.csv'
+""")
+
+_COPIES = REDELIVERED_BATCHES.replace("FROM landing_lines WHERE object_name", """FROM landing_lines
+           WHERE batch_id IN (SELECT batch_id FROM verdicts WHERE malformed_lines = 0) AND object_name""", 1).strip()
+
+UNDO_REDELIVERED_LOADS = f"WITH {CLASSIFIED_LINES}, {_LOADED}, copies AS ({_COPIES})" + """
+SELECT batch_id, line_no, id, name, datetime, department_id, job_id FROM loaded_e
+WHERE batch_id NOT IN (SELECT batch_id FROM copies)
+"""

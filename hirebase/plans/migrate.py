@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirebase.functions import join_fields
+from hirebase.functions import csv_fields, join_fields, parse_int32
 from hirebase.operators.classify import MALFORMED, REJECTED, VALID, bind_rows, classify_lines
 from hirebase.operators.joins import checked_broadcast
+from hirebase.plans.landing import redelivered_batches
 from hirebase.schemas import HIRING_TABLES, TableSpec
 from hirebase.sources import loads
 from hirebase.sources.loads import ledger, loaded_rows
@@ -93,10 +94,33 @@ def rejected_lines(classified: DataFrame, include_malformed: bool = False) -> Da
                     "blank_field", reason.alias("reason")))
 
 
+def landed_hires_never_loaded(plan: MigrationPlan, employees: DataFrame) -> DataFrame:
+    """Ids of landed hire records that are neither stored nor loaded, with how their records fared and the latest of them.
+
+    Only records whose first field is an id that the load accepts take part.
+    """
+    status = F.col("status")
+    refused = plan.verdicts.where("malformed_lines > 0").select("batch_id", F.lit(True).alias("_refused"))
+    records = plan.classified.where((F.col("object_name") == HIRING_TABLES["employees"].landing_file) & ~F.col("continues"))
+    found = (records.select("batch_id", "line_no", "landed_at", "status", parse_int32(F.get("fields", 0)).cast("long").alias("id"))
+             .where("id is not null").join(checked_broadcast(refused), "batch_id", "left"))
+    latest = F.max(F.struct("landed_at", "batch_id", "line_no")).alias("_last")
+    return (found.groupBy("id").agg(F.count(F.lit(1)).alias("records"), F.count_if(status == REJECTED).alias("rejected"),
+                                    F.count_if(status == MALFORMED).alias("malformed"),
+                                    F.count_if((status == VALID) & F.col("_refused").isNull()).alias("_loaded"), latest)
+            .where("_loaded = 0").join(employees.select(F.col("id").cast("long").alias("id")), "id", "left_anti")
+            .select("id", "records", "rejected", "malformed", F.col("_last.batch_id").alias("last_batch_id"),
+                    F.col("_last.line_no").alias("last_line_no")))
+
+
 def rejects_plain_text(classified: DataFrame) -> DataFrame:
-    """Set-aside lines rendered as comma-joined parsed fields, without quoting."""
+    """Set-aside lines rendered as comma-joined parsed fields, without quoting.
+
+    Of a record over several lines each line holds its own part.
+    """
+    within = F.concat(F.when(F.col("continues"), '"').otherwise(""), F.col("line"))
     return (classified.where(F.col("status") == REJECTED)
-            .select("batch_id", "table_name", "line_no", join_fields(F.col("fields")).alias("text")))
+            .select("batch_id", "table_name", "line_no", join_fields(csv_fields(within)).alias("text")))
 
 
 class MigrationPlan:
@@ -135,14 +159,15 @@ class MigrationPlan:
 
     def summary(self) -> DataFrame:
         """One row per batch and file present: rows loaded, lines set aside, status."""
+        valid_record = (F.col("status") == VALID) & ~F.col("continues")
         if not self.aborts:
             set_aside = F.col("status").isin(REJECTED, MALFORMED)
             return (self.classified.groupBy("batch_id", "table_name")
-                    .agg(F.count_if(F.col("status") == VALID).cast("long").alias("loaded"),
+                    .agg(F.count_if(valid_record).cast("long").alias("loaded"),
                          F.count_if(set_aside).cast("long").alias("rejected"))
                     .withColumn("status", F.lit(LOADED)))
         per_file = (self.classified.groupBy("batch_id", "table_name")
-                    .agg(F.count_if(F.col("status") == VALID).alias("valid"),
+                    .agg(F.count_if(valid_record).alias("valid"),
                          F.count_if(F.col("status") == REJECTED).alias("rejected")))
         verdict = checked_broadcast(self.verdicts.select("batch_id", "malformed_lines"))
         accepted = F.col("malformed_lines") == 0
@@ -212,6 +237,30 @@ def pending_lines(spark: SparkSession, landing: DataFrame, target: str) -> DataF
     return landing.join(checked_broadcast(pending), "batch_id", "left_semi")
 
 
+def _load(spark: SparkSession, lines: DataFrame, target: str, derived: DerivedOutputs | None, on_malformed: str) -> None:
+    """Judge and load whole batches as one run."""
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        plan = MigrationPlan(classified, on_malformed)
+        if not classified.isEmpty():
+            run_id = loads.new_run_id()
+            write_run_data(plan, target, run_id, derived=derived)
+            commit_run(plan, target, run_id)
+    finally:
+        classified.unpersist()
+
+
+def salvage(spark: SparkSession, landing: DataFrame, target: str, derived: DerivedOutputs | None = None) -> DataFrame:
+    """Load the valid records of the batches that the target refused, and set their malformed lines aside.
+
+    Such a batch is judged anew as a whole, so it counts as loaded from then on, and
+    salvaging or migrating again adds nothing.  Returns the ids of the salvaged batches.
+    """
+    refused = ledger(spark, target).where(F.col("status") == ABORTED).select("batch_id").distinct().checkpoint()
+    _load(spark, landing.join(checked_broadcast(refused), "batch_id", "left_semi"), target, derived, "reject")
+    return refused
+
+
 def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None,
             derived: DerivedOutputs | None = None, on_malformed: str = "abort") -> DataFrame:
     """Load landed batches into the tables under ``target``, each batch all or nothing.
@@ -227,21 +276,46 @@ def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None,
     if batches is not None:
         landing = landing.where(F.col("batch_id").isin(list(batches)))
     todo = pending_lines(spark, landing, target)
-    classified = classify_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        plan = MigrationPlan(classified, on_malformed)
-        if not classified.isEmpty():
-            run_id = loads.new_run_id()
-            write_run_data(plan, target, run_id, derived=derived)
-            commit_run(plan, target, run_id)
-    finally:
-        classified.unpersist()
+    _load(spark, todo, target, derived, on_malformed)
     # one row per landed batch, checkpointed so its size check and the join share one pass
     wanted = landing.select("batch_id").distinct().checkpoint()
     return migration_summary(spark, target).join(checked_broadcast(wanted), "batch_id", "left_semi")
 
 
+# The batch that rows belong to which a target held before any load.
+FIRST_ROWS = -2**63
+
+
+def start_with(spark: SparkSession, target: str, tables: dict[str, DataFrame]) -> None:
+    """Give an empty target rows to start with; a target that has had some already keeps those."""
+    if not ledger(spark, target).where(F.col("batch_id") == FIRST_ROWS).isEmpty():
+        return
+    run_id = loads.new_run_id()
+    for name, rows in tables.items():
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in HIRING_TABLES[name].loaded.fields]
+        loads.append(rows.select(F.lit(FIRST_ROWS).cast("long").alias("batch_id"), F.lit(None).cast("long").alias("line_no"), *typed),
+                     f"{target}/{name}", run_id)
+    entries = [(FIRST_ROWS, name, None, 0, LOADED, 0, None) for name in tables]
+    loads.append(spark.createDataFrame(entries, loads.LEDGER_SCHEMA).withColumn("committed_at", F.current_timestamp()),
+                 f"{target}/load_ledger", run_id)
+    loads.commit(spark, target, run_id)
+
+
+def undo_redelivered_loads(spark: SparkSession, landing: DataFrame, target: str) -> None:
+    """Take the hires back out that copies of an already loaded hire file loaded again.
+
+    Of loaded batches with the same hire file the earliest keeps its rows.  What is taken
+    back stays so when the migration runs again; departments and jobs are left alone.
+    """
+    hires = ledger(spark, target).where((F.col("table_name") == "employees") & (F.col("status") == LOADED)).checkpoint()
+    loaded = landing.join(checked_broadcast(hires.select("batch_id")), "batch_id", "left_semi")
+    copies = redelivered_batches(loaded).select("batch_id").checkpoint()
+    if not copies.isEmpty():
+        loads.withdraw(spark, target, hires.join(checked_broadcast(copies), "batch_id", "left_semi"))
+
+
 __all__ = [
+    "salvage", "start_with", "undo_redelivered_loads",
     "LOADED", "ABORTED", "MigrationPlan", "plan_migration", "batch_verdicts", "aborted_batches",
     "rejected_lines", "rejects_plain_text", "migrate", "write_run_data", "commit_run", "pending_lines",
     "ledger", "loaded_rows", "stored_rejects", "migration_summary",

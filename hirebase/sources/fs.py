@@ -1,11 +1,12 @@
 """Small file-system queries through the session's Hadoop configuration.
 
-These touch metadata only (existence, listing); data always moves through
+These touch metadata only (existence, listing, small marks); data always moves through
 Spark readers and writers.
 """
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,7 +37,25 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
-def create_empty(spark: SparkSession, location: str) -> None:
-    """Create an empty file, with the folders above it; it either exists afterwards or not."""
+def create_new(spark: SparkSession, location: str, text: str) -> bool:
+    """Create a file with the given text, and the folders above it; False if there is one already."""
     path, fs = _path(spark, location)
-    fs.create(path, False).close()
+    try:
+        out = fs.create(path, False)
+    except Py4JJavaError:
+        if fs.exists(path):
+            return False
+        raise
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    return True
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    path, fs = _path(spark, location)
+    stream = fs.open(path)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()

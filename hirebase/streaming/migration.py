@@ -39,6 +39,7 @@ from hirebase.sources import fs, loads
 
 STAGED = "staged_lines"
 STAGED_INDEX = "staged_index"
+INDEX_EVERY = 64
 
 INDEX_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -59,29 +60,50 @@ def read_landing_stream(spark: SparkSession, folder: str, files_per_trigger: int
     return reader.parquet(folder)
 
 
-def stage(lines: DataFrame, target: str, epoch_id: int) -> None:
-    """Keep one micro-batch's lines, and a one-row-per-batch index of them, under its epoch.
+def stage(lines: DataFrame, target: str, epoch_id: int) -> DataFrame:
+    """Keep one micro-batch's lines, and a one-row-per-batch index of them, under its epoch; returns the index.
 
-    Re-running the same epoch replaces both folders, so staging is idempotent.
+    Re-running the same epoch replaces both folders, so staging is idempotent.  Every
+    ``INDEX_EVERY`` epochs the index so far is written as one, for readers to start from.
     """
     spark = lines.sparkSession
-    folder = f"{target}/{STAGED}/epoch={epoch_id}"
+    folder, index = f"{target}/{STAGED}/epoch={epoch_id}", f"{target}/{STAGED_INDEX}/epoch={epoch_id}"
     lines.write.mode("overwrite").parquet(folder)
     (spark.read.schema(LANDING_LINES).parquet(folder)
      .groupBy("batch_id").agg(F.max("landed_at").alias("landed"), F.count(F.lit(1)).alias("lines"))
-     .withColumn("epoch", F.lit(epoch_id).cast("long"))
-     .write.mode("overwrite").parquet(f"{target}/{STAGED_INDEX}/epoch={epoch_id}"))
+     .select("*", F.lit(epoch_id).cast("long").alias("epoch"))
+     .write.mode("overwrite").parquet(index))
+    if epoch_id % INDEX_EVERY == INDEX_EVERY - 1:
+        staged_index(spark, target, epoch_id).write.mode("overwrite").parquet(f"{target}/{STAGED_INDEX}_upto/{epoch_id}")
+    return spark.read.schema(INDEX_SCHEMA).parquet(index)
 
 
-def staged_index(spark: SparkSession, target: str) -> DataFrame:
-    """(batch_id, landed, lines, epoch) of every staged batch and the epochs that hold its lines."""
-    path = f"{target}/{STAGED_INDEX}"
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], INDEX_SCHEMA)
-    return spark.read.schema(INDEX_SCHEMA).parquet(path)
+def staged_index(spark: SparkSession, target: str, epoch_id: int) -> DataFrame:
+    """(batch_id, landed, lines, epoch) of every batch staged up to an epoch and the epochs that hold its lines."""
+    path, summary = f"{target}/{STAGED_INDEX}", (epoch_id + 1) // INDEX_EVERY * INDEX_EVERY - 1
+    while summary >= 0 and not fs.exists(spark, f"{path}_upto/{summary}/_SUCCESS"):
+        summary -= INDEX_EVERY
+    folders = [f"{path}_upto/{summary}"] if summary >= 0 else []
+    folders += [folder for n in range(max(summary, -1) + 1, epoch_id + 1) if fs.exists(spark, folder := f"{path}/epoch={n}")]
+    return spark.read.schema(INDEX_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], INDEX_SCHEMA)
 
 
-def judge_complete_batches(spark: SparkSession, target: str, derived=None, everything: bool = False,
+def newest_epoch(spark: SparkSession, target: str) -> int:
+    """The last epoch that was staged, -1 if there is none."""
+    return max((int(name.split("=")[1]) for name in fs.list_children(spark, f"{target}/{STAGED_INDEX}") if "=" in name), default=-1)
+
+
+def staged_lines(spark: SparkSession, target: str, batches: DataFrame, epoch_id: int) -> DataFrame | None:
+    """All staged lines of ``batches``, read from the epochs that hold them; None without any."""
+    index = staged_index(spark, target, epoch_id)
+    epochs = sorted(r.epoch for r in index.join(checked_broadcast(batches), "batch_id", "left_semi").select("epoch").distinct().collect())
+    if not epochs:
+        return None
+    staged = spark.read.schema(LANDING_LINES).parquet(*[f"{target}/{STAGED}/epoch={e}" for e in epochs])
+    return spread_for_cpu(staged).join(checked_broadcast(batches), "batch_id", "left_semi")
+
+
+def judge_complete_batches(spark: SparkSession, target: str, epoch_id: int, derived=None, everything: bool = False,
                            after_load=None) -> None:
     """Migrate the staged batches that are complete (all of them when ``everything``).
 
@@ -89,7 +111,7 @@ def judge_complete_batches(spark: SparkSession, target: str, derived=None, every
     only the epochs holding their lines are read.  ``after_load`` is called with
     the target after each migration, to refresh reports that follow the loads.
     """
-    index = staged_index(spark, target)
+    index = staged_index(spark, target, epoch_id)
     judged = loads.judged_lines(spark, target).withColumnRenamed("lines", "judged")
     batches = (index.groupBy("batch_id").agg(F.max("landed").alias("landed"), F.sum("lines").alias("lines"))
                .join(judged, "batch_id", "left").where("judged is null or lines > judged"))
@@ -97,12 +119,9 @@ def judge_complete_batches(spark: SparkSession, target: str, derived=None, every
         latest = index.agg(F.max("landed").alias("latest"))
         batches = batches.join(latest, F.col("landed") < F.col("latest"))
     complete = batches.select("batch_id").checkpoint()
-    epochs = sorted(r.epoch for r in index.join(complete, "batch_id", "left_semi")
-                    .select("epoch").distinct().collect())
-    if not epochs:
+    lines = staged_lines(spark, target, complete, epoch_id)
+    if lines is None:
         return
-    staged = spark.read.schema(LANDING_LINES).parquet(*[f"{target}/{STAGED}/epoch={e}" for e in epochs])
-    lines = spread_for_cpu(staged).join(checked_broadcast(complete), "batch_id", "left_semi")
     migrate_plan.migrate(spark, lines, target, derived=derived)
     if after_load:
         after_load(target)
@@ -114,7 +133,7 @@ def start(landing_stream: DataFrame, target: str, checkpoint: str, derived=None,
 
     def each_batch(lines: DataFrame, epoch_id: int) -> None:
         stage(lines, target, epoch_id)
-        judge_complete_batches(lines.sparkSession, target, derived, after_load=after_load)
+        judge_complete_batches(lines.sparkSession, target, epoch_id, derived, after_load=after_load)
 
     writer = landing_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -126,5 +145,5 @@ def start(landing_stream: DataFrame, target: str, checkpoint: str, derived=None,
 
 def finish(spark: SparkSession, target: str, derived=None, after_load=None) -> DataFrame:
     """Judge every staged batch still waiting (input known complete); return the summary."""
-    judge_complete_batches(spark, target, derived, everything=True, after_load=after_load)
+    judge_complete_batches(spark, target, newest_epoch(spark, target), derived, everything=True, after_load=after_load)
     return migrate_plan.migration_summary(spark, target)

@@ -1,48 +1,53 @@
 """Landed, set-aside and malformed lines per file type and landing hour, as lines stream in.
 
-Classification is per line (stateless); counting is a streaming aggregation
-over one-hour windows of ``landed_at``.  The state is one row per file type and
-hour, so it is kept for good, and lines count however late they land.  Each micro-batch writes
-the rows it updated under ``<output>/epoch=<id>`` (a re-run epoch replaces its
-folder), and the current result is the latest row of every key.
+A line's status can depend on the lines before it in its file, so each micro-batch keeps
+its lines and judges the files that it touches with all of their lines so far.  The
+counts of those files are written under ``<output>/epoch=<id>`` (a re-run epoch replaces
+its folder), and the latest row of every file counts, however late its lines land.
 
 ``compact`` writes the current rows as a snapshot under
 ``<output>/_snapshots/upto=<epoch>``; later reads take the newest complete
-snapshot plus only the epoch folders after it (pruned by the partition
-column), so a long-running monitor does not re-read its whole history.
+snapshot plus only the epoch folders after it, so a long-running monitor neither
+lists nor reads its whole history.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirebase.operators.classify import MALFORMED, REJECTED, classify_lines
 from hirebase.sources import fs
+from hirebase.streaming.migration import stage, staged_lines
 
 # Folder under the output for snapshots; a leading underscore keeps it out of
 # the partition discovery of the epoch folders.
 SNAPSHOTS = "_snapshots"
-KEY = ["object_name", "hour"]
+STAGED = "_staged"
+KEY = ["batch_id", "object_name", "hour"]
 COUNTS = ["lines", "rejected", "malformed"]
 
 
-def hourly_counts(lines: DataFrame) -> DataFrame:
-    classified = classify_lines(lines)
-    return (classified.groupBy("object_name", F.window("landed_at", "1 hour").alias("w"))
+def file_counts(lines: DataFrame) -> DataFrame:
+    """Lines by status of every file, given all of its lines so far."""
+    return (classify_lines(lines).groupBy("batch_id", "object_name", F.date_trunc("hour", "landed_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.col("status") == REJECTED).alias("rejected"),
-                 F.count_if(F.col("status") == MALFORMED).alias("malformed"))
-            .select("object_name", F.col("w.start").alias("hour"), "lines", "rejected", "malformed"))
+                 F.count_if(F.col("status") == MALFORMED).alias("malformed")))
 
 
 def start(landing_stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    def each_batch(updates: DataFrame, epoch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
-
-    writer = (hourly_counts(landing_stream).writeStream.outputMode("update")
-              .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
+    def each_batch(lines: DataFrame, epoch_id: int) -> None:
+        spark, staged = lines.sparkSession, f"{output}/{STAGED}"
+        touched = stage(lines, staged, epoch_id).select("batch_id").checkpoint()
+        found = staged_lines(spark, staged, touched, epoch_id)
+        if found is not None:
+            file_counts(found).write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+
+    writer = landing_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -68,14 +73,14 @@ def _newest_snapshot(spark: SparkSession, output: str) -> int | None:
 
 def _state(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
     """Latest row per key over the newest snapshot and the epochs after it (up to ``upto``)."""
-    updates = spark.read.parquet(output)
-    if upto is not None:
-        updates = updates.where(F.col("epoch") <= upto)
     snapshot = _newest_snapshot(spark, output)
-    if snapshot is not None and (upto is None or snapshot <= upto):
-        base = spark.read.parquet(f"{output}/{SNAPSHOTS}/upto={snapshot}")
-        updates = base.unionByName(updates.where(F.col("epoch") > snapshot))
-    return _latest(updates)
+    if snapshot is not None and upto is not None and snapshot > upto:
+        snapshot = None
+    epochs = [n for n in _numbered(spark, output, "epoch=") if n > (-1 if snapshot is None else snapshot) and (upto is None or n <= upto)]
+    parts = [spark.read.option("basePath", output).parquet(*(f"{output}/epoch={n}" for n in epochs))] if epochs else []
+    if snapshot is not None:
+        parts.append(spark.read.parquet(f"{output}/{SNAPSHOTS}/upto={snapshot}"))
+    return _latest(functools.reduce(DataFrame.unionByName, parts))
 
 
 def compact(spark: SparkSession, output: str) -> int | None:
@@ -95,5 +100,6 @@ def compact(spark: SparkSession, output: str) -> int | None:
 
 
 def current(spark: SparkSession, output: str) -> DataFrame:
-    """The latest counts of every (object_name, hour) written so far."""
-    return _state(spark, output).select(*KEY, *COUNTS).orderBy(*KEY)
+    """The counts of every file type and landing hour over all lines so far."""
+    return (_state(spark, output).groupBy("object_name", "hour").agg(*(F.sum(name).alias(name) for name in COUNTS))
+            .orderBy("object_name", "hour"))

@@ -85,7 +85,9 @@ def quarterly_report(spark: SparkSession, target: str, departments: DataFrame, j
 def store_quarterly_report(spark: SparkSession, target: str, departments: DataFrame, jobs: DataFrame,
                            year: int = 2021) -> None:
     """Write the quarterly report as of the loads so far; the newest complete one counts."""
-    quarterly_report(spark, target, departments, jobs, year).write.parquet(f"{target}/load_reports/{loads.new_run_id()}")
+    earlier = fs.list_children(spark, f"{target}/load_reports")
+    number = int(earlier[-1]) + 1 if earlier else 0
+    quarterly_report(spark, target, departments, jobs, year).write.parquet(f"{target}/load_reports/{number:012d}")
 
 
 def stored_quarterly_report(spark: SparkSession, target: str) -> DataFrame:

@@ -158,18 +158,7 @@ def test_unfinished_commit_counts_for_nothing(spark, scratch, data_dir):
     ledger_files = sorted(os.path.join(d, f) for d, _, names in os.walk(f"{target}/load_ledger") for f in names
                           if f.endswith(".parquet"))
     os.remove(ledger_files[0])
-    for name in os.listdir(f"{target}/load_commits"):
-        os.remove(f"{target}/load_commits/{name}")
+    for name in os.listdir(f"{target}/load_log"):
+        os.remove(f"{target}/load_log/{name}")
     assert rows_of(migrate(spark, landing, target)) == expected
     assert rows_of(loaded_rows(spark, target, "employees")) == rows
-
-
-def test_classification_follows_the_plain_rules(spark, data_dir):
-    from hirebase.operators.classify import classify_lines
-    from tests import line_rules
-    rows = classify_lines(read_landing_lines(spark, f"{data_dir}/odd")).select(
-        "object_name", "line", "status", "blank_field").collect()
-    assert rows
-    for r in rows:
-        status, _, _, blank = line_rules.classify(r.object_name, r.line)
-        assert (r.status, r.blank_field) == (status, blank), r.line

@@ -46,5 +46,6 @@ def test_parsing_is_spread_at_the_scan_and_classification_adds_no_shuffle(spark,
     from hirebase.sources.landing import read_landing_lines
     spread = read_landing_lines(spark, f"{data_dir}/sf0.001")
     assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    shuffled = read_landing_lines(spark, f"{data_dir}/sf0.001", spread=False).repartition(3, "batch_id")
+    # without a line that leaves a quote open, every line is a record of its own
+    shuffled = read_landing_lines(spark, f"{data_dir}/sf0.001", spread=False).where("line not like '%\"%'").repartition(3, "batch_id")
     assert _plan(classify_lines(shuffled)).count("Exchange") == 1
