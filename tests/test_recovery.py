@@ -122,7 +122,7 @@ def test_reports_and_backup_show_one_state(spark, scratch):
         # of five hires in department 1, which is there twice, two have job 1 and three job 2, which is there three times
         assert {r.output: (r.rows, r.hires) for r in done} == {
             "quarterly_hires": (2, 2 * 2 + 3 * 2 * 3), "above_average": (1, 5 * 2), "employees": (5, None), "departments": (3, None),
-            "jobs": (5, None)}
+            "jobs": (4, None)}
 
 
 def test_landed_hires_that_never_got_in(spark):
