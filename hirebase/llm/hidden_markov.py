@@ -8,7 +8,7 @@ import numpy as np
 
 WINDOW = 64  # codes in one training sequence
 SCORED_WINDOW = 1024
-ROWS = 1024
+ROWS = 512
 PRIOR = 5.0  # weight of the codes' overall frequencies in every state
 
 
@@ -47,7 +47,7 @@ def expected_counts(model: HiddenMarkov, rows: np.ndarray, first: np.ndarray) ->
     """Expected numbers of emissions, steps and starts in ``rows``, one below the other, by state; the forward-backward algorithm."""
     codes, k = len(model.emission), model.states
     emission = np.vstack([model.emission, np.ones(k)]).astype("f4")  # padding says nothing about the state
-    transition, start, ones = model.transition.astype("f4"), model.start.astype("f4"), np.ones((k, 1), "f4")
+    transition, start = model.transition.astype("f4"), model.start.astype("f4")
     emitted, steps, starts = np.zeros((codes + 1, k)), np.zeros((k, k)), np.zeros((2, k))
     for at in range(0, len(rows), ROWS):
         block, begins = rows[at:at + ROWS].T, first[at:at + ROWS]
@@ -57,7 +57,7 @@ def expected_counts(model: HiddenMarkov, rows: np.ndarray, first: np.ndarray) ->
         for t in range(len(block)):
             if t:
                 now = (forward[t - 1] @ transition) * likely[t]
-            scale[t] = now @ ones  # several times as fast as a sum along so short an axis
+            scale[t] = np.einsum("ij->i", now)[:, None]
             np.divide(now, scale[t], out=forward[t])
         state, ahead, backward = np.empty_like(likely), np.empty_like(likely), np.ones_like(now)
         state[-1] = forward[-1]
@@ -105,7 +105,7 @@ def log_likelihoods(model: HiddenMarkov, texts: list[np.ndarray], window: int =
         n = ends[active - 1]
         vectors = now[:n] @ model.transition if t else now[:n]
         vectors *= np.repeat(model.emission[codes[:active, t]], ways[:active], 0)
-        total = vectors @ np.ones(k)
+        total = np.einsum("ij->i", vectors)
         now[:n] = vectors / total[:, None]
         scale[:n] += np.log10(total)
     result, place = np.zeros(len(texts)), {(i, at): slice(end - n, end) for (i, at, _), n, end in zip(pieces, ways, ends)}
