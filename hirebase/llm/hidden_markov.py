@@ -51,7 +51,7 @@ def expected_counts(model: HiddenMarkov, rows: np.ndarray, first: np.ndarray) ->
     emitted, steps, starts = np.zeros((codes + 1, k)), np.zeros((k, k)), np.zeros((2, k))
     for at in range(0, len(rows), ROWS):
         block, begins = rows[at:at + ROWS].T, first[at:at + ROWS]
-        likely = emission[block]
+        likely = emission.take(block, 0)
         forward, scale = np.empty_like(likely), np.empty((*block.shape, 1), "f4")
         now = start[begins.astype(int)] * likely[0]
         for t in range(len(block)):
@@ -66,8 +66,8 @@ def expected_counts(model: HiddenMarkov, rows: np.ndarray, first: np.ndarray) ->
             np.multiply(likely[t], backward, out=ahead[t])
             backward = ahead[t] @ transition.T
             np.multiply(forward[t - 1], backward, out=state[t - 1])
-        real = (block[1:] < codes)[..., None]
-        steps += (forward[:-1] * real).reshape(-1, k).T @ ahead[1:].reshape(-1, k)
+        ahead[block == codes] = 0  # steps into padding don't count
+        steps += forward[:-1].reshape(-1, k).T @ ahead[1:].reshape(-1, k)
         starts += np.stack([state[0][~begins].sum(0), state[0][begins].sum(0)])
         flat, by_state = block.ravel(), state.reshape(-1, k)
         for j in range(k):
@@ -104,7 +104,7 @@ def log_likelihoods(model: HiddenMarkov, texts: list[np.ndarray], window: int =
         active = int(np.searchsorted(-sizes, -t, "left"))
         n = ends[active - 1]
         vectors = now[:n] @ model.transition if t else now[:n]
-        vectors *= np.repeat(model.emission[codes[:active, t]], ways[:active], 0)
+        vectors *= np.repeat(model.emission.take(codes[:active, t], 0), ways[:active], 0)
         total = np.einsum("ij->i", vectors)
         now[:n] = vectors / total[:, None]
         scale[:n] += np.log10(total)

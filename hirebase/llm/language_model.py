@@ -18,11 +18,11 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +36,19 @@ OWN_CLASS, ENDINGS = 4096, 512  # words that are classes, and classes of all oth
 LISTED, LISTED_BYTES = 200_000, 64  # words that every worker knows the counts of, and their greatest length
 END = b""  # stands for the end of a text, as no word is empty
 FLUSH = 200_000
+TEXTS = 1024  # handled at a time
 
 
-def words(text: str) -> list[bytes]:
-    """The tokens of a text but for the end."""
-    return text.encode().lower().split()  # of bytes, both know ASCII only
+def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts in a row, each text's end among them, and where each text starts and the last one ends."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, " ", ""))  # what follows the last space is the end
+    split = pc.ascii_split_whitespace(texts)
+    return split.flatten().cast(pa.binary()), np.concatenate([[0], np.cumsum(pc.list_value_length(split))])
+
+
+def _ending(word: bytes) -> int:
+    return zlib.crc32(word[-2:]) % ENDINGS
 
 
 class Coder:
@@ -51,24 +59,22 @@ class Coder:
 
     def __init__(self, own: list[bytes], listed: dict[bytes, int], endings: np.ndarray):
         order = [END, *own, *(listed.keys() - {END, *own})]
-        self.ids = {word: i for i, word in enumerate(order)}
+        self.listed = pa.array(order, pa.binary())
         self.counts = np.array([listed[word] for word in order], "f8")
         self.first_ending = 1 + len(own)
         self.size = self.first_ending + ENDINGS
-        self.codes = np.array([*range(self.first_ending), *map(self.ending, order[self.first_ending:])], "i4")
+        self.codes = np.array([*range(self.first_ending), *(self.first_ending + _ending(word) for word in order[self.first_ending:])], "i4")
         tokens, distinct = endings
         self.log_sizes = np.concatenate([np.zeros(self.first_ending), np.log10(tokens + 0.5 * (distinct + 1))])
 
-    def ending(self, word: bytes) -> int:
-        return self.first_ending + zlib.crc32(word[-2:]) % ENDINGS
-
-    def look_up(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Places in the list and codes of a text's tokens and its end, and the words that aren't listed (place -1)."""
-        ids = np.fromiter(map(self.ids.get, tokens, repeat(-1)), "i4", len(tokens))
-        codes, other = self.codes[ids], np.flatnonzero(ids < 0)
-        others = [tokens[i] for i in other.tolist()]
-        codes[other] = [self.first_ending + zlib.crc32(word[-2:]) % ENDINGS for word in others]
-        return np.append(ids, 0), np.append(codes, 0), others
+    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+        """Places in the list (-1: none) and codes of tokens, and those that aren't listed."""
+        found = pc.index_in(tokens, self.listed)
+        ids = found.fill_null(-1).to_numpy(zero_copy_only=False)
+        codes, others = self.codes.take(ids, mode="wrap"), tokens.filter(found.is_null()).dictionary_encode()
+        endings = np.array([self.first_ending + _ending(word) for word in others.dictionary.to_pylist()], "i4")
+        codes[ids < 0] = endings[others.indices.to_numpy()]
+        return ids, codes, others
 
 
 @dataclass(frozen=True)
@@ -94,9 +100,10 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             return batch
 
         for batch in batches:
-            for text in batch.column(0):
-                found.update(words(text.as_py()))
-                found[END] += 1
+            for at in range(0, len(batch), TEXTS):
+                tokens, counts = pc.value_counts(words(batch.column(0).slice(at, TEXTS))[0]).flatten()
+                for word, n in zip(tokens.to_pylist(), counts.to_pylist()):
+                    found[word] += n
                 if len(found) >= FLUSH:
                     yield flushed()
         yield flushed()
@@ -128,8 +135,8 @@ def _encoded(docs: DataFrame, coder: Coder) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 512):
-                texts = [shared.value.look_up(words(text.as_py()))[1] for text in batch.column(0).slice(at, 512)]
-                rows, first = windows(texts, shared.value.size)
+                tokens, bounds = words(batch.column(0).slice(at, 512))
+                rows, first = windows(np.split(shared.value.look_up(tokens)[1], bounds[1:-1]), shared.value.size)
                 yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()], pa.binary()), pa.array([first.tobytes()], pa.binary())],
                                                  ["codes", "first"])
 
@@ -202,29 +209,32 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text with what its listed words give, and one for each of its other words."""
         coder, states = shared.value
-        logs = np.log10(coder.counts + 0.5)
-        shares = np.where(coder.codes < coder.first_ending, 0, logs)  # words of an ending share its probability by their counts
+        logs = np.append(np.log10(coder.counts + 0.5), 0)  # the last place is for words that aren't listed
+        shares = np.append(np.where(coder.codes < coder.first_ending, 0, logs[:-1]), 0)  # words of an ending share its probability
+        known = np.append(coder.counts > 0, False)
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
-                fields = pa.struct([("doc_id", part.column(1).type), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                                    ("base", pa.float64()), ("score", pa.float64())])
-                texts = [coder.look_up(words(text.as_py())) for text in part.column(2)]
-                likely = log_likelihoods(states, [codes for _, codes, _ in texts])
-                row, word, n, of_text = [], [], [], []
-                for i, doc_id, (ids, codes, others), classes in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), texts, likely):
-                    found = ids[ids >= 0]
-                    within = shares[found].sum() - coder.log_sizes[codes].sum()
-                    row.append(i), word.append(b" %d" % i), n.append(0)
-                    of_text.append({"doc_id": doc_id, "n_tokens": len(ids), "n_known": int((coder.counts[found] > 0).sum()),
-                                    "base": float(logs[found].sum() - log_total * len(ids)), "score": float(classes + within)})
-                    others = Counter(others)
-                    row += [i] * len(others)
-                    word += others.keys()
-                    n += others.values()
-                    of_text += [None] * len(others)
-                yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(word, pa.binary()), pa.array(n, pa.int64()),
-                                                  pa.array(of_text, fields)], ["row", "word", "n", "text"])
+            for at in range(0, len(batch), TEXTS):
+                row, doc_id, texts = batch.slice(at, TEXTS).columns
+                tokens, bounds = words(texts)
+                ids, codes, others = coder.look_up(tokens)
+                n_tokens = np.diff(bounds)
+
+                def summed(values: np.ndarray) -> np.ndarray:
+                    return np.add.reduceat(values, bounds[:-1])
+
+                of_text = pa.StructArray.from_arrays([
+                    doc_id, pa.array(n_tokens), pa.array(summed(known[ids].astype("i8"))), pa.array(summed(logs[ids]) - log_total * n_tokens),
+                    pa.array(log_likelihoods(states, np.split(codes, bounds[1:-1])) + summed(shares[ids] - coder.log_sizes[codes]))],
+                    ["doc_id", "n_tokens", "n_known", "base", "score"])
+                # each text's other words, once each with their number
+                text = np.repeat(np.arange(len(texts)), n_tokens)[ids < 0]
+                distinct = max(1, len(others.dictionary))
+                pairs, n = np.unique(text * distinct + others.indices.to_numpy(), return_counts=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.concat_arrays([row, row.take(pa.array(pairs // distinct))]),
+                    pa.concat_arrays([pa.array([b" %d" % i for i in row.to_pylist()], pa.binary()), others.dictionary.take(pa.array(pairs % distinct))]),
+                    pa.array(np.append(np.zeros(len(texts), "i8"), n)),
+                    pa.concat_arrays([of_text, pa.nulls(len(pairs), of_text.type)])], ["row", "word", "n", "text"])
 
     found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text()).mapInArrow(looked_up, schema)
     others = model.counts.where(~(short() & (F.col("n") >= model.least_listed))).withColumnRenamed("n", "c")
