@@ -20,7 +20,7 @@ from hirebase.operators.partitioning import spread_for_cpu
 from hirebase.plans import backup as backup_plan
 from hirebase.plans import landing as landing_plan
 from hirebase.plans import migrate as migrate_plan
-from hirebase.plans import profiles, quality, reports
+from hirebase.plans import profiles, quality, reports, restatements
 from hirebase.plans import reset as reset_plan
 from hirebase.plans import upsert as upsert_plan
 from hirebase.schemas import DEPARTMENTS, EMPLOYEES, JOBS
@@ -192,6 +192,12 @@ def quarterly_hires_after_load(spark: SparkSession, tables: TableLocation, year:
     return reports.quarterly_hires(t["employees"], t["departments"], t["jobs"], year)
 
 
+def quarterly_report_restatements(spark: SparkSession, tables: TableLocation, year: int = 2021) -> DataFrame:
+    """What loads changed in the quarterly report from one monthly issue to the next, to explain restated figures."""
+    return restatements.quarterly_report_restatements(_tables(spark, tables), _plan(spark, tables),
+                                                      read_landing_lines(spark, tables, spread=False), year)
+
+
 def above_average_after_load(spark: SparkSession, tables: TableLocation, year: int = 2021) -> DataFrame:
     """Above-average report over the tables plus every row the migration of the landing appends."""
     base = _tables(spark, tables)

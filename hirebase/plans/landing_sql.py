@@ -225,6 +225,28 @@ WHERE year(e.datetime) = 2021
 GROUP BY 1, 2
 """
 
+# Every issue counted in full over the rows known by then, and compared with the one before.
+QUARTERLY_REPORT_RESTATEMENTS = f"WITH {CLASSIFIED_LINES}" + """,
+loads AS (SELECT batch_id, max(landed_at) AS loaded_at FROM landing_lines
+          WHERE batch_id IN (SELECT batch_id FROM accepted) GROUP BY batch_id),
+issues AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(loaded_at)), date_trunc('month', max(loaded_at)) + INTERVAL 1 MONTH,
+                                              INTERVAL 1 MONTH)) AS DATE) AS issued FROM loads),
+landed AS (SELECT object_name, fields, parsed_time, loaded_at FROM accepted JOIN loads USING (batch_id)),
+e AS (SELECT datetime, department_id, job_id, NULL AS loaded_at FROM employees
+      UNION ALL SELECT parsed_time, TRY_CAST(fields[4] AS INTEGER), TRY_CAST(fields[5] AS INTEGER), loaded_at
+                FROM landed WHERE object_name = 'hired_employees.csv'),
+d AS (SELECT id, department, NULL AS loaded_at FROM departments
+      UNION ALL SELECT TRY_CAST(fields[1] AS INTEGER), fields[2], loaded_at FROM landed WHERE object_name = 'departments.csv'),
+j AS (SELECT id, job, NULL AS loaded_at FROM jobs
+      UNION ALL SELECT TRY_CAST(fields[1] AS INTEGER), fields[2], loaded_at FROM landed WHERE object_name = 'jobs.csv'),
+hired AS (SELECT department, job, CAST(quarter(datetime) AS INTEGER) AS quarter, greatest(e.loaded_at, d.loaded_at, j.loaded_at) AS loaded_at
+          FROM e JOIN d ON e.department_id = d.id JOIN j ON e.job_id = j.id WHERE year(datetime) = 2021),
+counts AS (SELECT issued, department, job, quarter, count(*) FILTER (WHERE loaded_at IS NULL OR loaded_at < issued) AS hires
+           FROM hired CROSS JOIN issues GROUP BY ALL),
+compared AS (SELECT *, lag(hires) OVER (PARTITION BY department, job, quarter ORDER BY issued) AS previous_hires FROM counts)
+SELECT issued, department, job, quarter, previous_hires, hires FROM compared WHERE hires <> previous_hires
+"""
+
 ABOVE_AVERAGE_AFTER_LOAD = f"WITH {CLASSIFIED_LINES}, {_LOADED}" + """
 SELECT d.id AS department_id, d.department AS department_name, count(e.id) AS employees_hired
 FROM all_e e JOIN all_d d ON e.department_id = d.id

@@ -56,6 +56,7 @@ PAIRS = {
     "upsert_change_counts": landing_sql.UPSERT_CHANGE_COUNTS,
     "employee_change_history": landing_sql.EMPLOYEE_CHANGE_HISTORY,
     "quarterly_hires_after_load": landing_sql.QUARTERLY_HIRES_AFTER_LOAD,
+    "quarterly_report_restatements": landing_sql.QUARTERLY_REPORT_RESTATEMENTS,
     "above_average_after_load": landing_sql.ABOVE_AVERAGE_AFTER_LOAD,
 }
 
