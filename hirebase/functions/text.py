@@ -66,11 +66,13 @@ def csv_fields(line: Column | str) -> Column:
 # A line without quotes has a blank field when some stretch between commas (or
 # the line's ends) holds only whitespace.
 _BLANK_IN_PLAIN_LINE = f"(?:^|,)[{WS_CLASS}]*(?:,|$)"
+# Most lines need no search for one: each field starts with a visible ASCII character.
+_VISIBLE_STARTS = r"\A[!-+\--~][^,]*+(?:,[!-+\--~][^,]*+)*+\z"
 
 
 def may_have_blank_field(line: Column) -> Column:
     """False only when no field of the line can be blank; exact for lines without quotes."""
-    return line.contains('"') | line.rlike(_BLANK_IN_PLAIN_LINE)
+    return line.contains('"') | (~line.rlike(_VISIBLE_STARTS) & line.rlike(_BLANK_IN_PLAIN_LINE))
 
 
 def is_blank(value: Column) -> Column:

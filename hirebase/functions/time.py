@@ -32,13 +32,13 @@ def parse_hire_time(text: Column) -> Column:
     The date must exist (no 30 February), the year be at least 1, the hour
     below 24 and minute and second below 60.
     """
-    return F.when(text.rlike(HIRE_TIME_PATTERN), _wall_clock(text))
+    return F.when(text.rlike(HIRE_TIME_PATTERN) & ~text.startswith("0000"), text.try_cast("timestamp_ntz"))
 
 
 def parse_loaded_time(text: Column) -> Column:
     """The wall-clock time of a hire as loads read it, or NULL when it is not a real one (see ``LOADED_TIME_PATTERN``)."""
-    return F.when(text.rlike(HIRE_TIME_PATTERN), _wall_clock(text)).when(
-        text.rlike(LOADED_TIME_PATTERN), _wall_clock(F.translate(text, OTHER_DIGITS, DIGIT_VALUES)))
+    other = F.when(text.rlike(LOADED_TIME_PATTERN), _wall_clock(F.translate(text, OTHER_DIGITS, DIGIT_VALUES)))
+    return F.coalesce(parse_hire_time(text), other)
 
 
 def _wall_clock(text: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hirebase.functions import blank_field_position, csv_fields, parse_int32, parse_loaded_time
 from hirebase.functions.text import may_have_blank_field
-from hirebase.operators.records import CHUNK_LINES, MAX_CHUNKS, records_of
+from hirebase.operators.records import CHUNK_LINES, FILE, MAX_CHUNKS, records_of
 from hirebase.schemas import LANDING_FILES, TableSpec
 
 VALID, REJECTED, MALFORMED = "valid", "rejected", "malformed"
@@ -64,17 +64,21 @@ def classify_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES, max_chunks:
     ``lines`` has at least ``batch_id``, ``object_name``, ``line_no`` and ``line``, and all
     lines of each file in it.  ``continues`` tells whether a line begins within a quoted
     field.  Lines of files that are not hiring files are malformed, and so are those of a
-    record of more than about a million lines, which isn't put together.
+    record of more than about a million lines, which isn't put together.  A filter on
+    ``batch_id`` or ``object_name`` reaches the scan, so no other file's lines are parsed.
     """
-    records = records_of(lines, chunk_lines, max_chunks)
+    records, others = records_of(lines, chunk_lines, max_chunks)
+    single = _judge(others, F.col("line")).select("*", F.lit(False).alias("continues"))
     found = ["fields", "field_count", "blank_field", "hire_time", "table_name", "status"]
     if records is None:
-        return _judge(lines, F.col("line")).select("*", F.lit(False).alias("continues"))
-    judged = _judge(records, F.coalesce("record", F.lit(""))).select(*found, F.posexplode("members").alias("_place", "_row"))
+        return single
+    judged = _judge(records, F.coalesce("record", F.lit(""))).select(*FILE, *found, F.posexplode("members").alias("_place", "_row"))
     first = F.col("_place") == 0
     of_record = {"fields": F.when(first, F.col("fields")).otherwise(F.array().cast("array<string>")),
                  "field_count": F.when(first, F.col("field_count")).otherwise(0), "hire_time": F.when(first, F.col("hire_time"))}
-    return judged.select("_row.*", *(of_record.get(name, F.col(name)).alias(name) for name in found), (~first).alias("continues"))
+    members = judged.select(*(F.col(name if name in FILE else f"_row.{name}") for name in lines.columns),
+                            *(of_record.get(name, F.col(name)).alias(name) for name in found), (~first).alias("continues"))
+    return members.unionByName(single)
 
 
 def _judge(records: DataFrame, line: Column) -> DataFrame:

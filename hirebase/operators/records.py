@@ -79,16 +79,18 @@ def open_chunks(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
             .select(*FILE, "chunk", "open", F.when(F.col("open"), F.col("since")).alias("since")))
 
 
-def records_of(lines: DataFrame, chunk_lines: int = CHUNK_LINES, max_chunks: int = MAX_CHUNKS) -> DataFrame | None:
-    """The records that ``lines`` form, or None if every line is one.
-
-    A record has its file's ``object_name``, its ``record`` text, the lines joined with
-    nothing between, and its rows of ``lines`` as ``members``, in order.  If it covers more
-    than ``max_chunks`` chunks, each line is a row of its own here, with a NULL ``record``.
+def records_of(lines: DataFrame, chunk_lines: int = CHUNK_LINES,
+               max_chunks: int = MAX_CHUNKS) -> tuple[DataFrame | None, DataFrame]:
+    """The records of files in which a line leaves a quote open, or None, and the lines of all other files.
+
+    Each of those other lines is a record.  A record put together has its file's ``batch_id``
+    and ``object_name``, its ``record`` text, the lines joined with nothing between, and its
+    rows of ``lines`` as ``members``, in order.  If it covers more than ``max_chunks`` chunks,
+    each line is a row of its own here, with a NULL ``record``.
     """
     chunks = open_chunks(lines, chunk_lines).checkpoint()
     if chunks.isEmpty():
-        return None
+        return None, lines
     hint = F.broadcast if is_small(chunks, DEFAULT_BROADCAST_ROWS) else (lambda rows: rows)
     lengths = F.count(F.when(F.col("open"), 1)).over(Window.partitionBy(*FILE, "since"))
     part = [*FILE, "_chunk"]
@@ -105,6 +107,5 @@ def records_of(lines: DataFrame, chunk_lines: int = CHUNK_LINES, max_chunks: int
                .groupBy(*FILE, "_record_line", F.when(F.col("_endless"), F.col("line_no")).alias("_single"))
                .agg(F.array_sort(F.collect_list(F.struct("line_no", row.alias("row")))).alias("_members")))
     text = F.array_join(F.transform("_members", lambda member: member["row"]["line"]), "")
-    several = grouped.select("object_name", F.when(F.col("_single").isNull(), text).alias("record"), F.col("_members.row").alias("members"))
-    others = lines.join(hint(chunks.select(*FILE).distinct()), FILE, "left_anti")
-    return several.unionByName(others.select("object_name", F.col("line").alias("record"), F.array(row).alias("members")))
+    several = grouped.select(*FILE, F.when(F.col("_single").isNull(), text).alias("record"), F.col("_members.row").alias("members"))
+    return several, lines.join(hint(chunks.select(*FILE).distinct()), FILE, "left_anti")

@@ -60,3 +60,14 @@ def test_an_endless_record_is_malformed_and_the_lines_before_it_are_not(spark):
 def test_landed_tables_are_classified_as_the_csv_module_reads_them(spark, data_dir, folder):
     lines = read_landing_lines(spark, f"{data_dir}/{folder}").drop("landed_at")
     assert found(lines) == expected([tuple(r) for r in lines.select(*(F.col(c) for c in SCHEMA.replace(",", "").split()[::2])).collect()])
+
+
+def test_lines_of_other_files_are_not_read(spark, scratch):
+    # a made-up quote that its file's last line leaves open
+    rows = [(1, "hired_employees.csv", 1, '7,"Ann'), (2, "hired_employees.csv", 1, "7,Ann,2021-02-03T04:05:06Z,1,2"), (2, "jobs.csv", 1, "1,Cook")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/lines")
+    jobs = classify_lines(spark.read.parquet(f"{scratch}/lines")).where("object_name = 'jobs.csv'")
+    plan = jobs._jdf.queryExecution().executedPlan().toString()
+    scans = [part.splitlines()[0] for part in plan.split("FileScan parquet")[1:]]
+    assert scans and all("EqualTo(object_name,jobs.csv)" in scan for scan in scans)
+    assert [(r.batch_id, r.status) for r in jobs.collect()] == [(2, "valid")]
