@@ -188,8 +188,10 @@ def report_total_reconciliation(spark: SparkSession, tables: TableLocation) -> D
 
 def quarterly_hires_after_load(spark: SparkSession, tables: TableLocation, year: int = 2021) -> DataFrame:
     """Quarterly report over the tables plus every row the migration of the landing appends."""
-    t = migrate_plan.tables_after_load(_tables(spark, tables), _plan(spark, tables))
-    return reports.quarterly_hires(t["employees"], t["departments"], t["jobs"], year)
+    base, plan = _tables(spark, tables), _plan(spark, tables)
+    loaded = plan.hire_counts(year)
+    t = migrate_plan.tables_after_load({k: base[k] for k in ("departments", "jobs")}, plan)
+    return reports.quarterly_hires_with_counts(base["employees"], loaded, t["departments"], t["jobs"], year)
 
 
 def quarterly_report_restatements(spark: SparkSession, tables: TableLocation, year: int = 2021) -> DataFrame:

@@ -101,12 +101,25 @@ def quarterly_hires(employees: DataFrame, departments: DataFrame, jobs: DataFram
     """
     if collation:
         return _quarterly_collated(employees, departments, jobs, year, collation)
-    joined = (_pre_counts(employees, year, by_year=False)
-              .join(department_names(departments), "department_id")
-              .join(job_titles(jobs), "job_id"))
+    return _quarterly_of_counts(_pre_counts(employees, year, by_year=False), departments, jobs)
+
+
+def _quarterly_of_counts(counts: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    joined = counts.join(department_names(departments), "department_id").join(job_titles(jobs), "job_id")
     return sum_quarters(joined, ["department", "job"]).orderBy(*_name_order("department", "job"))
 
 
+def quarterly_hires_with_counts(employees: DataFrame, more: DataFrame, departments: DataFrame, jobs: DataFrame,
+                                year: int = 2021) -> DataFrame:
+    """``quarterly_hires`` over ``employees`` and further hires of the year that are counted already.
+
+    ``more`` has counts ``n`` by ``department_id``, ``job_id`` and ``quarter``.
+    """
+    quarters = [F.when(F.col("quarter") == i + 1, F.col("n")).otherwise(0).alias(q) for i, q in enumerate(QUARTERS)]
+    counts = _pre_counts(employees, year, by_year=False).unionByName(more.select("department_id", "job_id", *quarters))
+    return _quarterly_of_counts(counts, departments, jobs)
+
+
 def _quarterly_collated(employees: DataFrame, departments: DataFrame, jobs: DataFrame, year: int,
                         collation: str) -> DataFrame:
     """Quarterly report grouped by names equal under ``collation``; each group is
@@ -263,7 +276,7 @@ def departments_above_average_job(spark: SparkSession, tables: TableLocation, ou
 
 
 __all__ = [
-    "QUARTERS", "quarterly_hires", "quarterly_hires_all_years", "quarterly_hires_by_ids",
+    "QUARTERS", "quarterly_hires", "quarterly_hires_with_counts", "quarterly_hires_all_years", "quarterly_hires_by_ids",
     "quarterly_hires_casefold", "quarterly_hires_by_job", "hires_per_year_department_id",
     "mean_department_hires", "departments_above_average", "departments_above_average_all_years",
     "hires_star_join", "report_total_reconciliation", "quarterly_hires_job", "departments_above_average_job",
