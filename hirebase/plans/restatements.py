@@ -41,8 +41,11 @@ def quarterly_report_restatements(tables: dict[str, DataFrame], plan: MigrationP
         rows = since(table).groupBy(F.col("id").alias(key), name, F.col("issued").alias(f"{name}_issued"))
         return checked_broadcast(rows.agg(F.count(F.lit(1)).alias(f"{name}_rows")))
 
-    hires = (year_hires(since("employees"), year)
-             .groupBy("department_id", "job_id", F.quarter("datetime").alias("quarter"), "issued").agg(F.count(F.lit(1)).alias("n")))
+    keys = ["department_id", "job_id", "quarter", "issued"]
+    loaded_hires = plan.hire_counts(year).join(checked_broadcast(issues), "batch_id").groupBy(*keys).agg(F.sum("n").alias("n"))
+    stored_hires = (year_hires(tables["employees"], year).withColumns({"quarter": F.quarter("datetime"), "issued": F.lit(None).cast("date")})
+                    .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    hires = stored_hires.unionByName(loaded_hires)
     group = ["department", "job", "quarter"]
     added = (hires.join(names("departments", "department_id", "department"), "department_id").join(names("jobs", "job_id", "job"), "job_id")
              .groupBy(*group, F.greatest("issued", "department_issued", "job_issued").alias("issued"))

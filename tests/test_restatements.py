@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from hirebase.operators.classify import classify_lines
 from hirebase.plans import migrate, reports, restatements
 from hirebase.schemas import HIRING_TABLES, LANDING_LINES
 
@@ -28,3 +29,16 @@ def test_each_issue_shows_what_loaded_before_it(spark):
     last = reports.quarterly_hires(*migrate.tables_after_load(tables, plan).values())
     assert {(r.department, r.Q1) for r in last.collect()} == {("Sales", 6), ("Ops", 2)}
     assert restatements.quarterly_report_restatements(tables, migrate.plan_migration(landing.limit(0)), landing.limit(0)).count() == 0
+
+
+def test_hires_are_counted_and_batches_judged_in_one_pass(spark):
+    landing = spark.createDataFrame([(batch, name, i + 1, line, at) for batch, name, at, lines in DELIVERY for i, line in enumerate(lines)],
+                                    LANDING_LINES)
+    passes = spark.sparkContext.accumulator(0)
+    counted = landing.rdd.map(lambda row: passes.add(1) or row).toDF(landing.schema)
+    plan = migrate.MigrationPlan(classify_lines(counted))
+    before = passes.value
+    counts = plan.hire_counts(2021)
+    assert sorted(map(tuple, counts.collect())) == [(1, 1, 1, 1, 1), (1, 2, 1, 1, 1), (2, 1, 1, 1, 1)]
+    assert {r.batch_id: r.malformed_lines for r in plan.verdicts.collect()} == {1: 0, 2: 0, 3: 0, 4: 1}
+    assert passes.value - before == landing.count()
