@@ -126,9 +126,10 @@ def rejects_plain_text(classified: DataFrame) -> DataFrame:
 class MigrationPlan:
     """Everything a migration of some landed lines would write, as lazy DataFrames.
 
-    The per-batch verdicts (a batch's count of malformed lines) are computed once, on
-    first use, and checkpointed to the shared checkpoint folder: every output of the plan
-    joins against them, and their size decides whether that join broadcasts.
+    Lines are counted per batch and file once, on first use, and the counts checkpointed
+    to the shared checkpoint folder.  Verdicts, summary and ledger come from them.  Every
+    output of the plan joins against the refused batches, whose number decides whether
+    that join broadcasts.
     """
 
     def __init__(self, classified: DataFrame, on_malformed: str = "abort"):
@@ -136,20 +137,34 @@ class MigrationPlan:
             raise ValueError(f"on_malformed must be one of {ON_MALFORMED}, not {on_malformed!r}")
         self.classified = classified
         self.aborts = on_malformed == "abort"
+        self._files: DataFrame | None = None
         self._verdicts: DataFrame | None = None
+        self._refused: DataFrame | None = None
+
+    @property
+    def files(self) -> DataFrame:
+        """Per batch and file: all lines, valid records, rejected and malformed lines."""
+        if self._files is None:
+            status = F.col("status")
+            self._files = (self.classified.groupBy("batch_id", "table_name")
+                           .agg(F.count(F.lit(1)).alias("lines"), F.count_if((status == VALID) & ~F.col("continues")).alias("valid"),
+                                F.count_if(status == REJECTED).alias("rejected"), F.count_if(status == MALFORMED).alias("malformed"))
+                           .checkpoint())
+        return self._files
 
     @property
     def verdicts(self) -> DataFrame:
+        """One row per batch with its count of malformed lines."""
         if self._verdicts is None:
-            malformed = F.count_if(F.col("status") == MALFORMED)
-            self._verdicts = self.classified.groupBy("batch_id").agg(malformed.alias("malformed_lines")).checkpoint()
+            self._verdicts = self.files.groupBy("batch_id").agg(F.sum("malformed").alias("malformed_lines"))
         return self._verdicts
 
     def _of_accepted(self, rows: DataFrame) -> DataFrame:
         if not self.aborts:
             return rows
-        refused = self.verdicts.where(F.col("malformed_lines") > 0).select("batch_id")
-        return rows.join(checked_broadcast(refused), "batch_id", "left_anti")
+        if self._refused is None:
+            self._refused = checked_broadcast(self.verdicts.where(F.col("malformed_lines") > 0).select("batch_id"))
+        return rows.join(self._refused, "batch_id", "left_anti")
 
     def accepted_lines(self) -> DataFrame:
         return self._of_accepted(self.classified)
@@ -179,23 +194,17 @@ class MigrationPlan:
 
     def summary(self) -> DataFrame:
         """One row per batch and file present: rows loaded, lines set aside, status."""
-        valid_record = (F.col("status") == VALID) & ~F.col("continues")
+        return self.ledger_rows().drop("lines")
+
+    def ledger_rows(self) -> DataFrame:
+        """The summary with each file's number of lines."""
         if not self.aborts:
-            set_aside = F.col("status").isin(REJECTED, MALFORMED)
-            return (self.classified.groupBy("batch_id", "table_name")
-                    .agg(F.count_if(valid_record).cast("long").alias("loaded"),
-                         F.count_if(set_aside).cast("long").alias("rejected"))
-                    .withColumn("status", F.lit(LOADED)))
-        per_file = (self.classified.groupBy("batch_id", "table_name")
-                    .agg(F.count_if(valid_record).alias("valid"),
-                         F.count_if(F.col("status") == REJECTED).alias("rejected")))
-        verdict = checked_broadcast(self.verdicts.select("batch_id", "malformed_lines"))
+            return self.files.select("batch_id", "table_name", F.col("valid").alias("loaded"),
+                                     (F.col("rejected") + F.col("malformed")).alias("rejected"), F.lit(LOADED).alias("status"), "lines")
         accepted = F.col("malformed_lines") == 0
-        return (per_file.join(verdict, "batch_id")
-                .select("batch_id", "table_name",
-                        F.when(accepted, F.col("valid")).otherwise(F.lit(0)).cast("long").alias("loaded"),
-                        "rejected",
-                        F.when(accepted, F.lit(LOADED)).otherwise(F.lit(ABORTED)).alias("status")))
+        return (self.files.join(checked_broadcast(self.verdicts), "batch_id")
+                .select("batch_id", "table_name", F.when(accepted, F.col("valid")).otherwise(0).alias("loaded"), "rejected",
+                        F.when(accepted, F.lit(LOADED)).otherwise(F.lit(ABORTED)).alias("status"), "lines"))
 
 
 def plan_migration(landing: DataFrame, on_malformed: str = "abort") -> MigrationPlan:
@@ -242,10 +251,9 @@ def derived_rows(spark: SparkSession, target: str, name: str, schema: T.StructTy
 
 def commit_run(plan: MigrationPlan, target: str, run_id: str) -> None:
     """Record the plan's batches in the ledger and make the run visible."""
-    lines = plan.classified.groupBy("batch_id", "table_name").agg(F.count(F.lit(1)).alias("lines"))
-    rows = plan.summary().join(lines, ["batch_id", "table_name"])
+    rows = plan.ledger_rows().where("table_name is not null")
     loads.append(rows.withColumn("committed_at", F.current_timestamp()), f"{target}/load_ledger", run_id)
-    loads.commit(lines.sparkSession, target, run_id)
+    loads.commit(rows.sparkSession, target, run_id)
 
 
 def pending_lines(spark: SparkSession, landing: DataFrame, target: str) -> DataFrame:
