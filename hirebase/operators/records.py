@@ -5,7 +5,8 @@ maps the state before it (in a quoted field or not) to the state after it, and s
 maps can be put together, so the states of a file are found in parallel: every chunk of
 lines is summed up as one map, the chunks' maps are chained, and each chunk is then
 gone through on its own.  Only lines with a quote change anything, and only files in
-which a line leaves a quote open take part; all others keep one record a line.
+which a line leaves a quote open take part, which are looked for first; all others keep
+one record a line.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirebase.functions.text import leaves_quote_open
-from hirebase.operators.joins import DEFAULT_BROADCAST_ROWS, is_small
+from hirebase.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast, is_small
 
 FILE = ["batch_id", "object_name"]
 CHUNK_LINES = 65_536
@@ -51,8 +52,14 @@ def _maps(lines: DataFrame) -> DataFrame:
                               "inside": ~quoted | leaves_quote_open(F.concat(F.lit('"'), line))})
 
 
+def open_files(lines: DataFrame) -> DataFrame:
+    """``batch_id, object_name`` of the files in which a line leaves a quote open."""
+    line = F.col("line")
+    return lines.where(line.contains('"') & leaves_quote_open(line)).select(*FILE).distinct()
+
+
 def open_chunks(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """``batch_id, object_name, chunk, open, since`` for each chunk of a file in which a line leaves a quote open.
+    """``batch_id, object_name, chunk, open, since`` for each chunk of the files of ``lines``.
 
     ``open`` is the state before the chunk, ``since`` the line where the record began that it continues.
     """
@@ -68,9 +75,7 @@ def open_chunks(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     def gone_through(entered: bool) -> Column:
         return F.aggregate("steps", F.struct(F.lit(entered).alias("open"), F.lit(None).cast("long").alias("begun")), passed)
 
-    opens = F.max(F.exists("steps", lambda step: step["fresh"])).over(Window.partitionBy(*FILE))
-    chained = (chunks.withColumn("_opens", opens).where("_opens")
-               .select(*FILE, "chunk", gone_through(False).alias("_outside"), gone_through(True).alias("_within"))
+    chained = (chunks.select(*FILE, "chunk", gone_through(False).alias("_outside"), gone_through(True).alias("_within"))
                .withColumn("fresh", F.col("_outside.open")).withColumn("inside", F.col("_within.open")))
     chained = _open_before(chained, FILE, "chunk", F.lit(False))
     earlier = Window.partitionBy(*FILE).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,9 +93,10 @@ def records_of(lines: DataFrame, chunk_lines: int = CHUNK_LINES,
     rows of ``lines`` as ``members``, in order.  If it covers more than ``max_chunks`` chunks,
     each line is a row of its own here, with a NULL ``record``.
     """
-    chunks = open_chunks(lines, chunk_lines).checkpoint()
-    if chunks.isEmpty():
+    files = open_files(lines).checkpoint()
+    if files.isEmpty():
         return None, lines
+    chunks = open_chunks(lines.join(checked_broadcast(files), FILE, "left_semi"), chunk_lines).checkpoint()
     hint = F.broadcast if is_small(chunks, DEFAULT_BROADCAST_ROWS) else (lambda rows: rows)
     lengths = F.count(F.when(F.col("open"), 1)).over(Window.partitionBy(*FILE, "since"))
     part = [*FILE, "_chunk"]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirebase.functions import csv_fields, in_year, join_fields, parse_int32
-from hirebase.operators.classify import MALFORMED, REJECTED, VALID, bind_rows, classify_lines
+from hirebase.operators.classify import MALFORMED, REJECTED, VALID, bind_rows, classify_lines, without_spent_text
 from hirebase.operators.joins import checked_broadcast
 from hirebase.plans.landing import redelivered_batches
 from hirebase.schemas import HIRING_TABLES, TableSpec
@@ -176,7 +176,7 @@ class MigrationPlan:
         """
         hired = ((F.col("object_name") == HIRING_TABLES["employees"].landing_file) & (F.col("status") == VALID)
                  & ~F.col("continues") & in_year(F.col("hire_time"), year))
-        keys = {"department_id": parse_int32(F.get("fields", 3)), "job_id": parse_int32(F.get("fields", 4)),
+        keys = {"department_id": F.get("ids", 1), "job_id": F.get("ids", 2),
                 "quarter": F.quarter("hire_time")}
         counts = (self.classified.groupBy("batch_id", *(F.when(hired, key).alias(name) for name, key in keys.items()))
                   .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == MALFORMED).alias("malformed_lines"))
@@ -267,7 +267,7 @@ def pending_lines(spark: SparkSession, landing: DataFrame, target: str) -> DataF
 
 def _load(spark: SparkSession, lines: DataFrame, target: str, derived: DerivedOutputs | None, on_malformed: str) -> None:
     """Judge and load whole batches as one run."""
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = without_spent_text(classify_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         plan = MigrationPlan(classified, on_malformed)
         if not classified.isEmpty():

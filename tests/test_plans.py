@@ -49,3 +49,11 @@ def test_parsing_is_spread_at_the_scan_and_classification_adds_no_shuffle(spark,
     # without a line that leaves a quote open, every line is a record of its own
     shuffled = read_landing_lines(spark, f"{data_dir}/sf0.001", spread=False).where("line not like '%\"%'").repartition(3, "batch_id")
     assert _plan(classify_lines(shuffled)).count("Exchange") == 1
+
+
+def test_lines_are_parsed_before_the_generator_which_is_interpreted(spark, data_dir):
+    from hirebase.operators.classify import classify_lines
+    from hirebase.sources.landing import read_landing_lines
+    lines = read_landing_lines(spark, f"{data_dir}/sf0.001")
+    generators = [step for step in _plan(classify_lines(lines)).splitlines() if "Generate inline" in step]
+    assert generators and not any(word in step.lower() for step in generators for word in ("rlike", "regexp", "split("))

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hirebase.operators.classify import bind_rows, classify_lines
-from hirebase.schemas import EMPLOYEES
+from hirebase.operators import records
+from hirebase.operators.classify import bind_rows, classify_lines, without_spent_text
+from hirebase.schemas import DEPARTMENTS, EMPLOYEES
 from hirebase.sources.landing import read_landing_lines
 from tests import line_rules
 
@@ -50,6 +51,29 @@ def test_a_record_over_two_lines_is_one_row(spark):
     assert [(r.line_no, r.id, r.name) for r in bound] == [(1, 7, "Ann Lee")]
 
 
+def test_only_files_with_an_open_quote_are_gone_through_in_order(spark, monkeypatch):
+    rows = [(1, "jobs.csv", 1, '1,"Cook'), (1, "jobs.csv", 2, 'ing"'), (2, "jobs.csv", 1, '1,"Cook"'), (3, "jobs.csv", 1, "1,Cook")]
+    chained, open_chunks = [], records.open_chunks
+
+    def noted(lines, *sizes):
+        chained.extend(r.batch_id for r in lines.collect())
+        return open_chunks(lines, *sizes)
+
+    monkeypatch.setattr(records, "open_chunks", noted)
+    assert found(spark.createDataFrame(rows, SCHEMA)) == expected(rows)
+    assert chained == [1, 1]
+
+
+def test_lines_kept_for_loading_give_the_same_rows_without_their_text(spark):
+    rows = [(1, "hired_employees.csv", 1, '7,"Ann'), (1, "hired_employees.csv", 2, ' Lee",2021-02-03T04:05:06Z,1,2'),
+            (1, "hired_employees.csv", 3, "8,Bo,2021-02-03T04:05:06Z,,2"), (1, "departments.csv", 1, "1,Sales"), (1, "departments.csv", 2, "x,Ops")]
+    classified = classify_lines(spark.createDataFrame(rows, SCHEMA))
+    kept = without_spent_text(classified)
+    for table in (EMPLOYEES, DEPARTMENTS):
+        assert bind_rows(kept, table, ["line_no"]).collect() == bind_rows(classified, table, ["line_no"]).collect() != []
+    assert {r.line for r in kept.collect()} == {None, "8,Bo,2021-02-03T04:05:06Z,,2", "x,Ops"}
+
+
 def test_an_endless_record_is_malformed_and_the_lines_before_it_are_not(spark):
     rows = [(1, "jobs.csv", 0, "1,plain"), (1, "jobs.csv", 1, '2,"open'), *((1, "jobs.csv", i, "x") for i in range(2, 40))]
     got = found(spark.createDataFrame(rows, SCHEMA), chunk_lines=4, max_chunks=3)
