Fingerprints class characters by range first (document_fingerprints)

Symptom: fingerprinting documents took 1792 CPU seconds a GB, nearly all of it in the JVM.
Evidence: a JVM profile shows the time in the patterns that cut texts into pieces; Java tests the rare sentence ends one by one for every letter.
Fix: a range that holds most letters now leads each character class, and a cut after a word is only tried where white space follows; pieces and fingerprints stay the same.
Effect: at 0.6 GB of input CPU 1855 -> 807 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 78 -> 24 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 17898 -> 6365 s, shuffle 12.83 -> 12.83 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 200 -> 58 s, peak JVM execution memory of a task 236 -> 236 MB; with hot keys, at 0.6 GB of input CPU 802 -> 414 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 SECTION_END = r"(?<=\n\n)(?!\n)"
 PARAGRAPH_END = r"(?<=\n)(?!\n)"
 STOPS = ".!?\u3002\uff01\uff1f\uff0e\uff61\u0964\u0965\u061f\u06d4\u1362\u104b\u17d4"
+# Java asks the parts of a character class one by one, so a range that settles most characters leads the rare ones.
+NO_STOP = rf"[ @-\u061e[^{STOPS}]]"
+FREQUENT = r"[\u0e40-\u4eff&&[\u4e00-\u4eff\u306e\u306f\u3092\u0e40-\u0e44]]"
 # After words with certain last letters or of seven characters; in scripts without spaces after certain frequent characters.
-CUT = r"(?:(?<=[dry0-4]|\s\S{7})\s+|(?<=[\u4e00-\u4eff\u306e\u306f\u3092\u0e40-\u0e44])\s*)"
-PIECE = rf"[^{STOPS}]{{24,95}}?{CUT}|[^{STOPS}]{{1,96}}[{STOPS}]*\s*|[{STOPS}]+\s*"
-OPENING_PIECE = rf"(?<=\A[\s\S]{{0,56}})[^{STOPS}]{{1,8}}[{STOPS}]*\s*|" + PIECE
+CUT = rf"(?:(?=\s)(?<=[dry0-4]|\s\S{{7}})\s+|(?<={FREQUENT})\s*)"
+PIECE = rf"{NO_STOP}{{24,95}}?{CUT}|{NO_STOP}{{1,96}}[{STOPS}]*\s*|[{STOPS}]+\s*"
+OPENING_PIECE = rf"(?<=\A[\s\S]{{0,56}}){NO_STOP}{{1,8}}[{STOPS}]*\s*|" + PIECE
 PIECE_DIGITS = 8
 
 
