@@ -256,10 +256,18 @@ def commit_run(plan: MigrationPlan, target: str, run_id: str) -> None:
     loads.commit(rows.sparkSession, target, run_id)
 
 
-def pending_lines(spark: SparkSession, landing: DataFrame, target: str) -> DataFrame:
-    """Lines of the batches that have no committed run, or have more lines now than that run judged."""
+def batch_lines(landing: DataFrame) -> DataFrame:
+    """``batch_id, lines``: how many lines of each batch have landed, checkpointed."""
+    return landing.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
+
+
+def pending_lines(spark: SparkSession, landing: DataFrame, target: str, landed: DataFrame | None = None) -> DataFrame:
+    """Lines of the batches that have no committed run, or have more lines now than that run judged.
+
+    ``landed`` is what ``batch_lines`` finds in ``landing``, if that is known already.
+    """
     judged = loads.judged_lines(spark, target).withColumnRenamed("lines", "judged")
-    landed = landing.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
+    landed = batch_lines(landing) if landed is None else landed
     pending = (landed.join(judged, "batch_id", "left").where("judged is null or lines > judged")
                .select("batch_id").checkpoint())
     return landing.join(checked_broadcast(pending), "batch_id", "left_semi")
@@ -290,24 +298,24 @@ def salvage(spark: SparkSession, landing: DataFrame, target: str, derived: Deriv
 
 
 def migrate(spark: SparkSession, landing: DataFrame, target: str, batches=None,
-            derived: DerivedOutputs | None = None, on_malformed: str = "abort") -> DataFrame:
+            derived: DerivedOutputs | None = None, on_malformed: str = "abort", landed: DataFrame | None = None) -> DataFrame:
     """Load landed batches into the tables under ``target``, each batch all or nothing.
 
     ``landing`` has the landing-line columns (batch_id, object_name, line_no,
     line, landed_at).  ``batches`` optionally restricts the run to some batch
     ids; ``derived`` names extra outputs written with the run's rows;
     ``on_malformed="reject"`` sets malformed lines aside instead of refusing
-    their batch.  Batches already judged with all their lines are skipped, so running
-    again, or after a stop, appends nothing twice.  Returns the committed summary rows
-    of the landing's batches: batch_id, table_name, loaded, rejected, status.
+    their batch; ``landed`` is the ``batch_lines`` of the lines to load, for callers
+    that have counted them.  Batches already judged with all their lines are skipped, so
+    running again, or after a stop, appends nothing twice.  Returns the committed summary
+    rows of the landing's batches: batch_id, table_name, loaded, rejected, status.
     """
     if batches is not None:
         landing = landing.where(F.col("batch_id").isin(list(batches)))
-    todo = pending_lines(spark, landing, target)
-    _load(spark, todo, target, derived, on_malformed)
-    # one row per landed batch, checkpointed so its size check and the join share one pass
-    wanted = landing.select("batch_id").distinct().checkpoint()
-    return migration_summary(spark, target).join(checked_broadcast(wanted), "batch_id", "left_semi")
+    # one row per landed batch, which finds the pending batches and the summary's rows in one pass over the lines
+    landed = batch_lines(landing) if landed is None else landed
+    _load(spark, pending_lines(spark, landing, target, landed), target, derived, on_malformed)
+    return migration_summary(spark, target).join(checked_broadcast(landed.select("batch_id")), "batch_id", "left_semi")
 
 
 # The batch that rows belong to which a target held before any load.

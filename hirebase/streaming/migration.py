@@ -107,8 +107,8 @@ def judge_complete_batches(spark: SparkSession, target: str, epoch_id: int, deri
                            after_load=None) -> None:
     """Migrate the staged batches that are complete (all of them when ``everything``).
 
-    Only the index (one row per batch and epoch) is scanned to find them, and
-    only the epochs holding their lines are read.  ``after_load`` is called with
+    Only the index (one row per batch and epoch) is scanned to find them and to count
+    their lines, and only the epochs holding their lines are read.  ``after_load`` is called with
     the target after each migration, to refresh reports that follow the loads.
     """
     index = staged_index(spark, target, epoch_id)
@@ -118,11 +118,11 @@ def judge_complete_batches(spark: SparkSession, target: str, epoch_id: int, deri
     if not everything:
         latest = index.agg(F.max("landed").alias("latest"))
         batches = batches.join(latest, F.col("landed") < F.col("latest"))
-    complete = batches.select("batch_id").checkpoint()
+    complete = batches.select("batch_id", "lines").checkpoint()
     lines = staged_lines(spark, target, complete, epoch_id)
     if lines is None:
         return
-    migrate_plan.migrate(spark, lines, target, derived=derived)
+    migrate_plan.migrate(spark, lines, target, derived=derived, landed=complete)
     if after_load:
         after_load(target)
 

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from hirebase.plans import migrate as migrate_plan
 from hirebase.plans.migrate import loaded_rows, migrate, migration_summary, stored_rejects
 from hirebase.streaming import migration as stream_migration
 from hirebase.streaming import monitor, views
@@ -68,6 +69,31 @@ def test_stream_equals_batch_across_restart(spark, scratch, files_per_trigger):
     assert daily[("2022-02-10", 2)] == (0, 1)
 
 
+def test_a_load_counts_the_lines_of_its_batches_once(spark, scratch, monkeypatch):
+    landing, read = _landing(spark), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(batch_id):
+        read.add(1)
+        return batch_id
+
+    expected = rows_of(migrate(spark, landing, os.path.join(scratch, "plain")))
+    watched = landing.withColumn("batch_id", seen.asNondeterministic()("batch_id"))
+    assert rows_of(migrate(spark, watched, os.path.join(scratch, "watched"))) == expected
+    # to count the lines of each batch, to look for open quotes, and to load
+    assert read.value == 3 * landing.count()
+
+    def counted_again(lines):
+        raise AssertionError("staged lines are counted when they are staged")
+
+    monkeypatch.setattr(migrate_plan, "batch_lines", counted_again)
+    source, target = os.path.join(scratch, "source"), os.path.join(scratch, "target")
+    landing.write.parquet(source)
+    stream_migration.start(stream_migration.read_landing_stream(spark, source), target, f"{target}-checkpoint").awaitTermination()
+    stream_migration.finish(spark, target)
+    assert rows_of(migration_summary(spark, target)) == expected
+
+
 @pytest.mark.parametrize("compact_between", [False, True])
 def test_reject_monitor_counts_per_hour(spark, scratch, compact_between):
     landing = _landing(spark)
