@@ -94,12 +94,18 @@ def newest_epoch(spark: SparkSession, target: str) -> int:
 
 
 def staged_lines(spark: SparkSession, target: str, batches: DataFrame, epoch_id: int) -> DataFrame | None:
-    """All staged lines of ``batches``, read from the epochs that hold them; None without any."""
+    """All staged lines of ``batches``, read from the epochs that hold them; None without any.
+
+    Lines are staged in landing order, so the range of the ids lets the scan skip most
+    of an epoch of which only a few batches are left.
+    """
     index = staged_index(spark, target, epoch_id)
-    epochs = sorted(r.epoch for r in index.join(checked_broadcast(batches), "batch_id", "left_semi").select("epoch").distinct().collect())
-    if not epochs:
+    held = (index.join(checked_broadcast(batches), "batch_id", "left_semi")
+            .groupBy("epoch").agg(F.min("batch_id").alias("low"), F.max("batch_id").alias("high")).orderBy("epoch").collect())
+    if not held:
         return None
-    staged = spark.read.schema(LANDING_LINES).parquet(*[f"{target}/{STAGED}/epoch={e}" for e in epochs])
+    staged = (spark.read.schema(LANDING_LINES).parquet(*[f"{target}/{STAGED}/epoch={e.epoch}" for e in held])
+              .where(F.col("batch_id").between(min(e.low for e in held), max(e.high for e in held))))
     return spread_for_cpu(staged).join(checked_broadcast(batches), "batch_id", "left_semi")
 
 

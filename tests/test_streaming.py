@@ -94,6 +94,20 @@ def test_a_load_counts_the_lines_of_its_batches_once(spark, scratch, monkeypatch
     assert rows_of(migration_summary(spark, target)) == expected
 
 
+def test_staged_lines_of_a_few_batches_are_filtered_in_the_scan(spark, scratch):
+    landing = _landing(spark)
+    stream_migration.stage(landing.where("batch_id < 3"), scratch, 0)
+    stream_migration.stage(landing.where("batch_id > 1"), scratch, 1)
+    for ids in ([2], [1, 3], [3]):
+        wanted = spark.createDataFrame([(i,) for i in ids], "batch_id long")
+        found = stream_migration.staged_lines(spark, scratch, wanted, 1)
+        twice = landing.where("batch_id = 2").union(landing)
+        assert rows_of(found.select(landing.columns)) == rows_of(twice.where(F.col("batch_id").isin(ids)))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert f"GreaterThanOrEqual(batch_id,{ids[0]})" in plan and f"LessThanOrEqual(batch_id,{ids[-1]})" in plan
+    assert stream_migration.staged_lines(spark, scratch, spark.createDataFrame([(9,)], "batch_id long"), 1) is None
+
+
 @pytest.mark.parametrize("compact_between", [False, True])
 def test_reject_monitor_counts_per_hour(spark, scratch, compact_between):
     landing = _landing(spark)
